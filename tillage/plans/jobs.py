@@ -22,9 +22,9 @@ from tillage.sources.tables import RawTables
 class Tables:
     """Cleaned and KPI tables derived from one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None, raw=None):
         self.spark = spark
-        self.raw = RawTables(spark, folder)
+        self.raw = raw if raw is not None else RawTables(spark, folder)
 
     # silver, second generation
     @functools.cached_property
