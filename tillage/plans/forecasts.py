@@ -255,3 +255,87 @@ def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int =
         potential.alias("potential_units"), (potential - current).alias("upside_units"),
         (current * growth).cast("long").alias("forecast_units"),
     )
+
+
+# --- fitted models (grouped NumPy fits) ---------------------------------------------
+
+def _points_by_country(enriched: DataFrame) -> DataFrame:
+    return annual_points(enriched).select("country_code", F.col("t").cast("long"), F.col("y").cast("double"))
+
+
+def holt_forecast(enriched: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Holt's linear trend with weights and initial state estimated per country."""
+    from tillage.operators.fitters import HOLT_SCHEMA, holt_group
+    return _points_by_country(enriched).groupBy("country_code").applyInPandas(
+        holt_group("country_code", horizon), HOLT_SCHEMA)
+
+
+def arima_forecast(enriched: DataFrame, horizon: int = HORIZON, order: tuple[int, int] = (1, 1)) -> DataFrame:
+    """ARIMA(p, 1, q) with a constant per country; (1, 1, 1) by default."""
+    from tillage.operators.fitters import ARIMA_SCHEMA, arima_group
+    return _points_by_country(enriched).groupBy("country_code").applyInPandas(
+        arima_group("country_code", horizon, order), ARIMA_SCHEMA)
+
+
+def auto_arima_order(enriched: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The stepwise AIC choice of ARIMA order per country and its forecasts."""
+    from tillage.operators.fitters import ARIMA_SCHEMA, arima_group
+    return _points_by_country(enriched).groupBy("country_code").applyInPandas(
+        arima_group("country_code", horizon, None), ARIMA_SCHEMA)
+
+
+def adf_stationarity(enriched: DataFrame) -> DataFrame:
+    """ADF test per country on the level, first difference and growth rate."""
+    from tillage.operators.fitters import ADF_SCHEMA, adf_group
+    return _points_by_country(enriched).groupBy("country_code").applyInPandas(adf_group("country_code"), ADF_SCHEMA)
+
+
+# Ensemble weights of the smoothing, ARIMA and quadratic forecasts.
+ENSEMBLE_WEIGHTS = (("holt", 0.45), ("arima", 0.35), ("quadratic", 0.20))
+
+
+def model_forecasts(enriched: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecasts of every model in long form ``(country_code, model, step, year_start, forecast)``."""
+    cols = ["country_code", "model", "step", "year_start", "forecast"]
+    holt = holt_forecast(enriched, horizon).where(F.col("kind") == "forecast").select(
+        "country_code", "model", "step", "year_start", F.col("value").alias("forecast"))
+    arima = arima_forecast(enriched, horizon).where(F.col("status") == "ok").select(*cols)
+    parts = [holt, arima, quadratic_trend_forecast(enriched, horizon).select(*cols),
+             linear_trend_forecast(enriched, horizon).select(*cols),
+             flat_growth_forecast(enriched, horizon).select(*cols)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def ensemble_forecast(enriched: DataFrame, horizon: int = HORIZON, weights=ENSEMBLE_WEIGHTS) -> DataFrame:
+    """The weighted blend beside its models; null when a model is missing."""
+    names = [m for m, _ in weights]
+    long = model_forecasts(enriched, horizon).where(F.col("model").isin(*names))
+    wide = long.groupBy("country_code", "step", "year_start").pivot("model", names).agg(F.first("forecast"))
+    blend = sum((F.col(m) * w for m, w in weights), F.lit(0.0))
+    complete = F.lit(True)
+    for m in names:
+        complete = complete & F.col(m).isNotNull()
+    return wide.select("country_code", "step", "year_start", *names,
+                       F.when(complete, blend).alias("ensemble"))
+
+
+def forecast_run(enriched: DataFrame, segments: DataFrame, annual_sales: DataFrame,
+                 cutoff: int = HOLDOUT_CUTOFF) -> dict[str, DataFrame]:
+    """Every forecast product of one run: models, ensemble with bands,
+    backtest errors, segment mix and regional headroom."""
+    ens = ensemble_forecast(enriched).select("country_code", "step", "year_start",
+                                             F.lit("ensemble").alias("model"), F.col("ensemble").alias("forecast"))
+    models = model_forecasts(enriched).unionByName(ens.where(F.col("forecast").isNotNull()))
+    mape = holdout_mape(enriched, cutoff)
+    linear_mape = mape.where(F.col("model") == "linear").select("country_code", "mape_pct")
+    banded = trend.forecast_bands(models, linear_mape, KEYS)
+    return {
+        "forecasts": banded.select("country_code", "model", "step", "year_start", "forecast", "mape_pct",
+                                   "band_pct", "lower", "upper"),
+        "backtest": mape,
+        "segments": weighted_mix_forecast(enriched, segments),
+        "headroom": regional_headroom(annual_sales),
+    }

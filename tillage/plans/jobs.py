@@ -251,6 +251,11 @@ fixed_mix_forecast = _job(lambda t: fc.fixed_mix_forecast(t.annual_sales_enriche
 demand_forecast_backtest = _job(lambda t: fc.demand_forecast_backtest(t.monthly_series_densify))
 dealer_trend_forecast = _job(lambda t: fc.dealer_trend_forecast(t.monthly_sales_clean))
 regional_headroom = _job(lambda t: fc.regional_headroom(t.raw.annual_sales))
+holt_forecast = _job(lambda t: fc.holt_forecast(t.annual_sales_enriched))
+arima_forecast = _job(lambda t: fc.arima_forecast(t.annual_sales_enriched))
+auto_arima_order = _job(lambda t: fc.auto_arima_order(t.annual_sales_enriched))
+adf_stationarity = _job(lambda t: fc.adf_stationarity(t.annual_sales_enriched))
+ensemble_forecast = _job(lambda t: fc.ensemble_forecast(t.annual_sales_enriched))
 
 
 def failed_payloads(spark: SparkSession, folder: str) -> DataFrame:

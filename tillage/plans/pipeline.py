@@ -330,3 +330,18 @@ def forecast_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     layers.csv_export(totals, totals_path)
     layers.csv_export(segments, _export_dir(spark, "forecast_segments_csv"))
     return layers.csv_scan_typed(spark, totals_path, TOTALS_SCHEMA)
+
+
+def forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every country's annual demand with all models, backtest,
+    band, split into segments, add regional headroom, and export CSV.
+    Returns the banded forecasts of every model."""
+    t = Tables(spark, folder)
+    products = fc.forecast_run(t.annual_sales_enriched, t.segment_shares, t.raw.annual_sales)
+    forecasts = products["forecasts"]
+    totals = forecasts.where(F.col("model") == "ensemble").select(
+        "country_code", "year_start", F.col("forecast").cast("long").alias("forecast_units"))
+    layers.csv_export(totals, _export_dir(spark, "forecast_run_totals_csv"))
+    layers.csv_export(products["segments"], _export_dir(spark, "forecast_run_segments_csv"))
+    layers.csv_export(products["headroom"], _export_dir(spark, "forecast_run_headroom_csv"))
+    return forecasts
