@@ -11,6 +11,7 @@ import warnings
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillage.functions.columns import growth_pct, month_abbrev, threshold_band
 from tillage.operators.series import period_growth, rank_within, rolling_cagr, running_total
@@ -23,26 +24,37 @@ TOP_N_COUNTRIES = 5
 
 def market_summary(unified: DataFrame) -> DataFrame:
     """Yearly volume per country with a World row, world share, growth,
-    five-year CAGR and the top-five flag."""
+    five-year CAGR and the top-five flag.
+
+    The per-country aggregate is consumed once: the year total comes from a
+    window by year, the World row of each year is emitted beside the year's
+    first country row (``inline``), and the top five come from a rank over
+    the country totals.  Only aggregated rows (years x countries) reach the
+    global rank window.
+    """
     rows = unified.where((F.col("hp_category") == "all") & (F.col("units_sold") > 0))
-    detail = rows.groupBy("year", "country_code").agg(
-        F.sum("units_sold").alias("units_sold"),
-        F.min("country").alias("country"),
-        F.min("data_type").alias("data_type"),
-    )
-    world = detail.groupBy("year").agg(F.sum("units_sold").alias("units_sold")).select(
-        "year", F.lit(WORLD[1]).alias("country_code"), "units_sold",
-        F.lit(WORLD[0]).alias("country"), F.lit(WORLD[2]).alias("data_type"))
-    totals = detail.groupBy("country_code").agg(F.sum("units_sold").alias("_total"))
-    top = totals.select("country_code", (F.row_number().over(
-        Window.orderBy(F.col("_total").desc(), F.col("country_code"))) <= TOP_N_COUNTRIES).alias("_top"))
-    both = detail.unionByName(world)
-    global_units = world.select("year", F.col("units_sold").alias("global_units"))
-    out = both.join(global_units, "year", "left").join(top, "country_code", "left")
-    out = out.withColumns({
-        "country_share_pct": F.round(F.try_divide(F.col("units_sold").cast("double"), F.col("global_units")) * 100.0, 2),
-        "is_top5": F.when(F.col("country_code") == WORLD[1], F.lit(True)).otherwise(F.coalesce("_top", F.lit(False))),
+    # The country name and data type are functions of (year, country_code),
+    # so grouping by them keeps a hash aggregate (no string min buffer).
+    detail = rows.groupBy("year", "country_code", "data_type", "country").agg(F.sum("units_sold").alias("units_sold"))
+    by_year = Window.partitionBy("year")
+    country_total = F.sum("units_sold").over(Window.partitionBy("country_code"))
+    staged = detail.withColumns({
+        "global_units": F.sum("units_sold").over(by_year),
+        "_first": F.row_number().over(by_year.orderBy("country_code")) == 1,
+        "_total": country_total,
     })
+    top_rank = F.dense_rank().over(Window.orderBy(F.col("_total").desc(), F.col("country_code")))
+    staged = staged.withColumn("_top", top_rank <= TOP_N_COUNTRIES)
+    fields = ("year", "country", "country_code", "data_type", "units_sold", "global_units", "is_top5")
+    own = F.struct(*[F.col(c).alias(c) for c in fields[:-1]], F.col("_top").alias("is_top5"))
+    world = F.struct(F.col("year").alias("year"), F.lit(WORLD[0]).alias("country"),
+                     F.lit(WORLD[1]).alias("country_code"), F.lit(WORLD[2]).alias("data_type"),
+                     F.col("global_units").alias("units_sold"), F.col("global_units").alias("global_units"),
+                     F.lit(True).alias("is_top5"))
+    both = staged.select(F.inline(F.when(F.col("_first"), F.array(own, world)).otherwise(F.array(own))))
+    out = both.withColumn(
+        "country_share_pct",
+        F.round(F.try_divide(F.col("units_sold").cast("double"), F.col("global_units")) * 100.0, 2))
     out = period_growth(out, ["country_code"], "year", "units_sold", "yoy_growth_pct")
     out = rolling_cagr(out, ["country_code"], "year", "units_sold", "cagr_5yr_pct", 5)
     return out.select(
@@ -212,37 +224,39 @@ def brand_pareto(ranking: DataFrame) -> DataFrame:
 
 
 def headline_kpis(summary: DataFrame, profile: DataFrame, exporters: DataFrame) -> DataFrame:
-    """Headline figures as ``(kpi, label, value)`` rows, built as small
-    DataFrames and unioned (nothing is collected)."""
-    latest = summary.agg(F.max("year").alias("_y"))
-    cur = summary.join(latest, summary.year == latest._y, "inner")
-    world = cur.where(F.col("country_code") == WORLD[1])
+    """Headline figures as ``(kpi, label, value)`` rows.
+
+    Each input is consumed once: the latest year's rows are picked with a
+    window maximum, ranked, and expanded into KPI rows with ``inline``.
+    """
+    kpi = T.StructType([T.StructField("kpi", T.StringType()), T.StructField("label", T.StringType()),
+                        T.StructField("value", T.DoubleType())])
+    latest = summary.withColumn("_y", F.max("year").over(Window.partitionBy())).where(F.col("year") == F.col("_y"))
+    is_world = F.col("country_code") == WORLD[1]
+    ranked = latest.withColumn("_pos", F.row_number().over(
+        Window.orderBy(is_world.desc(), F.col("units_sold").desc(), F.col("country_code"))) - 1)
     label = F.col("year").cast("string")
-    parts = [
-        world.select(F.lit("world_units").alias("kpi"), label.alias("label"),
-                     F.col("units_sold").cast("double").alias("value")),
-        world.select(F.lit("world_yoy_pct").alias("kpi"), label.alias("label"),
-                     F.col("yoy_growth_pct").alias("value")),
-        world.select(F.lit("world_cagr_5yr_pct").alias("kpi"), label.alias("label"),
-                     F.col("cagr_5yr_pct").alias("value")),
-    ]
-    pos = F.row_number().over(Window.orderBy(F.col("units_sold").desc(), F.col("country_code")))
-    top = cur.where(F.col("country_code") != WORLD[1]).withColumn("_pos", pos).where(F.col("_pos") <= 5)
-    parts.append(top.select(F.concat(F.lit("top_country_"), F.col("_pos").cast("string")).alias("kpi"),
-                            F.col("country").alias("label"), F.col("units_sold").cast("double").alias("value")))
+
+    def row(name, lab, value):
+        return F.struct(name.alias("kpi"), lab.alias("label"), value.cast("double").alias("value"))
+
+    world_rows = F.array(row(F.lit("world_units"), label, F.col("units_sold")),
+                         row(F.lit("world_yoy_pct"), label, F.col("yoy_growth_pct")),
+                         row(F.lit("world_cagr_5yr_pct"), label, F.col("cagr_5yr_pct")))
+    top_row = F.array(row(F.concat(F.lit("top_country_"), F.col("_pos").cast("string")), F.col("country"),
+                          F.col("units_sold")))
+    picks = ranked.where(is_world | (F.col("_pos") <= TOP_N_COUNTRIES)).select(F.inline(
+        F.when(is_world, world_rows).otherwise(top_row)))
     months = profile.groupBy("month").agg(F.avg("avg_share_pct").alias("_m"), F.min("month_name").alias("_n"))
-    peak = months.agg(F.max_by(F.struct("_n", "_m"), F.struct(F.col("_m"), -F.col("month"))).alias("_p"))
-    parts.append(peak.select(F.lit("peak_month").alias("kpi"), F.col("_p._n").alias("label"),
-                             F.col("_p._m").alias("value")))
+    peak = months.agg(F.max_by(F.struct("_n", "_m"), F.struct(F.col("_m"), -F.col("month"))).alias("_p")).select(
+        F.lit("peak_month").alias("kpi"), F.col("_p._n").alias("label"), F.col("_p._m").alias("value"))
     firsts = exporters.where((F.col("summary_type") == "cumulative") & (F.col("export_rank") == 1))
     first = firsts.agg(F.min_by(F.struct("reporter_name", "total_fob_value_usd"), F.col("reporter_name")).alias("_e"))
-    parts.append(first.where(F.col("_e").isNotNull()).select(
+    top_exp = first.where(F.col("_e").isNotNull()).select(
         F.lit("top_exporter").alias("kpi"), F.col("_e.reporter_name").alias("label"),
-        F.col("_e.total_fob_value_usd").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        F.col("_e.total_fob_value_usd").alias("value"))
+    out = picks.select(*[F.col(f.name).cast(f.dataType) for f in kpi.fields])
+    return out.unionByName(peak).unionByName(top_exp)
 
 
 # --- first-generation KPI tables -----------------------------------------------
