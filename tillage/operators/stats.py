@@ -25,9 +25,10 @@ def pearson(x: str | Column, y: str | Column, min_pairs: int = 2) -> tuple[Colum
     cov = F.covar_samp(xv, yv)
     sx = F.stddev_samp(xv)
     sy = F.stddev_samp(yv)
-    r = F.when((n >= min_pairs) & (sx > 0) & (sy > 0), cov / (sx * sy))
-    # Guard rounding noise just outside [-1, 1].
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Clamp rounding noise just outside [-1, 1]; the clamp sits inside the
+    # condition because greatest/least skip nulls.
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / (sx * sy)))
+    r = F.when((n >= min_pairs) & (sx > 0) & (sy > 0), clamped)
     return r, n
 
 
