@@ -289,8 +289,14 @@ def write_delimited(df: DataFrame, path: str, header: tuple[str, ...]) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read text written by ``write_delimited`` back by position through ``schema``."""
+    """Read text written by ``write_delimited`` back by position through ``schema``.
+
+    An empty unquoted field is null and a quoted empty field ``""`` is the
+    empty string; the null marker is set to NUL so that the reader does not
+    also turn quoted empty fields into nulls.
+    """
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+            .option("nullValue", "\u0000")
             .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").csv(path))
