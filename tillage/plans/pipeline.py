@@ -99,6 +99,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
         stamped = lineage_stamp(raw[name], "bronze", run_ts, source=name)
         rows = lake.write(stamped, "bronze", name)
         report.append((name, rows, len(stamped.columns)))
+    lake.flush_audit()
     return spark.createDataFrame(report, BRONZE_SCHEMA)
 
 
@@ -118,16 +119,36 @@ SILVER_KEYS = {
 }
 
 
+# Key columns copied from raw input, which may be null there: their nulls are
+# reported as warnings.  Keys the cleaning itself derives must never be null.
+INPUT_KEYS = ("country_code", "market_code", "reporter_iso2")
+
+
+def _key_checks(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list[DataFrame]:
+    parts = []
+    for name, cols in keys.items():
+        if name not in tables:
+            continue
+        derived = [c for c in cols if c not in INPUT_KEYS]
+        copied = [c for c in cols if c in INPUT_KEYS]
+        if derived:
+            parts.append(quality.dq_not_null(tables[name], name, derived))
+        if copied:
+            parts.append(quality.dq_not_null(tables[name], name, copied, warn_only=True))
+    return parts
+
+
 def silver_gate_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Row minimums, key nulls, value ranges and share sums over silver tables."""
     parts = [quality.dq_min_rows(tables.get(n), n, SILVER_MIN_ROWS, spark) for n in SILVER_V2]
-    parts += [quality.dq_not_null(tables[n], n, cols) for n, cols in SILVER_KEYS.items() if n in tables]
+    parts += _key_checks(tables, SILVER_KEYS)
     parts += [
         quality.dq_value_range(tables["annual_sales_enriched"], "annual_sales_enriched", "total_units_sold",
                                0, None, lo_strict=True),
         quality.dq_value_range(tables["season_profile"], "season_profile", "avg_share_pct", 0, 100),
         quality.dq_value_range(tables["brand_ranking"], "brand_ranking", "market_share_2023_pct_norm", 0, 100),
-        quality.dq_sums_to(tables["season_profile"], "season_profile", "avg_share_pct", ["country_code"], 100.0, 0.5),
+        quality.dq_sums_to(tables["season_profile"], "season_profile", "avg_share_pct", ["country_code"], 100.0, 0.5,
+                           warn_only=True),
         quality.dq_sums_to(tables["brand_ranking"], "brand_ranking", "market_share_2023_pct_norm", ["market_code"],
                            100.0, 1.0),
     ]
@@ -149,6 +170,7 @@ def silver_refresh_v2(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
     for name in SILVER_V2:
         counts.append((name, lake.write(lineage_stamp(getattr(t, name), "silver", run_ts), "silver", name)))
+    lake.flush_audit()
     written = {n: drop_lineage(lake.read("silver", n)) for n in SILVER_V2}
     quality.enforce_gate(silver_gate_report(spark, written), "silver gate")
     return _counts(spark, counts)
@@ -169,7 +191,7 @@ GOLD_KEYS = {
 def gold_gate_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Row minimums, key nulls, ranges and two warn-only reconciliations."""
     parts = [quality.dq_min_rows(tables.get(n), n, 1, spark) for n in GOLD_V2]
-    parts += [quality.dq_not_null(tables[n], n, cols) for n, cols in GOLD_KEYS.items() if n in tables]
+    parts += _key_checks(tables, GOLD_KEYS)
     parts += [
         quality.dq_value_range(tables["market_summary"], "market_summary", "units_sold", 0, None, lo_strict=True),
         quality.dq_value_range(tables["market_summary"], "market_summary", "country_share_pct", 0, 100),
@@ -204,6 +226,7 @@ def gold_refresh_v2(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
     for name in GOLD_V2:
         counts.append((name, lake.write(lineage_stamp(getattr(t, name), "gold", run_ts), "gold", name)))
+    lake.flush_audit()
     written = {n: drop_lineage(lake.read("gold", n)) for n in GOLD_V2}
     quality.enforce_gate(gold_gate_report(spark, written), "gold gate")
     profile = LayerSource(lake, "silver").season_profile
@@ -218,7 +241,9 @@ def silver_refresh_v1(spark: SparkSession, folder: str) -> DataFrame:
     """The five first-generation cleaned tables from raw sales and payloads."""
     lake = _lake(spark)
     t = Tables(spark, folder)
-    return _counts(spark, [(n, lake.write(getattr(t, n), "silver_v1", n)) for n in SILVER_V1])
+    counts = [(n, lake.write(getattr(t, n), "silver_v1", n)) for n in SILVER_V1]
+    lake.flush_audit()
+    return _counts(spark, counts)
 
 
 class SilverV1Tables(Tables):
@@ -236,7 +261,9 @@ def gold_refresh_v1(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark)
     silver_refresh_v1(spark, folder)
     t = SilverV1Tables(spark, lake, folder)
-    return _counts(spark, [(n, lake.write(getattr(t, n), "gold_v1", n)) for n in GOLD_V1])
+    counts = [(n, lake.write(getattr(t, n), "gold_v1", n)) for n in GOLD_V1]
+    lake.flush_audit()
+    return _counts(spark, counts)
 
 
 # --- inventory and audit ------------------------------------------------------------

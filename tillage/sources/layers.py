@@ -3,7 +3,8 @@ lake root, with lineage columns, a write audit and file exports.
 
 Writes replace data and schema (``overwrite``), so reruns are idempotent.
 Row counts come from an ``Observation`` on the write itself, never from a
-second scan.  Each write appends one row to the ``_audit`` table.
+second scan.  Each refresh appends one audit row per write to the ``_audit``
+table in a single small write.
 """
 
 from __future__ import annotations
@@ -63,6 +64,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._pending: list[tuple] = []
 
     def path(self, layer: str, table: str) -> str:
         return os.path.join(self.root, layer, table)
@@ -88,7 +90,7 @@ class Lake:
         path = self.path(layer, table)
         writer.parquet(path)
         rows = int(obs.get["rows"])
-        self._audit(layer, table, rows, self._count_files(path))
+        self._pending.append((layer, table, run_timestamp(), self._count_files(path), rows))
         return rows
 
     def _count_files(self, path: str) -> int:
@@ -101,16 +103,24 @@ class Lake:
                 n += 1
         return n
 
-    def _audit(self, layer: str, table: str, rows: int, files: int) -> None:
+    def flush_audit(self) -> None:
+        """Append the audit rows of this run's writes in one small write;
+        versions continue from the last recorded version of each table."""
+        if not self._pending:
+            return
         audit_path = os.path.join(self.root, "_audit")
-        version = 0
+        prior: dict[tuple[str, str], int] = {}
         if self.exists("", "_audit"):
-            prior = (self.spark.read.parquet(audit_path)
-                     .where((F.col("layer") == layer) & (F.col("table_name") == table))
-                     .agg(F.max("version")).first()[0])
-            version = 0 if prior is None else int(prior) + 1
-        row = [(layer, table, version, run_timestamp(), "WRITE" if version == 0 else "OVERWRITE", files, rows)]
-        self.spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path)
+            for r in (self.spark.read.parquet(audit_path).groupBy("layer", "table_name")
+                      .agg(F.max("version").alias("v")).collect()):
+                prior[(r["layer"], r["table_name"])] = int(r["v"])
+        rows = []
+        for layer, table, ts, files, count in self._pending:
+            version = prior.get((layer, table), -1) + 1
+            prior[(layer, table)] = version
+            rows.append((layer, table, version, ts, "WRITE" if version == 0 else "OVERWRITE", files, count))
+        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path)
+        self._pending = []
 
     def audit(self) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.root, "_audit"))
