@@ -210,10 +210,10 @@ def demand_forecast_backtest(dense: DataFrame, test_start: str = "2024-01-01",
 
 def dealer_trend_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Straight-line monthly trend for every dealer, ``horizon`` months ahead."""
+    # A month with rows counts even when all its units are null (sum 0).
     per = monthly.groupBy("dealer_id", "year", "month").agg(
-        F.sum(F.col("units_sold").cast("long")).alias("y"))
-    pts = per.select("dealer_id", (F.col("year") * 12 + F.col("month") - 1).alias("t"), "y").where(
-        F.col("y").isNotNull())
+        F.coalesce(F.sum(F.col("units_sold").cast("long")), F.lit(0)).alias("y"))
+    pts = per.select("dealer_id", (F.col("year") * 12 + F.col("month") - 1).alias("t"), "y")
     fit = trend.linear_fit(pts, ["dealer_id"])
     out = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     m = F.col("last_t") + F.col("step")
