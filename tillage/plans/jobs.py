@@ -16,6 +16,7 @@ from tillage.operators import quality
 from tillage.plans import forecasts as fc
 from tillage.plans import gold, insights, silver
 from tillage.sources import payloads
+from tillage.session import checkpoint_dir
 from tillage.sources.tables import RawTables
 
 
@@ -180,18 +181,25 @@ annual_point_sample = _job(lambda t: silver.annual_point_sample(t.raw.index_obse
 
 # --- KPI tables --------------------------------------------------------------------
 
+def _materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute a small result once into the shared checkpoint folder, so a
+    check and the caller both read it instead of recomputing its lineage."""
+    checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def market_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship KPI table; also runs the warn-only World reconciliation."""
-    t = Tables(spark, folder)
-    gold.warn_on(gold.world_total_reconcile(t.market_summary), "world_total_reconcile")
-    return t.market_summary
+    summary = _materialised(spark, Tables(spark, folder).market_summary)
+    gold.warn_on(gold.world_total_reconcile(summary), "world_total_reconcile")
+    return summary
 
 
 def top_exporters(spark: SparkSession, folder: str) -> DataFrame:
     """Exporter ranking; also runs the warn-only grain reconciliation."""
-    t = Tables(spark, folder)
-    gold.warn_on(gold.exporter_grain_reconcile(t.top_exporters), "exporter_grain_reconcile")
-    return t.top_exporters
+    exporters = _materialised(spark, Tables(spark, folder).top_exporters)
+    gold.warn_on(gold.exporter_grain_reconcile(exporters), "exporter_grain_reconcile")
+    return exporters
 
 
 seasonal_demand = _job(lambda t: t.seasonal_demand)
