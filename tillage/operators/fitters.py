@@ -84,33 +84,45 @@ def _holt_filter(y: np.ndarray, alpha: float, beta: float, l0: float, b0: float)
     return fitted, level, trend
 
 
-def _holt_sse(y: np.ndarray, alpha: float, beta: float):
-    """Least-squares initial state for given weights and its squared error."""
-    e0 = y - _holt_filter(y, alpha, beta, 0.0, 0.0)[0]
-    el = y - _holt_filter(y, alpha, beta, 1.0, 0.0)[0]
-    eb = y - _holt_filter(y, alpha, beta, 0.0, 1.0)[0]
-    m = np.column_stack([el - e0, eb - e0])
-    theta, *_ = np.linalg.lstsq(m, -e0, rcond=None)
-    resid = e0 + m @ theta
-    return float(resid @ resid), float(theta[0]), float(theta[1])
+def _holt_grid_sse(y: np.ndarray, alphas: np.ndarray, betas: np.ndarray):
+    """For many weight pairs at once: the least-squares initial state and its
+    squared one-step error.  The errors are affine in (l0, b0), so three
+    filter runs per pair (vectorised over pairs) give the exact solution."""
+    n = len(y)
+
+    def run(l0: float, b0: float) -> np.ndarray:
+        level = np.full(alphas.shape, l0)
+        trend = np.full(alphas.shape, b0)
+        err = np.empty(alphas.shape + (n,))
+        for i in range(n):
+            err[:, i] = y[i] - (level + trend)
+            new_level = alphas * y[i] + (1 - alphas) * (level + trend)
+            trend = betas * (new_level - level) + (1 - betas) * trend
+            level = new_level
+        return err
+
+    e0, el, eb = run(0.0, 0.0), run(1.0, 0.0), run(0.0, 1.0)
+    m = np.stack([el - e0, eb - e0], axis=-1)
+    theta = -np.einsum("gij,gnj,gn->gi", np.linalg.pinv(np.einsum("gni,gnj->gij", m, m)), m, e0)
+    resid = e0 + np.einsum("gni,gi->gn", m, theta)
+    return np.einsum("gn,gn->g", resid, resid), theta
 
 
 def holt_fit(y: np.ndarray) -> dict:
     """Weights on a coarse grid refined twice, each with its optimal start."""
-    best = None
     grid = np.linspace(0.05, 0.95, 19)
+    a0 = b0 = None
     for width in (None, 0.05, 0.01):
         if width is None:
-            alphas = betas = grid
+            alphas, betas = grid, grid
         else:
-            a0, b0_ = best[1], best[2]
             alphas = np.clip(np.linspace(a0 - 2 * width, a0 + 2 * width, 9), 0.01, 0.99)
-            betas = np.clip(np.linspace(b0_ - 2 * width, b0_ + 2 * width, 9), 0.01, 0.99)
-        for a in alphas:
-            for b in betas:
-                sse, l0, b0 = _holt_sse(y, float(a), float(b))
-                if best is None or sse < best[0]:
-                    best = (sse, float(a), float(b), l0, b0)
+            betas = np.clip(np.linspace(b0 - 2 * width, b0 + 2 * width, 9), 0.01, 0.99)
+        aa, bb = (g.ravel() for g in np.meshgrid(alphas, betas, indexing="ij"))
+        sse, theta = _holt_grid_sse(y, aa, bb)
+        k = int(np.argmin(sse))
+        a0, b0 = float(aa[k]), float(bb[k])
+        best = (float(sse[k]), a0, b0, float(theta[k, 0]), float(theta[k, 1]))
     sse, alpha, beta, l0, b0 = best
     fitted, level, trend = _holt_filter(y, alpha, beta, l0, b0)
     return {"alpha": alpha, "beta": beta, "l0": l0, "b0": b0, "sse": sse, "fitted": fitted,

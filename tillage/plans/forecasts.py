@@ -311,8 +311,13 @@ def model_forecasts(enriched: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def ensemble_forecast(enriched: DataFrame, horizon: int = HORIZON, weights=ENSEMBLE_WEIGHTS) -> DataFrame:
     """The weighted blend beside its models; null when a model is missing."""
+    return ensemble_of(model_forecasts(enriched, horizon), weights)
+
+
+def ensemble_of(models: DataFrame, weights=ENSEMBLE_WEIGHTS) -> DataFrame:
+    """Blend long-form model forecasts ``(country_code, model, step, year_start, forecast)``."""
     names = [m for m, _ in weights]
-    long = model_forecasts(enriched, horizon).where(F.col("model").isin(*names))
+    long = models.where(F.col("model").isin(*names))
     wide = long.groupBy("country_code", "step", "year_start").pivot("model", names).agg(F.first("forecast"))
     blend = sum((F.col(m) * w for m, w in weights), F.lit(0.0))
     complete = F.lit(True)
@@ -323,12 +328,17 @@ def ensemble_forecast(enriched: DataFrame, horizon: int = HORIZON, weights=ENSEM
 
 
 def forecast_run(enriched: DataFrame, segments: DataFrame, annual_sales: DataFrame,
-                 cutoff: int = HOLDOUT_CUTOFF) -> dict[str, DataFrame]:
+                 cutoff: int = HOLDOUT_CUTOFF, materialise=None) -> dict[str, DataFrame]:
     """Every forecast product of one run: models, ensemble with bands,
-    backtest errors, segment mix and regional headroom."""
-    ens = ensemble_forecast(enriched).select("country_code", "step", "year_start",
-                                             F.lit("ensemble").alias("model"), F.col("ensemble").alias("forecast"))
-    models = model_forecasts(enriched).unionByName(ens.where(F.col("forecast").isNotNull()))
+    backtest errors, segment mix and regional headroom.  ``materialise``
+    (for example a checkpoint) is applied to the model forecasts so the
+    fits run once for the ensemble, the bands and the exports."""
+    base = model_forecasts(enriched)
+    if materialise is not None:
+        base = materialise(base)
+    ens = ensemble_of(base).select("country_code", "step", "year_start",
+                                   F.lit("ensemble").alias("model"), F.col("ensemble").alias("forecast"))
+    models = base.unionByName(ens.where(F.col("forecast").isNotNull()))
     mape = holdout_mape(enriched, cutoff)
     linear_mape = mape.where(F.col("model") == "linear").select("country_code", "mape_pct")
     banded = trend.forecast_bands(models, linear_mape, KEYS)

@@ -23,7 +23,7 @@ from tillage.operators import quality
 from tillage.plans import forecasts as fc
 from tillage.plans import gold
 from tillage.plans.jobs import Tables
-from tillage.session import lake_dir
+from tillage.session import checkpoint_dir, lake_dir
 from tillage.sources import layers
 from tillage.sources.layers import Lake, drop_lineage, lineage_stamp
 from tillage.sources.tables import RAW_TABLES, RawTables
@@ -370,8 +370,10 @@ def forecast_run(spark: SparkSession, folder: str) -> DataFrame:
     band, split into segments, add regional headroom, and export CSV.
     Returns the banded forecasts of every model."""
     t = Tables(spark, folder)
-    products = fc.forecast_run(t.annual_sales_enriched, t.segment_shares, t.raw.annual_sales)
-    forecasts = products["forecasts"]
+    checkpoint_dir(spark)
+    products = fc.forecast_run(t.annual_sales_enriched, t.segment_shares, t.raw.annual_sales,
+                               materialise=lambda df: df.checkpoint(eager=True))
+    forecasts = products["forecasts"].checkpoint(eager=True)
     totals = forecasts.where(F.col("model") == "ensemble").select(
         "country_code", "year_start", F.col("forecast").cast("long").alias("forecast_units"))
     layers.csv_export(totals, _export_dir(spark, "forecast_run_totals_csv"))
