@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm import decontaminate, embeddings, languages, packing, repeats, sharding, simhash, token_files
+from tillage.llm import decontaminate, embeddings, languages, packing, repeats, secrets, sharding, simhash, token_files
 from tillage.llm.shared import read_table, work_folder
 
 #: The vocabulary file within TOKENIZER_DIR, and the id that ends a document.
@@ -49,7 +49,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from four fifths of the labelled ones;
     ``held_out`` marks the rest, on which accuracy can be measured."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = languages.identify(documents, trains=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -70,3 +70,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(read_table(spark, folder, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
                          F.col("slot").cast("bigint"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates for secrets in all documents with the verdict on each; values
+    are shown by their first four characters and a digest."""
+    found = secrets.scan(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "word_at", F.left("value", F.lit(4)).alias("begins"),
+                        F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")

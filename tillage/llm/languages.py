@@ -13,8 +13,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillage.llm.shared import join_small, stored, with_columns_or_null
+from tillage.llm.shared import join_small, stored
 
 #: Slots of the presence vector for n-grams of 1, 2 and 3 bytes; longer tables
 #: than slots are hashed.
@@ -75,8 +76,8 @@ def identify(documents: DataFrame, trains: Column) -> DataFrame:
 
     Learns from a bounded sample (``TRAINING_TEXTS`` per language, chosen by a
     hash of ``doc_id``) of rows with non-null ``lang`` for which ``trains`` holds.
-    Returns ``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every row;
-    null texts, texts without a letter and, if there is nothing to learn from,
+    Returns every row with its columns, ``lang_pred`` and ``score`` (0 to 1), which
+    replace columns of these names; null texts, texts without a letter and, if there is nothing to learn from,
     all texts are ``und`` with score 0.
     """
     labelled = documents.where(trains & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -94,19 +95,21 @@ def identify(documents: DataFrame, trains: Column) -> DataFrame:
 
     known = sample.mapInPandas(packed, "doc_id bigint, lang string, found binary").toPandas().sort_values(
         ["lang", "doc_id"])
-    texts = with_columns_or_null(documents, doc_id="bigint", text="string").withColumn(
-        "readable", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    documents = documents.drop("lang_pred", "score")
     if known.empty:
-        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+    texts = documents.withColumn("lang_pred", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     bits = np.frombuffer(b"".join(known["found"]), np.uint8).reshape(len(known), -1)
     classes, matrix = fit(np.unpackbits(bits, axis=1).astype(bool), list(known["lang"]))
 
+    names = [*documents.columns, "lang_pred", "score"]
+
     def score(batches):
         import pyarrow as pa
 
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
-            readable = batch.column("readable").to_numpy(zero_copy_only=False)
+            readable = batch.column("lang_pred").to_numpy(zero_copy_only=False)
             best, sure = [], []
             for a in range(0, len(texts), BATCH_TEXTS):
                 values = kernel_rows(presence(texts.slice(a, BATCH_TEXTS).to_pylist())) @ matrix
@@ -115,7 +118,9 @@ def identify(documents: DataFrame, trains: Column) -> DataFrame:
                 sure.append(1 / shares.sum(1))
             best, sure = np.concatenate(best), np.concatenate(sure).astype(float)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([classes[b] if r else UNKNOWN for b, r in zip(best, readable)]),
-                pa.array(np.where(readable, sure, 0.0))], ["doc_id", "lang_pred", "score"])
+                *batch.columns[:-1], pa.array([classes[b] if r else UNKNOWN for b, r in zip(best, readable)]),
+                pa.array(np.where(readable, sure, 0.0))], names)
 
-    return texts.mapInArrow(score, "doc_id bigint, lang_pred string, score double")
+    schema = T.StructType([*documents.schema, T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return texts.mapInArrow(score, schema)
