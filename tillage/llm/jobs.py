@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm import decontaminate, embeddings, languages, packing, repeats, secrets, sharding, simhash, token_files
+from tillage.llm import decontaminate, embeddings, languages, packing, repeats, secrets, sharding, simhash, suffix_tree, token_files
 from tillage.llm.shared import read_table, work_folder
 
 #: The vocabulary file within TOKENIZER_DIR, and the id that ends a document.
@@ -78,3 +78,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.scan(read_table(spark, folder, "documents"))
     return found.select("doc_id", "word_at", F.left("value", F.lit(4)).alias("begins"),
                         F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learnt from six sevenths of them;
+    ``held_out`` marks the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = suffix_tree.score(read_table(spark, folder, "documents"), trains=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
