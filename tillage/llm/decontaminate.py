@@ -155,7 +155,9 @@ def contaminated(documents: DataFrame, items: DataFrame, threshold: float = 0.5)
                                     "item_id": pd.array([f[0] for f in found], "Int64"),
                                     "score": [f[1] for f in found], "end_word": [f[2] for f in found]})
 
-    scored = join_small(documents, candidates, ["doc_id"]).mapInPandas(
+    scored = join_small(
+        documents, candidates, ["doc_id"], cells=F.aggregate(
+            "candidates", F.lit(0), lambda n, c: n + F.size(c["words"]))).mapInPandas(
         align, "doc_id bigint, item_id bigint, score double, end_word bigint").where(F.col("score") >= threshold)
     best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from tillage.llm.shared import join_small, stored, with_columns_or_null
+from tillage.llm.shared import join_small, stored, with_columns_or_null, written
 from tillage.llm.tokens import text_chunks
 from tillage.llm.words import whole_windows, window_hashes, word_hashes
 
@@ -89,7 +89,7 @@ def with_context(documents: DataFrame, suffixes: DataFrame, before: int, after:
                     ["doc_id", "at", "key", "places", "n_left", "n_right", "left", "right"])
 
     by_document = suffixes.groupBy("doc_id").agg(F.collect_list(F.struct("at", "key", "places")).alias("suffixes"))
-    return join_small(documents, stored(by_document), ["doc_id"]).select("doc_id", "text", "suffixes").mapInArrow(
+    return join_small(documents, stored(by_document), ["doc_id"], cells=F.size("suffixes")).select("doc_id", "text", "suffixes").mapInArrow(
         of_batches, "doc_id bigint, at int, key bigint, places bigint, n_left int, n_right int, left binary, right binary")
 
 
@@ -147,9 +147,10 @@ def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
     them.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     documents = with_columns_or_null(documents, doc_id="bigint", text="string").where("doc_id is not null")
-    kept = stored(kept_suffixes(documents, min_words))
+    kept = written(kept_suffixes(documents, min_words), "suffixes")
     shared = stored(kept.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1"))
-    context = stored(with_context(documents, join_small(kept, shared, ["key"]), min_words - KEY_WORDS, min_words))
+    context = written(with_context(documents, join_small(kept, shared, ["key"]), min_words - KEY_WORDS, min_words),
+                      "contexts")
     frequent = F.col("places") > KEY_ROWS
     order = [F.when(frequent, F.col(c)) for c in ("right", "at", "doc_id")]
     sorted_suffixes = context.repartitionByRange("key", *order).sortWithinPartitions("key", "right", "at", "doc_id")

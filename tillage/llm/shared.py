@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -43,11 +43,19 @@ def with_columns_or_null(df: DataFrame, **types: str) -> DataFrame:
                        for name, kind in types.items()])
 
 
-def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join with a stored table: broadcast when its counted rows fit in every
-    executor, else by shuffle."""
-    fits = small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(small) if fits else small, on, how)
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like ``stored``, for large tables: compressed columns in a folder of their own."""
+    path = work_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+               cells: Column | None = None) -> DataFrame:
+    """Join with a stored table: broadcast when what it holds, counted in rows or
+    in ``cells`` per row, fits in every executor, else by shuffle."""
+    held = small.agg(F.sum(F.lit(1) if cells is None else cells)).first()[0] or 0
+    return df.join(F.broadcast(small) if held <= BROADCAST_ROWS else small, on, how)
 
 
 def running_start(parts: DataFrame, size: str, part: str = "part", within: str | None = None,
