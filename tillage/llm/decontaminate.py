@@ -12,15 +12,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from tillage.llm.shared import join_small, stored, with_columns_or_null
 from tillage.llm.tokens import text_chunks
 from tillage.llm.words import whole_windows, window_hashes, word_hashes
 
 SEED_WORDS = 3
-#: One seed comes from each stretch of so many n-grams of an item.
-STRETCH = 4
+#: An n-gram that documents have this many times as often as the item's median
+#: n-gram is a common phrase and seeds nothing.  The measure is relative, so that
+#: an item with thousands of copies keeps its seeds.
+COMMON = 8
 #: Bits of the filter that drops n-grams no item has before any shuffle.
 FILTER_BITS = 1 << 23
 #: Alignment scores of two equal words, two different ones, and a word left out.
@@ -121,12 +122,10 @@ def contaminated(documents: DataFrame, items: DataFrame, threshold: float = 0.5)
     grams = stored(item_grams(items))
     found = stored(places(documents, gram_filter(grams)))
     spread = found.groupBy("gram").agg(F.count(F.lit(1)).alias("places"))
-    counted = grams.join(spread, "gram").withColumn("stretch", F.floor(F.col("at") / STRETCH))
-    rarest = counted.groupBy("item_id", "words", "stretch").agg(F.min(F.struct("places", "at", "gram")).alias("seed"))
-    ranked = rarest.select("item_id", "words", "seed.*").withColumn(
-        "rank", F.row_number().over(W.partitionBy("item_id", "words").orderBy("places", "at")))
-    seeds = stored(ranked.where(F.col("rank") <= F.greatest(F.lit(4), F.size("words") / (2 * STRETCH) + 1)).select(
-        "gram", "item_id", "words", F.col("at").alias("item_at")))
+    counted = stored(grams.join(spread, "gram"))
+    usual = counted.groupBy("item_id").agg(F.percentile_approx("places", 0.5).alias("usual"))
+    seeds = stored(counted.join(usual.withColumnRenamed("item_id", "_item"), F.col("item_id").eqNullSafe(F.col("_item"))).where(
+        F.col("places") <= COMMON * F.col("usual")).select("gram", "item_id", "words", F.col("at").alias("item_at")))
     met = join_small(found, seeds, ["gram"]).select("doc_id", "item_id", "words", (F.col("at") - F.col(
         "item_at")).alias("shift")).withColumn("near", F.floor(F.col("shift") / NEAR_WORDS))
     candidates = stored(met.groupBy("doc_id", "item_id", "words", "near").agg(F.min("shift").alias("shift")).groupBy(
