@@ -31,6 +31,8 @@ LEAST_SHARE = 0.05
 #: Bits by which a context must predict its occurrences better to be kept; some
 #: among so many contexts gain a little by chance.
 LEAST_GAIN = 8
+#: Gains are summed in steps of this part of a bit.
+GAIN_STEPS = 8
 #: The token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
 MESSAGE = "range int, block int, kind int, keys binary, numbers binary"
@@ -69,35 +71,62 @@ class Block:
         return out
 
 
-def messages(block: int, kind: int, keys: np.ndarray, numbers: np.ndarray, ranges: int) -> list[tuple]:
-    """Sorted keys with their numbers, cut at fixed borders.  Within a range half
-    a key tells n-grams apart; single words keep all of it."""
-    borders = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-    cuts = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
-    sent = keys if kind == 0 else keys.astype(np.uint32)
-    return [(i, block, kind, sent[a:b].tobytes(), numbers[a:b].tobytes())
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+def packed(numbers: np.ndarray) -> bytes:
+    """Small whole numbers as compressed bytes, first bytes first."""
+    from zstandard import ZstdCompressor
 
+    by_byte = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T
+    return ZstdCompressor(level=1).compress(by_byte.tobytes())
 
-def totals(kinds_of_number):
-    """The task that adds up the numbers of equal keys and answers every block."""
+
+def unpacked(data: bytes, kind) -> np.ndarray:
+    from zstandard import ZstdDecompressor
+
+    by_byte = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(by_byte.T).reshape(-1).view(kind)
+
+
+def key_type(kind: int):
+    return np.uint64 if kind == 0 else np.uint32
+
+
+def messages(block: int, kind: int, keys: np.ndarray, numbers: list[np.ndarray], ranges: int) -> list[tuple]:
+    """Sorted keys with their numbers, cut at fixed borders.  Within a range 32
+    bits tell n-grams apart; single words keep all of their hash."""
+    borders = [(i << 64) // ranges for i in range(ranges)]
+    cuts = [*np.searchsorted(keys, np.array(borders, np.uint64)).tolist(), len(keys)]
+    out = []
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            own = keys[a:b] - np.uint64(borders[i])
+            if kind:
+                own = (own >> np.uint64(33 - ranges.bit_length())).astype(np.uint32)
+            steps = np.diff(own, prepend=own.dtype.type(0))
+            out.append((i, block, kind, packed(steps), packed(np.concatenate([x[a:b].astype(np.int32) for x in numbers]))))
+    return out
+
+
+def totals(answer_of):
+    """The task that adds up the numbers of equal keys and answers every block
+    with ``answer_of`` their sums."""
     def add_up(sent: pd.DataFrame) -> pd.DataFrame:
         answers = []
         for kind, rows in sent.groupby("kind"):
-            keys = np.frombuffer(b"".join(rows["keys"]), np.uint64 if kind == 0 else np.uint32)
-            numbers = np.frombuffer(b"".join(rows["numbers"]), kinds_of_number)
-            distinct, which = np.unique(keys, return_inverse=True)
-            sums = np.bincount(which, numbers, len(distinct)).astype(kinds_of_number)[which]
-            cuts = np.cumsum([len(x) // numbers.itemsize for x in rows["numbers"]])[:-1]
-            answers.append(rows.assign(keys=b"", numbers=[x.tobytes() for x in np.split(sums, cuts)]))
+            keys = [np.cumsum(unpacked(k, key_type(kind)), dtype=key_type(kind)) for k in rows["keys"]]
+            numbers = [unpacked(x, np.int32).reshape(-1, len(k)) for x, k in zip(rows["numbers"], keys)]
+            distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+            sums = [np.bincount(which, np.concatenate(column), len(distinct)) for column in zip(*numbers)]
+            cuts = np.cumsum([len(k) for k in keys])[:-1]
+            found = answer_of(*sums).astype(np.int32)[which]
+            answers.append(rows.assign(keys=b"", numbers=[packed(x) for x in np.split(found, cuts)]))
         return pd.concat(answers)
 
     return add_up
 
 
-def answer(rows: pd.DataFrame, kind: int, number) -> np.ndarray:
+def answer(rows: pd.DataFrame, kind: int) -> np.ndarray:
     own = rows[rows["kind"] == kind].sort_values("range")
-    return np.frombuffer(b"".join(own["numbers"]), number)
+    return np.concatenate([np.zeros(0, np.int32), *[unpacked(x, np.int32) for x in own["numbers"]]])
 
 
 def vocabulary(documents: DataFrame, ranges: int) -> tuple[int, int]:
@@ -107,15 +136,16 @@ def vocabulary(documents: DataFrame, ranges: int) -> tuple[int, int]:
             block = Block(batch["text"], batch["trains"])
             words, which = block.distinct(0)
             numbers = np.bincount(which, block.trains, len(words))
-            yield pd.DataFrame(messages(0, 0, words[numbers > 0], numbers[numbers > 0], ranges),
+            yield pd.DataFrame(messages(0, 0, words[numbers > 0], [numbers[numbers > 0]], ranges),
                                columns=["range", "block", "kind", "keys", "numbers"])
 
     def sizes(sent: pd.DataFrame) -> pd.DataFrame:
-        words = np.unique(np.frombuffer(b"".join(sent["keys"]), np.uint64))
-        return pd.DataFrame({"tokens": [np.frombuffer(b"".join(sent["numbers"])).sum()], "types": [len(words)]})
+        words = np.unique(np.concatenate([np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in sent["keys"]]))
+        tokens = sum(int(unpacked(x, np.int32).sum()) for x in sent["numbers"])
+        return pd.DataFrame({"tokens": [tokens], "types": [len(words)]})
 
     found = documents.select("text", "trains").mapInPandas(counted, MESSAGE).groupBy("range").applyInPandas(
-        sizes, "tokens double, types bigint").agg(F.sum("tokens"), F.sum("types")).first()
+        sizes, "tokens bigint, types bigint").agg(F.sum("tokens"), F.sum("types")).first()
     return int(found[0] or 0), int(found[1] or 0)
 
 
@@ -139,7 +169,7 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
     def probabilities(block: Block, counts: pd.DataFrame, left_out: int) -> tuple[list, list, list]:
         """At each token: the single-word probability and that of each context
         length on its own; how often each n-gram and each context was seen."""
-        seen = [block.spread(n, block.distinct(n)[1], answer(counts, n, np.uint32)).astype(float) for n in range(3)]
+        seen = [block.spread(n, block.distinct(n)[1], answer(counts, n)).astype(float) for n in range(3)]
         root = (seen[0] + 1) / (n_tokens + n_types + 1)
         before = [np.concatenate([[0.0], s[:-1]]) * block.has[n + 1] for n, s in enumerate(seen[:2])]
         own = [np.maximum(seen[n + 1] - left_out, 0) / np.maximum(before[n] - left_out, 1) for n in range(2)]
@@ -149,8 +179,8 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
         block, sent = Block(rows["text"], rows["trains"]), []
         for n in range(3):
             keys, which = block.distinct(n)
-            numbers = np.bincount(which, block.trains[block.has[n]], len(keys)).astype(np.uint32)
-            sent += messages(int(rows["block"].iat[0]), n, keys, numbers, blocks)
+            numbers = np.bincount(which, block.trains[block.has[n]], len(keys))
+            sent += messages(int(rows["block"].iat[0]), n, keys, [numbers], blocks)
         return pd.DataFrame(sent, columns=["range", "block", "kind", "keys", "numbers"])
 
     def contexts(block: Block, before: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,9 +197,8 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
             after, keys, which = contexts(block, before[n - 1], n)
             gain = np.where(block.trains, np.log2(mixed / suffix), 0)[after]
             once = (block.trains & (seen[n] == 1))[after]
-            for kind, numbers in ((n - 1, gain), (n + 1, once)):
-                sent += messages(int(rows["block"].iat[0]), kind, keys,
-                                 np.bincount(which, numbers, len(keys)).astype(np.float32), blocks)
+            sums = [np.bincount(which, numbers, len(keys)) for numbers in (gain * GAIN_STEPS, once)]
+            sent += messages(int(rows["block"].iat[0]), n - 1, keys, [sums[0].round(), sums[1]], blocks)
             suffix = np.maximum(suffix, mixed)
         return pd.DataFrame(sent, columns=["range", "block", "kind", "keys", "numbers"])
 
@@ -180,9 +209,8 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
         chance = root
         for n in (1, 2):
             after, _, which = contexts(block, before[n - 1], n)
-            kept = (answer(gains, n - 1, np.float32) > LEAST_GAIN)[which]
-            once = answer(gains, n + 1, np.float32)[which][kept]
-            at = after[kept]
+            once = answer(gains, n - 1)[which]
+            at, once = after[once >= 0], once[once >= 0]
             share = np.clip(once / before[n - 1][at], LEAST_SHARE, 1)
             chance = chance.copy()
             chance[at] = (1 - share) * own[n - 1][at] + share * chance[at]
@@ -196,9 +224,9 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int"))
     texts = dealt.repartition("block")
     counts = texts.groupBy("block").applyInPandas(counts_of, MESSAGE).groupBy("range").applyInPandas(
-        totals(np.uint32), MESSAGE)
+        totals(lambda seen: seen), MESSAGE)
     gains = texts.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(gains_of, MESSAGE).groupBy(
-        "range").applyInPandas(totals(np.float32), MESSAGE)
+        "range").applyInPandas(totals(lambda gain, once: np.where(gain > LEAST_GAIN * GAIN_STEPS, once, -1)), MESSAGE)
     answers = counts.withColumn("gain", F.lit(False)).union(gains.withColumn("gain", F.lit(True)))
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         scores_of, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
