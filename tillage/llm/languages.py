@@ -54,21 +54,28 @@ def kernel_rows(found: np.ndarray) -> np.ndarray:
     return rows
 
 
-def fit(found: np.ndarray, langs: list[str]) -> tuple[list[str], np.ndarray]:
-    """The languages and the matrix that takes kernel rows to their values."""
+def fit(packed: np.ndarray, langs: list[str]) -> tuple[list[str], np.ndarray]:
+    """The languages and the matrix that takes kernel rows to their values, from
+    texts' presence in packed bits.  Only landmarks are held unpacked."""
+    def rows(part: np.ndarray) -> np.ndarray:
+        return kernel_rows(np.unpackbits(part, axis=1).astype(bool))
+
     classes = sorted(set(langs))
-    rows, codes = kernel_rows(found).astype(float), np.array([classes.index(x) for x in langs])
-    marks = np.concatenate([np.flatnonzero(codes == c)[:LANDMARKS] for c in range(len(classes))])
-    values, vectors = np.linalg.eigh(rows[marks] @ rows[marks].T)
-    strong = values > 1e-8 * values.max()
+    codes = np.array([classes.index(x) for x in langs])
+    chosen = np.concatenate([np.flatnonzero(codes == c)[:LANDMARKS] for c in range(len(classes))])
+    marks = rows(packed[chosen])
+    kernel = np.concatenate([rows(packed[a:a + BATCH_TEXTS]) @ marks.T for a in range(0, len(packed), BATCH_TEXTS)])
+    kernel = kernel.astype(float)
+    values, vectors = np.linalg.eigh(kernel[chosen])
+    strong = values > 1e-6 * values.max()
     to_features = vectors[:, strong] / np.sqrt(values[strong])
-    features = rows @ rows[marks].T @ to_features
+    features = kernel @ to_features
     targets = np.eye(len(classes))[codes]
     # Each language weighs the same, however many texts it has.
     weights = 1 / np.bincount(codes)[codes][:, None]
     normal = features.T @ (features * weights) + RIDGE * np.eye(features.shape[1])
     coefficients = np.linalg.solve(normal, features.T @ (targets * weights))
-    return classes, (rows[marks].T @ to_features @ coefficients).astype(np.float32)
+    return classes, marks.T @ (to_features @ coefficients).astype(np.float32)
 
 
 def identify(documents: DataFrame, trains: Column) -> DataFrame:
@@ -100,7 +107,7 @@ def identify(documents: DataFrame, trains: Column) -> DataFrame:
         return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     texts = documents.withColumn("lang_pred", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     bits = np.frombuffer(b"".join(known["found"]), np.uint8).reshape(len(known), -1)
-    classes, matrix = fit(np.unpackbits(bits, axis=1).astype(bool), list(known["lang"]))
+    classes, matrix = fit(bits, list(known["lang"]))
 
     names = [*documents.columns, "lang_pred", "score"]
 
