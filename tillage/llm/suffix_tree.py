@@ -41,7 +41,7 @@ MESSAGE = "range int, block int, kind int, keys binary, numbers binary"
 class Block:
     """The tokens of a block's texts, and its n-grams up to each token."""
 
-    def __init__(self, texts: pd.Series, trains: pd.Series):
+    def __init__(self, texts: pd.Series, trains: pd.Series, context_words: int = 2):
         import pyarrow as pa
 
         words, ends = word_hashes(pa.array(texts, pa.string(), from_pandas=True))
@@ -52,8 +52,9 @@ class Block:
         at = np.arange(len(self.tokens)) - (self.ends - self.counts)[self.doc]
         self.trains = trains.to_numpy(dtype=bool)[self.doc]
         self.has = [at >= n for n in range(3)]
+        self.found: dict[int, tuple] = {}
         self.grams = [self.tokens]
-        for _ in range(2):
+        for _ in range(context_words):
             joined = np.zeros_like(self.tokens)
             joined[1:] = self.grams[-1][:-1] * np.uint64(BASE) + self.tokens[1:]
             joined ^= joined >> np.uint64(31)
@@ -62,7 +63,9 @@ class Block:
     def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The different n-grams (``n`` words before the last) in order, and which
         of them stands at each token that has one."""
-        return np.unique(self.grams[n][self.has[n]], return_inverse=True)
+        if n not in self.found:
+            self.found[n] = np.unique(self.grams[n][self.has[n]], return_inverse=True)
+        return self.found[n]
 
     def spread(self, n: int, which: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """Numbers of the different n-grams, at each token (0 where there is none)."""
@@ -133,7 +136,7 @@ def vocabulary(documents: DataFrame, ranges: int) -> tuple[int, int]:
     """Number of tokens in training texts, and of different ones among them."""
     def counted(batches):
         for batch in batches:
-            block = Block(batch["text"], batch["trains"])
+            block = Block(batch["text"], batch["trains"], context_words=0)
             words, which = block.distinct(0)
             numbers = np.bincount(which, block.trains, len(words))
             yield pd.DataFrame(messages(0, 0, words[numbers > 0], [numbers[numbers > 0]], ranges),
@@ -186,8 +189,11 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
     def contexts(block: Block, before: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Contexts of ``n`` words seen twice or more, at the tokens that follow them."""
         after = np.flatnonzero(before >= 2)
-        keys, which = np.unique(block.grams[n - 1][after - 1], return_inverse=True)
-        return after, keys, which
+        keys, which = block.distinct(n - 1)
+        which = which[(np.cumsum(block.has[n - 1]) - 1)[after - 1]]
+        used = np.zeros(len(keys), bool)
+        used[which] = True
+        return after, keys[used], (np.cumsum(used) - 1)[which]
 
     def gains_of(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         block, sent = Block(rows["text"], rows["trains"]), []
