@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
 
 import numpy as np
 
@@ -57,36 +58,34 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.slots: dict[str | None, int] = {None: END_SLOT}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.pool = np.zeros(1, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-        self.sizes = np.ones(1, np.int64)
+        self.starts = np.zeros(1, np.int32)
+        self.sizes = np.ones(1, np.int32)
 
-    def _piece_ids(self, piece: str) -> tuple[int, ...]:
+    def _piece_ids(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
             letters = piece if piece.isascii() else piece.translate(self.as_bytes)
-            ids = self.pieces[piece] = tuple([t.id for t in self.tokenizer.model.tokenize(letters)])
+            ids = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
         return ids
 
-    def _word_ids(self, word: str) -> tuple[int, ...] | list[int]:
+    def _word_ids(self, word: str) -> bytes:
+        """A word's ids, four bytes each."""
         if word.isascii() and word.isalpha():
             return self._piece_ids(word.lower())
         if not PLAIN_WORD.fullmatch(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        return [i for piece in PLAIN_PIECES.findall(word.lower()) for i in self._piece_ids(piece)]
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return b"".join([self._piece_ids(piece) for piece in PLAIN_PIECES.findall(word.lower())])
 
     def _learn(self, words: list[str]) -> None:
-        new: list[int] = []
-        ends = []
-        for slot, word in enumerate(words, len(self.slots)):
-            self.slots[word] = slot
-            new += self._word_ids(word)
-            ends.append(len(new))
-        sizes = np.diff(np.array(ends, np.int64), prepend=0)
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
+        new = [self._word_ids(word) for word in words]
+        self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
+        sizes = np.fromiter(map(len, new), np.int32, len(new)) // 4
+        ends = len(self.pool) + np.cumsum(sizes, dtype=np.int32)
+        self.starts = np.concatenate([self.starts, ends - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.pool = np.concatenate([self.pool, np.array(new, np.uint32)])
+        self.pool = np.concatenate([self.pool, np.frombuffer(b"".join(new), np.uint32)])
 
     def encode(self, texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of an Arrow array of texts in turn, each text (null: empty)
@@ -111,15 +110,16 @@ class TextEncoder:
         slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int32, len(distinct))
         slots = np.insert(slots[coded.indices.to_numpy()], ends, END_SLOT)
         sizes = self.sizes[slots]
-        upto = np.cumsum(sizes)
-        ids = self.pool[np.repeat(self.starts[slots] - upto + sizes, sizes) + np.arange(upto[-1])]
+        upto = np.cumsum(sizes, dtype=np.int32)
+        ids = self.pool[np.repeat(self.starts[slots] - upto + sizes, sizes) + np.arange(upto[-1], dtype=np.int32)]
         ids[upto[ends + np.arange(len(ends))] - 1] = end_id
-        return ids, np.diff(upto[ends + np.arange(len(ends))], prepend=0)
+        return ids, np.diff(upto[ends + np.arange(len(ends))].astype(np.int64), prepend=0)
 
 
-def text_chunks(column, limit: int = 8_000_000):
+def text_chunks(column, limit: int = 4_000_000):
     """(first row, slice) of an Arrow string column, in runs of about
     ``limit`` bytes so that working memory doesn't follow the batch."""
+    import pyarrow as pa
     import pyarrow.compute as pc
 
     upto = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -129,3 +129,4 @@ def text_chunks(column, limit: int = 8_000_000):
         last = max(first + 1, int(np.searchsorted(upto, done + limit, "right")))
         yield first, column.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()
