@@ -193,3 +193,27 @@ def test_fiscal_month_mapping(spark):
     got = [r.c for r in df.select(calendar_month_of_fiscal("m").alias("c")).orderBy("m").collect()]
     assert got == [4, 5, 6, 7, 8, 9, 10, 11, 12, 1, 2, 3]
     assert not math.isnan(sum(got))
+
+
+def test_warning_counts_every_failing_row(spark):
+    from tillage.plans import gold
+    report = spark.range(2000, 2026).selectExpr("id as year", "id - 1999 as diff", "'WARN' as status")
+    with pytest.warns(UserWarning, match="'failures': 26.*'highest': 2025") as caught:
+        gold.warn_on(report, "check")
+    assert sum("failures" in str(w.message) for w in caught) == 1
+
+
+def test_gate_returns_its_report_or_raises(spark):
+    from tillage.operators import quality
+    good = quality.dq_not_null(spark.range(3), "t", ["id"])
+    assert quality.gated(spark, good, "gate").first()["status"] == "PASS"
+    with pytest.raises(quality.QualityGateError):
+        quality.gated(spark, quality.dq_not_null(spark.sql("select cast(null as int) id"), "t", ["id"]), "gate")
+
+
+def test_top_exporters_of_a_year_keep_ties(spark):
+    from tillage.plans import gold
+    rows = [("annual", 2020, min(i, 5), f"r{i}") for i in range(1, 8)] + [("cumulative", None, 1, "r1")]
+    table = spark.createDataFrame(rows, "summary_type string, year int, export_rank int, reporter_iso2 string").selectExpr(
+        "*", "reporter_iso2 as reporter_name", "1.0D as total_fob_value_bn_usd", "2.0D as value_share_pct")
+    assert gold.yearly_top_exporters(table).count() == 7

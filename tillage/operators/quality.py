@@ -85,6 +85,11 @@ def enforce_gate(report: DataFrame, name: str) -> list[dict]:
     return rows
 
 
+def gated(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """The report, computed once, if it passes the gate."""
+    return spark.createDataFrame([tuple(r.values()) for r in enforce_gate(report, name)], report.schema)
+
+
 # --- raw-table checks ---------------------------------------------------------
 
 KEY_NULL_COLUMNS = (

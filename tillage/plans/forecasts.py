@@ -224,7 +224,8 @@ def dealer_trend_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
 
 
 def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int = 2, cagr_span: int = 5) -> DataFrame:
-    """Regional headroom per state of each country in its latest year.
+    """Regional headroom per state of each country in the state's own latest
+    year, which ``year_start`` shows.
 
     current_units = the state's tractor registrations; potential_units =
     max(national mean per state / state units, 1) x current x uplift, i.e.
@@ -243,8 +244,9 @@ def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int =
     w = Window.partitionBy("country_code", "state").orderBy("year_start")
     base = F.lag("units", cagr_span).over(w).cast("double")
     per = per.withColumn("cagr_pct", F.when(base > 0, (F.pow(F.col("units") / base, 1.0 / cagr_span) - 1) * 100.0))
-    latest_year = per.groupBy("country_code").agg(F.max("year_start").alias("year_start"))
-    cur = per.join(latest_year, ["country_code", "year_start"], "inner").where(F.col("units") > 0)
+    latest_year = per.where(F.col("units") > 0).groupBy("country_code", "state").agg(
+        F.max("year_start").alias("year_start"))
+    cur = per.join(latest_year, ["country_code", "state", "year_start"], "inner").where(F.col("units") > 0)
     national_mean = F.avg("units").over(Window.partitionBy("country_code"))
     cur = cur.withColumn("_density_gap", F.greatest(national_mean / F.col("units"), F.lit(1.0)))
     current = F.col("units").cast("long")

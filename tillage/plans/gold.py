@@ -77,11 +77,20 @@ def world_total_reconcile(summary: DataFrame, tolerance: int = 100) -> DataFrame
 
 
 def warn_on(report: DataFrame, what: str) -> None:
-    """Emit a warning for each WARN row of a warn-only check (never fails).
-    Only the failing rows of a small report reach the driver."""
-    bad = report.where(F.col("status") != "PASS").limit(20).collect()
-    for row in bad:
-        warnings.warn(f"{what}: {row.asDict()}", stacklevel=2)
+    """Warn once if a warn-only check has failing rows (never fails): how many
+    there are, and the lowest and highest value of each column among them."""
+    ranges = [F.struct(F.min(c).alias("lowest"), F.max(c).alias("highest")).alias(c)
+              for c in report.columns if c != "status"]
+    bad = report.where(F.col("status") != "PASS").agg(F.count(F.lit(1)).alias("failures"), *ranges).first()
+    if bad["failures"]:
+        warnings.warn(f"{what}: {bad.asDict(recursive=True)}", stacklevel=2)
+
+
+def yearly_top_exporters(exporters: DataFrame, n: int = 5) -> DataFrame:
+    """The leading ``n`` exporters of every year by export value; those tied at
+    the last rank all stay."""
+    return exporters.where((F.col("summary_type") == "annual") & (F.col("export_rank") <= n)).select(
+        "year", "export_rank", "reporter_name", "reporter_iso2", "total_fob_value_bn_usd", "value_share_pct")
 
 
 def seasonal_demand(enriched: DataFrame, profile: DataFrame) -> DataFrame:

@@ -160,8 +160,24 @@ def _job(build):
 # --- cleaned tables ----------------------------------------------------------------
 
 annual_sales_enriched = _job(lambda t: t.annual_sales_enriched)
-season_profile = _job(lambda t: t.season_profile)
-brand_ranking = _job(lambda t: t.brand_ranking)
+
+
+def season_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profile per market; warns if a market's shares miss 100 by 0.5."""
+    profile = Tables(spark, folder).season_profile
+    gold.warn_on(quality.dq_sums_to(profile, "season_profile", "avg_share_pct", ["country_code"], 100.0, 0.5,
+                                    warn_only=True), "season_profile")
+    return profile
+
+
+def brand_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Brands ranked per market; warns if a market's normalised shares miss 100 by 1."""
+    ranking = Tables(spark, folder).brand_ranking
+    gold.warn_on(quality.dq_sums_to(ranking, "brand_ranking", "market_share_2023_pct_norm", ["market_code"], 100.0, 1.0,
+                                    warn_only=True), "brand_ranking")
+    return ranking
+
+
 segment_shares = _job(lambda t: t.segment_shares)
 production_ratios = _job(lambda t: t.production_ratios)
 trade_flows_enriched = _job(lambda t: t.trade_flows_enriched)
@@ -202,6 +218,7 @@ def top_exporters(spark: SparkSession, folder: str) -> DataFrame:
     return exporters
 
 
+yearly_top_exporters = _job(lambda t: gold.yearly_top_exporters(t.top_exporters))
 seasonal_demand = _job(lambda t: t.seasonal_demand)
 segment_trend = _job(lambda t: t.segment_trend)
 price_vs_sales = _job(lambda t: t.price_vs_sales)

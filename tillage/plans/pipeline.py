@@ -156,9 +156,10 @@ def silver_gate_report(spark: SparkSession, tables: dict[str, DataFrame]) -> Dat
 
 
 def silver_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver gate report over the cleaned tables built from raw input."""
+    """The silver gate over the cleaned tables built from raw input: its report,
+    or an error once all checks have run if any of them failed."""
     t = Tables(spark, folder)
-    return silver_gate_report(spark, {n: getattr(t, n) for n in SILVER_V2})
+    return quality.gated(spark, silver_gate_report(spark, {n: getattr(t, n) for n in SILVER_V2}), "silver gate")
 
 
 def silver_refresh_v2(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,9 +212,10 @@ def gold_gate_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
 
 
 def gold_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold gate report over the KPI tables built from raw input."""
+    """The gold gate over the KPI tables built from raw input: its report, or an
+    error once all checks have run if any of them failed."""
     t = Tables(spark, folder)
-    return gold_gate_report(spark, {n: getattr(t, n) for n in GOLD_V2})
+    return quality.gated(spark, gold_gate_report(spark, {n: getattr(t, n) for n in GOLD_V2}), "gold gate")
 
 
 def gold_refresh_v2(spark: SparkSession, folder: str) -> DataFrame:

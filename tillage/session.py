@@ -4,6 +4,7 @@ folders a job writes to (checkpoints and layer tables)."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,14 @@ def local_session(app: str = "tillage", cores: str = "*", partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    The session setting wins.  Only when it is unset (local runs and tests)
-    is a fresh private folder created and registered.
+    The session setting wins.  Only a local session may leave it unset; it gets
+    a fresh private folder.  On a cluster executors could not share one.
     """
     sc = spark.sparkContext
     current = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="tillage-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)

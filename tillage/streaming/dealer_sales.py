@@ -40,7 +40,6 @@ DEALER_SCHEMA = T.StructType([
     T.StructField("reported_at", T.TimestampType()),
 ])
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _write_changes(sink: str):
@@ -92,8 +91,6 @@ def dealer_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     checkpoint = os.path.join(checkpoint_dir(spark), "streams", f"dealer_sales_{tag}")
     sink = os.path.join(lake_dir(spark), "silver", f"monthly_sales_stream_{tag}")
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = start_upkeep(spark, source, sink, checkpoint)
     query.awaitTermination()
     return current_table(spark, sink)
