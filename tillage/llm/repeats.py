@@ -89,7 +89,7 @@ def with_context(documents: DataFrame, suffixes: DataFrame, before: int, after:
                     ["doc_id", "at", "key", "places", "n_left", "n_right", "left", "right"])
 
     by_document = suffixes.groupBy("doc_id").agg(F.collect_list(F.struct("at", "key", "places")).alias("suffixes"))
-    return join_small(documents, stored(by_document), ["doc_id"], cells=F.size("suffixes")).select("doc_id", "text", "suffixes").mapInArrow(
+    return join_small(documents, stored(by_document), ["doc_id"], cells=3 * F.size("suffixes")).select("doc_id", "text", "suffixes").mapInArrow(
         of_batches, "doc_id bigint, at int, key bigint, places bigint, n_left int, n_right int, left binary, right binary")
 
 

@@ -123,7 +123,7 @@ def redact(documents: DataFrame, found: DataFrame, mark: str = "[secret]") -> Da
         F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("_secrets")))
     keyed = by_document.withColumn("_key", F.coalesce(F.col("_doc").cast("string"), F.lit(""))).drop("_doc")
     joined = join_small(documents.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), keyed,
-                        ["_key"], "left", cells=F.size("_secrets"))
+                        ["_key"], "left", cells=8 * F.size("_secrets"))
     cleaned = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(
         F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(mark))))
     return joined.withColumn("text", cleaned).select(*documents.columns)

@@ -15,6 +15,8 @@ from tillage.sources.tables import table_path
 
 #: Rows of a few small columns that every executor can hold (some 10 MB).
 BROADCAST_ROWS = 200_000
+#: The same bound for rows that hold arrays, in numbers of eight bytes.
+BROADCAST_CELLS = 1_250_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,7 +57,8 @@ def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "inner
     """Join with a stored table: broadcast when what it holds, counted in rows or
     in ``cells`` per row, fits in every executor, else by shuffle."""
     held = small.agg(F.sum(F.lit(1) if cells is None else cells)).first()[0] or 0
-    return df.join(F.broadcast(small) if held <= BROADCAST_ROWS else small, on, how)
+    fits = held <= (BROADCAST_ROWS if cells is None else BROADCAST_CELLS)
+    return df.join(F.broadcast(small) if fits else small, on, how)
 
 
 def running_start(parts: DataFrame, size: str, part: str = "part", within: str | None = None,
