@@ -26,7 +26,7 @@ PLAIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0
 LATIN_LETTERS = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 #: Distinct words a task remembers before it starts afresh; bounds memory, not results.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 150_000
 
 #: Where the one id after each text stands among the remembered words.
 END_SLOT = 0
@@ -116,7 +116,7 @@ class TextEncoder:
         return ids, np.diff(upto[ends + np.arange(len(ends))].astype(np.int64), prepend=0)
 
 
-def text_chunks(column, limit: int = 4_000_000):
+def text_chunks(column, limit: int = 1_000_000):
     """(first row, slice) of an Arrow string column, in runs of about
     ``limit`` bytes so that working memory doesn't follow the batch."""
     import pyarrow as pa
