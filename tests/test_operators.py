@@ -12,6 +12,7 @@ from tillage.operators import trend
 from tillage.operators.series import centered_average, period_growth
 from tillage.operators.stats import pearson_pairs
 from tillage.plans import forecasts, gold, silver
+from tillage.plans.silver import MACHINE
 
 
 def test_growth_and_centred_average(spark):
@@ -170,16 +171,21 @@ def test_monthly_sales_clean_resolves_resubmissions(spark):
 
 def test_annual_sales_enriched_cleans_labels(spark):
     rows = [
-        ("﻿2003-04", None, 2004, "IN", "Total", "Tractor", 98, "T", "src", None),
-        (" 2004-05", 2004, 2005, "IN", " TOTAL ", "tractor", 100, "T", "src", "Provisional"),
-        (" 2004-05", 2004, 2005, "IN", " TOTAL ", "tractor", 100, "T", "src", "Provisional"),  # exact repeat
-        ("2005-06", 2005, 2006, "IN", "Total", "Tractor", None, "T", "src", "YTD to March"),
-        ("2005-06", 2005, 2006, "IN", "Goa", "Tractor", 7, "T", "src", None),
+        ("﻿2003-04", None, 2004, "IN", "Total", MACHINE.title(), 98, "T", "src", None),
+        (" 2004-05", 2004, 2005, "IN", " TOTAL ", MACHINE, 100, "T", "src", "Provisional"),
+        (" 2004-05", 2004, 2005, "IN", " TOTAL ", MACHINE, 100, "T", "src", "Provisional"),  # exact repeat
+        ("2005-06", 2005, 2006, "IN", "Total", MACHINE.title(), None, "T", "src", "YTD to March"),
+        ("2005-06", 2005, 2006, "IN", "Goa", MACHINE.title(), 7, "T", "src", None),
+        (None, None, None, "IN", "Total", MACHINE, 5, "T", "src", None),
+        ("unknown", None, None, "FR", "Total", MACHINE, 6, "T", "src", None),
     ]
     df = spark.createDataFrame(rows, "fiscal_year string, year_start int, year_end int, country_code string, "
                                      "state string, vehicle_type string, value int, units string, source string, "
                                      "notes string")
-    out = {r.year_start: r for r in silver.annual_sales_enriched(df).collect()}
+    rows = silver.annual_sales_enriched(df).collect()
+    undated = [(r.country_code, r.total_units_sold, r.yoy_growth_pct, r.rolling_avg_3yr) for r in rows if r.year_start is None]
+    assert sorted(undated) == [("FR", 6000, None, None), ("IN", 5000, None, None)]
+    out = {r.year_start: r for r in rows if r.year_start}
     assert out[2003].fiscal_year == "2003-04" and out[2003].calendar_year == 2004
     assert out[2004].total_units_sold == 100000 and out[2004].yoy_growth_pct == 2.04
     assert out[2004].is_provisional is True and out[2005].is_provisional is False
@@ -217,3 +223,16 @@ def test_top_exporters_of_a_year_keep_ties(spark):
     table = spark.createDataFrame(rows, "summary_type string, year int, export_rank int, reporter_iso2 string").selectExpr(
         "*", "reporter_iso2 as reporter_name", "1.0D as total_fob_value_bn_usd", "2.0D as value_share_pct")
     assert gold.yearly_top_exporters(table).count() == 7
+
+
+def test_each_model_has_its_own_backtest_error(spark):
+    # Country A rises by 100 a year; B has too few years for most models.
+    rows = [("A", t, 1000 + 100 * (t - 2010)) for t in range(2010, 2024)] + [("B", 2020, 50), ("B", 2021, 60)]
+    sales = spark.createDataFrame(rows, "country_code string, year_start int, total_units_sold long")
+    errors = {(r.country_code, r.model): (r.n_test, r.mape_pct) for r in forecasts.model_backtest(sales, 2021).collect()}
+    assert errors["A", "linear"] == (2, pytest.approx(0, abs=1e-6))
+    # 2100 x 1.02 against 2200, then 2100 x 1.02^2 against 2300.
+    assert errors["A", "flat_growth"] == (2, pytest.approx((58 / 2200 + 115.16 / 2300) * 50))
+    totals = forecasts.preferred_totals(forecasts.with_ensemble(forecasts.model_forecasts(sales)))
+    chosen = {(r.country_code, r.model): r["count"] for r in totals.groupBy("country_code", "model").count().collect()}
+    assert chosen == {("A", "holt"): 5, ("B", "linear"): 5}

@@ -63,6 +63,22 @@ def test_failed_payloads_give_no_rows(spark):
     assert sorted(r.payload_id for r in payloads.failed_trade_payloads(df).collect()) == [2, 3]
 
 
+def test_series_payloads_with_only_old_observations_failed(spark):
+    # Made-up API responses.
+    bodies = [(1, '{"observations": [{"date": "1999-12-01", "value": "1"}]}'), (2, '{"observations": []}'),
+              (3, '{"observations": [{"date": "1999-12-01"}, {"date": "2000-01-01", "value": "2"}]}'), (4, None)]
+    df = spark.createDataFrame(bodies, "payload_id long, body string")
+    assert sorted(r.payload_id for r in payloads.failed_series_payloads(df).collect()) == [1, 2, 4]
+
+
+def test_payload_ingest_lands_records_and_failures(spark, sf001):
+    from tillage.session import lake_dir
+    landed = jobs.trade_payload_ingest(spark, sf001)
+    assert landed.count() == jobs.Tables(spark, sf001).trade_records.count()
+    failed = spark.read.parquet(os.path.join(lake_dir(spark), "bronze", "trade_records_failed"))
+    assert not set(r.payload_id for r in failed.collect()) & set(r.payload_id for r in landed.select("payload_id").collect())
+
+
 def test_stream_restart_gives_batch_result(spark, sf001):
     reports = spark.read.parquet(os.path.join(sf001, "dealer_sales.parquet"))
     work = tempfile.mkdtemp(prefix="tillage-stream-")

@@ -249,7 +249,9 @@ def auto_arima(y: np.ndarray, max_p: int = 3, max_q: int = 3) -> dict | None:
             f = get(*o)
             if f is not None and f["aic"] < best["aic"] - 1e-9:
                 best_o, best, improved = o, f, True
-    return best
+    # Orders are compared on one sample; the chosen one then learns from the full series.
+    full = arima_fit(y, *best_o)
+    return best if full is None else full | {"aic": best["aic"]}
 
 
 ARIMA_COLS = ["country_code", "model", "p", "d", "q", "step", "year_start", "forecast", "aic", "status"]
@@ -325,7 +327,7 @@ def adf_test(x: np.ndarray) -> dict | None:
     if nobs < 6 or np.std(x) == 0:
         return None
     maxlag = int(math.ceil(12.0 * (nobs / 100.0) ** 0.25))
-    maxlag = max(0, min(maxlag, nobs // 2 - 3))
+    maxlag = max(0, min(maxlag, nobs // 2 - 2))
     best = None
     for lag in range(maxlag + 1):
         _, ssr, n, k, _ = _adf_regression(x, lag, maxlag)

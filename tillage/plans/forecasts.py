@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillage.operators import trend
 from tillage.operators.series import trailing_average
 from tillage.operators.stats import weighted_mean
-from tillage.plans.silver import SEGMENT_COLUMNS, TRACTOR, clean_fiscal_label, fiscal_year_parse
+from tillage.plans.silver import MACHINE, SEGMENT_COLUMNS, clean_fiscal_label, fiscal_year_parse
 
 KEYS = ["country_code"]
 HORIZON = 5
@@ -227,7 +227,7 @@ def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int =
     """Regional headroom per state of each country in the state's own latest
     year, which ``year_start`` shows.
 
-    current_units = the state's tractor registrations; potential_units =
+    current_units = the state's registrations; potential_units =
     max(national mean per state / state units, 1) x current x uplift, i.e.
     the state brought to the national density with an uplift; upside =
     potential - current; forecast_units = current x (1 + cagr/100)^years,
@@ -236,7 +236,7 @@ def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int =
     """
     label = clean_fiscal_label("fiscal_year")
     rows = (annual_sales.distinct()
-            .where((F.lower(F.trim("vehicle_type")) == TRACTOR) & (F.lower(F.trim("state")) != "total"))
+            .where((F.lower(F.trim("vehicle_type")) == MACHINE) & (F.lower(F.trim("state")) != "total"))
             .select("country_code", F.initcap(F.trim("state")).alias("state"),
                     fiscal_year_parse(label).alias("year_start"), (F.col("value").cast("long") * 1000).alias("units"))
             .where(F.col("year_start").isNotNull()))
@@ -329,21 +329,52 @@ def ensemble_of(models: DataFrame, weights=ENSEMBLE_WEIGHTS) -> DataFrame:
                        F.when(complete, blend).alias("ensemble"))
 
 
+def with_ensemble(models: DataFrame) -> DataFrame:
+    """Long-form model forecasts with the ensemble, where complete, as one more model."""
+    blend = ensemble_of(models).where(F.col("ensemble").isNotNull())
+    return models.unionByName(blend.select("country_code", F.lit("ensemble").alias("model"), "step", "year_start",
+                                           F.col("ensemble").alias("forecast")))
+
+
+def model_backtest(enriched: DataFrame, cutoff: int = HOLDOUT_CUTOFF, materialise=None) -> DataFrame:
+    """Mean absolute percentage error of every model and the ensemble, fitted up
+    to ``cutoff`` and scored on all later years with units other than zero:
+    ``country_code``, ``model``, ``n_test``, ``mape_pct``."""
+    train = enriched.where(F.col("year_start") <= cutoff)
+    actual = annual_points(enriched).where((F.col("t") > cutoff) & (F.col("y") != 0)).withColumnRenamed("t", "year_start")
+    # The forecasts reach from the earliest end of a country's training years to the last year of all.
+    ends = annual_points(train).groupBy(*KEYS).agg(F.max("t").alias("end")).agg(F.min("end")).first()[0]
+    last = actual.agg(F.max("year_start")).first()[0]
+    horizon = 1 if ends is None or last is None else last - ends
+    fitted = model_forecasts(train, horizon)
+    scored = with_ensemble(materialise(fitted) if materialise else fitted).join(actual, [*KEYS, "year_start"])
+    error = F.abs(F.col("y") - F.col("forecast")) / F.abs(F.col("y")) * 100.0
+    return scored.groupBy(*KEYS, "model").agg(F.count(F.lit(1)).alias("n_test"), F.avg(error).alias("mape_pct"))
+
+
+# Models in the order in which they stand for a country's total.
+PREFERRED_MODELS = ("ensemble", "holt", "linear", "flat_growth")
+
+
+def preferred_totals(forecasts: DataFrame) -> DataFrame:
+    """One total per country and year: the ensemble's or, where a series is too
+    short for it, that of the next model, named in ``model``."""
+    rank = F.array_position(F.array(*[F.lit(m) for m in PREFERRED_MODELS]), F.col("model"))
+    best = F.min_by(F.struct("model", "forecast"), rank).alias("best")
+    return forecasts.where(rank > 0).groupBy("country_code", "year_start").agg(best).select(
+        "country_code", "year_start", F.col("best.forecast").cast("long").alias("forecast_units"), "best.model")
+
+
 def forecast_run(enriched: DataFrame, segments: DataFrame, annual_sales: DataFrame,
                  cutoff: int = HOLDOUT_CUTOFF, materialise=None) -> dict[str, DataFrame]:
     """Every forecast product of one run: models, ensemble with bands,
     backtest errors, segment mix and regional headroom.  ``materialise``
     (for example a checkpoint) is applied to the model forecasts so the
     fits run once for the ensemble, the bands and the exports."""
-    base = model_forecasts(enriched)
-    if materialise is not None:
-        base = materialise(base)
-    ens = ensemble_of(base).select("country_code", "step", "year_start",
-                                   F.lit("ensemble").alias("model"), F.col("ensemble").alias("forecast"))
-    models = base.unionByName(ens.where(F.col("forecast").isNotNull()))
-    mape = holdout_mape(enriched, cutoff)
-    linear_mape = mape.where(F.col("model") == "linear").select("country_code", "mape_pct")
-    banded = trend.forecast_bands(models, linear_mape, KEYS)
+    materialise = materialise or (lambda df: df)
+    models = with_ensemble(materialise(model_forecasts(enriched)))
+    mape = materialise(model_backtest(enriched, cutoff, materialise))
+    banded = trend.forecast_bands(models, mape.drop("n_test"), [*KEYS, "model"])
     return {
         "forecasts": banded.select("country_code", "model", "step", "year_start", "forecast", "mape_pct",
                                    "band_pct", "lower", "upper"),

@@ -16,7 +16,8 @@ from tillage.operators import quality
 from tillage.plans import forecasts as fc
 from tillage.plans import gold, insights, silver
 from tillage.sources import payloads
-from tillage.session import checkpoint_dir
+from tillage.session import checkpoint_dir, lake_dir
+from tillage.sources.layers import Lake
 from tillage.sources.tables import RawTables
 
 
@@ -32,6 +33,10 @@ class Tables:
     def annual_sales_enriched(self) -> DataFrame:
         return silver.annual_sales_enriched(self.raw.annual_sales)
 
+    @functools.cached_property
+    def dated_sales(self) -> DataFrame:
+        return silver.dated_sales(self.annual_sales_enriched)
+
     @functools.cached_property
     def season_profile(self) -> DataFrame:
         return silver.season_profile(self.raw.season_weights)
@@ -66,7 +71,7 @@ class Tables:
 
     @functools.cached_property
     def unified_sales(self) -> DataFrame:
-        return silver.unified_sales(self.annual_sales_enriched, self.segment_shares, self.raw.production,
+        return silver.unified_sales(self.dated_sales, self.segment_shares, self.raw.production,
                                     self.raw.country_codes)
 
     # silver, first generation
@@ -105,7 +110,7 @@ class Tables:
 
     @functools.cached_property
     def seasonal_demand(self) -> DataFrame:
-        return gold.seasonal_demand(self.annual_sales_enriched, self.season_profile)
+        return gold.seasonal_demand(self.dated_sales, self.season_profile)
 
     @functools.cached_property
     def segment_trend(self) -> DataFrame:
@@ -113,7 +118,7 @@ class Tables:
 
     @functools.cached_property
     def price_vs_sales(self) -> DataFrame:
-        return gold.price_vs_sales(self.annual_sales_enriched, self.annual_indices)
+        return gold.price_vs_sales(self.dated_sales, self.annual_indices)
 
     @functools.cached_property
     def top_exporters(self) -> DataFrame:
@@ -190,8 +195,31 @@ monthly_estimates = _job(lambda t: t.monthly_estimates)
 trade_records_clean = _job(lambda t: t.trade_records_clean)
 price_index_clean = _job(lambda t: t.price_index_clean)
 monthly_series_densify = _job(lambda t: t.monthly_series_densify)
-trade_payload_ingest = _job(lambda t: t.trade_records)
-series_payload_ingest = _job(lambda t: t.series_observations)
+
+
+def _landed(spark: SparkSession, records: DataFrame, failed: DataFrame, name: str) -> DataFrame:
+    """Write flattened records to bronze and the payloads that gave none to a
+    table beside them, ``<name>_failed``; the records as read back."""
+    lake = Lake(spark, lake_dir(spark))
+    lake.write(records, "bronze", name)
+    lake.write(failed, "bronze", f"{name}_failed")
+    lake.flush_audit()
+    return lake.read("bronze", name)
+
+
+def trade_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the records of all trade responses, and the ids of those without any."""
+    t = Tables(spark, folder)
+    return _landed(spark, t.trade_records, payloads.failed_trade_payloads(t.raw.trade_payloads), "trade_records")
+
+
+def series_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the observations of all series responses, and the ids of those without any."""
+    t = Tables(spark, folder)
+    return _landed(spark, t.series_observations, payloads.failed_series_payloads(t.raw.series_payloads),
+                   "series_observations")
+
+
 annual_point_sample = _job(lambda t: silver.annual_point_sample(t.raw.index_observations, t.raw.index_series))
 
 
@@ -238,10 +266,10 @@ seasonality_measures = _job(lambda t: insights.seasonality_measures(t.monthly_pr
 segment_measures = _job(lambda t: insights.segment_measures(t.segment_trend))
 price_measures = _job(lambda t: insights.price_measures(t.price_vs_sales))
 exporter_measures = _job(lambda t: insights.exporter_measures(t.top_exporters))
-driver_correlations = _job(lambda t: insights.driver_correlations(t.annual_sales_enriched, t.annual_indices))
+driver_correlations = _job(lambda t: insights.driver_correlations(t.dated_sales, t.annual_indices))
 sales_price_correlations = _job(lambda t: insights.sales_price_correlations(t.price_vs_sales))
 mechanisation_correlation = _job(lambda t: insights.mechanisation_correlation(
-    t.land_area_clean, t.annual_sales_enriched, t.raw.country_codes))
+    t.land_area_clean, t.dated_sales, t.raw.country_codes))
 coverage_profile = _job(lambda t: insights.coverage_profile(t.unified_sales))
 trade_profile = _job(lambda t: insights.trade_profile(t.raw.trade_flows))
 season_group_summary = _job(lambda t: insights.season_group_summary(t.seasonal_demand))
@@ -261,26 +289,26 @@ share_sum_checks = _job(lambda t: quality.share_sum_checks(t.raw.season_weights,
 
 # --- forecasts -----------------------------------------------------------------------
 
-linear_trend_forecast = _job(lambda t: fc.linear_trend_forecast(t.annual_sales_enriched))
-quadratic_trend_forecast = _job(lambda t: fc.quadratic_trend_forecast(t.annual_sales_enriched))
-holt_fixed_forecast = _job(lambda t: fc.holt_fixed_forecast(t.annual_sales_enriched))
-flat_growth_forecast = _job(lambda t: fc.flat_growth_forecast(t.annual_sales_enriched))
-holdout_mape = _job(lambda t: fc.holdout_mape(t.annual_sales_enriched))
-forecast_bands = _job(lambda t: fc.forecast_bands(t.annual_sales_enriched))
-forecast_scenarios = _job(lambda t: fc.forecast_scenarios(t.annual_sales_enriched))
-drift_forecast = _job(lambda t: fc.drift_forecast(t.annual_sales_enriched))
-growth_rate_forecast = _job(lambda t: fc.growth_rate_forecast(t.annual_sales_enriched))
-trend_table = _job(lambda t: fc.trend_table(t.annual_sales_enriched))
-weighted_mix_forecast = _job(lambda t: fc.weighted_mix_forecast(t.annual_sales_enriched, t.segment_shares))
-fixed_mix_forecast = _job(lambda t: fc.fixed_mix_forecast(t.annual_sales_enriched, t.segment_shares))
+linear_trend_forecast = _job(lambda t: fc.linear_trend_forecast(t.dated_sales))
+quadratic_trend_forecast = _job(lambda t: fc.quadratic_trend_forecast(t.dated_sales))
+holt_fixed_forecast = _job(lambda t: fc.holt_fixed_forecast(t.dated_sales))
+flat_growth_forecast = _job(lambda t: fc.flat_growth_forecast(t.dated_sales))
+holdout_mape = _job(lambda t: fc.holdout_mape(t.dated_sales))
+forecast_bands = _job(lambda t: fc.forecast_bands(t.dated_sales))
+forecast_scenarios = _job(lambda t: fc.forecast_scenarios(t.dated_sales))
+drift_forecast = _job(lambda t: fc.drift_forecast(t.dated_sales))
+growth_rate_forecast = _job(lambda t: fc.growth_rate_forecast(t.dated_sales))
+trend_table = _job(lambda t: fc.trend_table(t.dated_sales))
+weighted_mix_forecast = _job(lambda t: fc.weighted_mix_forecast(t.dated_sales, t.segment_shares))
+fixed_mix_forecast = _job(lambda t: fc.fixed_mix_forecast(t.dated_sales, t.segment_shares))
 demand_forecast_backtest = _job(lambda t: fc.demand_forecast_backtest(t.monthly_series_densify))
 dealer_trend_forecast = _job(lambda t: fc.dealer_trend_forecast(t.monthly_sales_clean))
 regional_headroom = _job(lambda t: fc.regional_headroom(t.raw.annual_sales))
-holt_forecast = _job(lambda t: fc.holt_forecast(t.annual_sales_enriched))
-arima_forecast = _job(lambda t: fc.arima_forecast(t.annual_sales_enriched))
-auto_arima_order = _job(lambda t: fc.auto_arima_order(t.annual_sales_enriched))
-adf_stationarity = _job(lambda t: fc.adf_stationarity(t.annual_sales_enriched))
-ensemble_forecast = _job(lambda t: fc.ensemble_forecast(t.annual_sales_enriched))
+holt_forecast = _job(lambda t: fc.holt_forecast(t.dated_sales))
+arima_forecast = _job(lambda t: fc.arima_forecast(t.dated_sales))
+auto_arima_order = _job(lambda t: fc.auto_arima_order(t.dated_sales))
+adf_stationarity = _job(lambda t: fc.adf_stationarity(t.dated_sales))
+ensemble_forecast = _job(lambda t: fc.ensemble_forecast(t.dated_sales))
 
 
 def failed_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,6 +122,8 @@ SILVER_KEYS = {
 # Key columns copied from raw input, which may be null there: their nulls are
 # reported as warnings.  Keys the cleaning itself derives must never be null.
 INPUT_KEYS = ("country_code", "market_code", "reporter_iso2")
+# Years read from labels, which may be unreadable in raw input.
+LABEL_KEYS = (("annual_sales_enriched", "year_start"),)
 
 
 def _key_checks(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list[DataFrame]:
@@ -129,8 +131,8 @@ def _key_checks(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]])
     for name, cols in keys.items():
         if name not in tables:
             continue
-        derived = [c for c in cols if c not in INPUT_KEYS]
-        copied = [c for c in cols if c in INPUT_KEYS]
+        copied = [c for c in cols if c in INPUT_KEYS or (name, c) in LABEL_KEYS]
+        derived = [c for c in cols if c not in copied]
         if derived:
             parts.append(quality.dq_not_null(tables[name], name, derived))
         if copied:
@@ -358,9 +360,9 @@ TOTALS_SCHEMA = T.StructType([
 def forecast_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Total and segment forecasts as CSV with headers; totals read back."""
     t = Tables(spark, folder)
-    totals = fc.linear_trend_forecast(t.annual_sales_enriched).select(
+    totals = fc.linear_trend_forecast(t.dated_sales).select(
         "country_code", "year_start", F.col("forecast").cast("long").alias("forecast_units"))
-    segments = fc.weighted_mix_forecast(t.annual_sales_enriched, t.segment_shares)
+    segments = fc.weighted_mix_forecast(t.dated_sales, t.segment_shares)
     totals_path = _export_dir(spark, "forecast_totals_csv")
     layers.csv_export(totals, totals_path)
     layers.csv_export(segments, _export_dir(spark, "forecast_segments_csv"))
@@ -373,12 +375,11 @@ def forecast_run(spark: SparkSession, folder: str) -> DataFrame:
     Returns the banded forecasts of every model."""
     t = Tables(spark, folder)
     checkpoint_dir(spark)
-    products = fc.forecast_run(t.annual_sales_enriched, t.segment_shares, t.raw.annual_sales,
+    products = fc.forecast_run(t.dated_sales, t.segment_shares, t.raw.annual_sales,
                                materialise=lambda df: df.checkpoint(eager=True))
     forecasts = products["forecasts"].checkpoint(eager=True)
-    totals = forecasts.where(F.col("model") == "ensemble").select(
-        "country_code", "year_start", F.col("forecast").cast("long").alias("forecast_units"))
-    layers.csv_export(totals, _export_dir(spark, "forecast_run_totals_csv"))
+    layers.csv_export(fc.preferred_totals(forecasts), _export_dir(spark, "forecast_run_totals_csv"))
+    layers.csv_export(products["backtest"], _export_dir(spark, "forecast_run_backtest_csv"))
     layers.csv_export(products["segments"], _export_dir(spark, "forecast_run_segments_csv"))
     layers.csv_export(products["headroom"], _export_dir(spark, "forecast_run_headroom_csv"))
     return forecasts

@@ -28,7 +28,8 @@ from tillage.functions.columns import (
 from tillage.operators.series import centered_average, period_growth, rank_within, running_total
 
 NATIONAL_STATE = "total"
-TRACTOR = "tractor"
+# The vehicle type whose registrations the tables count.
+MACHINE = "tractor"
 
 # Canonical horsepower bands of dealer reports, keyed by the band text with
 # all white space removed and upper-cased.
@@ -63,12 +64,13 @@ def country_names(country_codes: DataFrame) -> DataFrame:
 # --- national annual sales ---------------------------------------------------
 
 def annual_sales_enriched(annual_sales: DataFrame) -> DataFrame:
-    """National tractor registrations per country and fiscal year with growth,
-    a centred three-year average and the provisional flag."""
+    """National registrations per country and fiscal year with growth, a centred
+    three-year average and the provisional flag.  Rows whose label gives no year
+    keep their units, but have no place in the series: no growth, no average."""
     label = clean_fiscal_label("fiscal_year")
     national = (
         annual_sales.distinct()
-        .where((_trim_fold("state") == NATIONAL_STATE) & (_trim_fold("vehicle_type") == TRACTOR))
+        .where((_trim_fold("state") == NATIONAL_STATE) & (_trim_fold("vehicle_type") == MACHINE))
         .select(
             "country_code",
             label.alias("fiscal_year"),
@@ -77,7 +79,6 @@ def annual_sales_enriched(annual_sales: DataFrame) -> DataFrame:
             marker_flag("notes", PROVISIONAL_MARKERS).alias("prov"),
             "source",
         )
-        .where(F.col("year_start").isNotNull())
     )
     per_year = national.groupBy("country_code", "fiscal_year", "year_start").agg(
         F.sum("units").alias("total_units_sold"),
@@ -88,14 +89,22 @@ def annual_sales_enriched(annual_sales: DataFrame) -> DataFrame:
         "year_end": F.col("year_start") + 1,
         "calendar_year": F.col("year_start") + 1,
     })
-    out = period_growth(out, ["country_code"], "year_start", "total_units_sold", "yoy_growth_pct")
-    out = centered_average(out, ["country_code"], "year_start", "total_units_sold", "rolling_avg_3yr")
+    out = out.withColumn("_dated", F.col("year_start").isNotNull())
+    series = ["country_code", "_dated"]
+    out = period_growth(out, series, "year_start", "total_units_sold", "yoy_growth_pct")
+    out = centered_average(out, series, "year_start", "total_units_sold", "rolling_avg_3yr")
     return out.select(
-        "country_code", "fiscal_year", "year_start", "year_end", "calendar_year",
-        "total_units_sold", "yoy_growth_pct", "rolling_avg_3yr", "is_provisional", "source",
+        "country_code", "fiscal_year", "year_start", "year_end", "calendar_year", "total_units_sold",
+        *[F.when(F.col("_dated"), F.col(c)).alias(c) for c in ("yoy_growth_pct", "rolling_avg_3yr")],
+        "is_provisional", "source",
     )
 
 
+def dated_sales(enriched: DataFrame) -> DataFrame:
+    """The enriched rows with a known year, which tables by year are built from."""
+    return enriched.where(F.col("year_start").isNotNull())
+
+
 # --- seasonality -------------------------------------------------------------
 
 def season_profile(season_weights: DataFrame) -> DataFrame:
@@ -366,10 +375,10 @@ def unified_sales(enriched: DataFrame, segments: DataFrame, production: DataFram
 # --- first-generation cleaned tables -------------------------------------------
 
 def annual_sales_clean(annual_sales: DataFrame) -> DataFrame:
-    """Tractor rows by state with start-year calendar year, FY label and units."""
+    """Registrations by state with start-year calendar year, FY label and units."""
     label = clean_fiscal_label("fiscal_year")
     start = fiscal_year_parse(label)
-    return (annual_sales.distinct().where(_trim_fold("vehicle_type") == TRACTOR)
+    return (annual_sales.distinct().where(_trim_fold("vehicle_type") == MACHINE)
             .select(
                 "country_code",
                 F.trim(F.col("state")).alias("state"),

@@ -1,7 +1,7 @@
 WITH d AS (SELECT DISTINCT * FROM annual_sales),
 n AS (
   SELECT country_code, regexp_replace(fiscal_year, '[\x{FEFF}\s]', '', 'g') AS fy, value FROM d
-  WHERE lower(trim(state)) = 'total' AND lower(trim(vehicle_type)) = 'tractor'
+  WHERE lower(trim(state)) = 'total' AND lower(trim(vehicle_type)) = '{machine}'
 ),
 p AS (
   SELECT country_code, TRY_CAST(substr(fy, 1, 4) AS INTEGER) AS t, sum(CAST(value AS BIGINT) * 1000) AS y

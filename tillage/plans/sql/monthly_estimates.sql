@@ -1,7 +1,7 @@
 WITH c AS (
   SELECT country_code, trim(state) AS state, TRY_CAST(substr(regexp_replace(fiscal_year, '[\x{FEFF}\s]', '', 'g'), 1, 4) AS INTEGER) AS calendar_year,
          CAST(value AS BIGINT) * 1000 AS units_sold
-  FROM (SELECT DISTINCT * FROM annual_sales) WHERE lower(trim(vehicle_type)) = 'tractor'
+  FROM (SELECT DISTINCT * FROM annual_sales) WHERE lower(trim(vehicle_type)) = '{machine}'
 ),
 a AS (
   SELECT country_code, calendar_year, sum(units_sold) AS units_sold,

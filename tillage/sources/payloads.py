@@ -77,7 +77,9 @@ def series_payload_ingest(series_payloads: DataFrame, index_series: DataFrame,
         "payload_id", "series_id", "series_name", "fetched_at", "observation_date", "index_value")
 
 
-def failed_series_payloads(series_payloads: DataFrame) -> DataFrame:
-    """Payload ids whose body gave no observation."""
+def failed_series_payloads(series_payloads: DataFrame, since: str = "2000-01-01") -> DataFrame:
+    """Payload ids whose body gave no observation dated on or after ``since``."""
     parsed = _parsed(series_payloads, SERIES_BODY, "observations")
-    return parsed.where(F.coalesce(F.size("_items"), F.lit(-1)) <= 0).select("payload_id")
+    dated = F.exists("_items", lambda o: F.coalesce(
+        F.try_to_date(o["date"], "yyyy-MM-dd") >= F.lit(since).cast("date"), F.lit(False)))
+    return parsed.where(~F.coalesce(dated, F.lit(False))).select("payload_id")
