@@ -16,6 +16,11 @@ from tillage.llm import simple8b
 from tillage.llm.shared import join_small, running_start, stored, with_columns_or_null
 from tillage.llm.tokens import text_chunks, text_encoder
 
+#: Bytes of text encoded at once and words remembered: some 200 MB per task,
+#: for fewer and larger runs of the word coding.
+CHUNK_BYTES = 4_000_000
+REMEMBERED_WORDS = 800_000
+
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, counts array<bigint>, n_ids bigint, words binary"
 
 #: A block is closed once it holds this many ids.
@@ -34,10 +39,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder, part, block = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, block = text_encoder(tokenizer_file, REMEMBERED_WORDS), TaskContext.get().partitionId(), 0
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for first, texts in text_chunks(batch.column("text")):
+            for first, texts in text_chunks(batch.column("text"), CHUNK_BYTES):
                 ids, counts = encoder.encode(texts, end_id)
                 upto = np.cumsum(counts)
                 rows, row = [], 0

@@ -33,19 +33,20 @@ END_SLOT = 0
 
 
 @functools.cache
-def text_encoder(tokenizer_file: str) -> TextEncoder:
+def text_encoder(tokenizer_file: str, remembered: int = REMEMBERED_WORDS) -> TextEncoder:
     """One encoder for each file and Python worker, so that its words are
     remembered from task to task."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, remembered)
 
 
 class TextEncoder:
     """Encodes batches of UTF-8 texts with one tokenizer file."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.remembered = remembered
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.as_bytes = str.maketrans({x: byte_level.pre_tokenize_str(x)[0][0] for x in LATIN_LETTERS})
         rules = json.loads(self.tokenizer.to_str())
@@ -102,7 +103,7 @@ class TextEncoder:
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         unknown = [w for w in distinct if w not in self.slots]
-        if len(self.slots) + len(unknown) > REMEMBERED_WORDS:
+        if len(self.slots) + len(unknown) > self.remembered:
             self._forget()
             unknown = distinct
         if unknown:
