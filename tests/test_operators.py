@@ -194,7 +194,7 @@ def test_annual_sales_enriched_cleans_labels(spark):
 
 
 def test_fiscal_month_mapping(spark):
-    from tillage.functions import calendar_month_of_fiscal
+    from tillage.functions.columns import calendar_month_of_fiscal
     df = spark.range(1, 13).select(F.col("id").cast("int").alias("m"))
     got = [r.c for r in df.select(calendar_month_of_fiscal("m").alias("c")).orderBy("m").collect()]
     assert got == [4, 5, 6, 7, 8, 9, 10, 11, 12, 1, 2, 3]

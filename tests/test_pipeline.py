@@ -3,6 +3,7 @@ idempotent reruns, missing tables, and restarts of the stream."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillage.plans import jobs, pipeline
 from tillage.sources import payloads
-from tillage.streaming import dealer_sales
+from tillage.streaming import changes, dealer_sales, exporter_totals
 
 
 def _bag(df):
@@ -87,15 +88,57 @@ def test_stream_restart_gives_batch_result(spark, sf001):
     # First run sees two files, including repeats of later reports.
     for i in (0, 1):
         parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(source)
-    dealer_sales.start_upkeep(spark, source, sink, ckpt, max_files=1).awaitTermination()
+    dealer_sales.start_upkeep(spark, source, sink, ckpt, max_files=1, fold_every=2).awaitTermination()
     # Restart after more reports (late ones included) have landed.
     parts.where(F.col("_part") == 2).drop("_part").coalesce(1).write.mode("append").parquet(source)
     reports.limit(50).write.mode("append").parquet(source)
-    dealer_sales.start_upkeep(spark, source, sink, ckpt, max_files=1).awaitTermination()
+    dealer_sales.start_upkeep(spark, source, sink, ckpt, max_files=1, fold_every=2).awaitTermination()
+    assert os.path.exists(os.path.join(sink, "folded", "batch=3", "_SUCCESS"))
     got = dealer_sales.current_table(spark, sink)
     assert _bag(got) == _bag(jobs.monthly_sales_clean(spark, sf001))
 
 
+def test_unfinished_fold_is_ignored_and_written_again(spark):
+    table = tempfile.mkdtemp(prefix="tillage-fold-")
+
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    def batch(k, v):
+        return spark.createDataFrame([(k, v)], "k string, v int")
+
+    changes.write_changes(batch("a", 1), table, 0, newest, fold_every=2)
+    changes.write_changes(batch("a", 2), table, 1, newest, fold_every=2)
+    os.remove(os.path.join(table, "folded", "batch=1", "_SUCCESS"))
+    schema = batch("a", 1).schema
+    assert _bag(newest(changes.read_changes(spark, table, schema))) == [("a", 2)]
+    changes.write_changes(batch("a", 2), table, 1, newest, fold_every=2)
+    changes.write_changes(batch("b", 5), table, 2, newest, fold_every=2)
+    assert _bag(changes.read_changes(spark, table, schema)) == [("a", 2), ("b", 5)]
+
+
+def test_refetched_responses_replace_whatever_their_order(spark):
+    # Made-up API responses: a request fetched twice, a later failure, an unnamed request.
+    def body(*records):
+        return json.dumps({"data": [dict(zip(("period", "reporterCode", "reporterDesc", "partnerCode", "primaryValue", "qty",
+                                              "flowCode"), r)) for r in records]})
+
+    old = body((2020, 1, "Å", 2, 10.0, 1, "X"), (2020, 9, "Gone", 2, 99.0, 1, "X"))
+    new = body((2020, 1, "Å", 2, 20.0, None, "X"), (2020, 1, "Å", 2, 20.0, None, "X"), (2020, 1, "Å", None, 5.0, None, "X"),
+               (2020, 1, "Å", 0, 45.0, 7, "X"), (2020, 1, "Å", 3, 0.0, 7, "X"), (2020, 1, "Å", 3, 8.0, 7, "M"))
+    rows = [(2, 2020, "X", "2024-01-02", new), (1, 2020, "X", "2024-01-01", old), (3, 2020, "X", "2024-01-03", '{"data": []}'),
+            (4, None, None, "2024-01-01", body((2021, 1, "Å", 2, 1.0, 3, "X")))]
+    for order in (rows, rows[::-1]):
+        source, sink, ckpt = (tempfile.mkdtemp(prefix="tillage-trade-") for _ in range(3))
+        for i, row in enumerate(order):
+            df = spark.createDataFrame([row], "payload_id long, year int, flow_code string, fetched_at string, body string")
+            df.withColumn("fetched_at", F.to_timestamp("fetched_at")).coalesce(1).write.mode("append").parquet(source)
+            if i % 2:
+                exporter_totals.start_upkeep(spark, source, sink, ckpt, max_files=1, fold_every=3).awaitTermination()
+        assert _bag(exporter_totals.current_totals(spark, sink)) == [(2020, 1, "Å", 45.0, None, 1), (2021, 1, "Å", 1.0, 3, 1)]
+        assert [r.payload_id for r in spark.read.parquet(f"{sink}/quarantine").collect()] == [3]
+
+
 @pytest.mark.parametrize("job", ["silver_quality_gate", "gold_quality_gate"])
 def test_gates_pass_on_sample_tables(spark, sf001, job):
     statuses = {r.status for r in getattr(pipeline, job)(spark, sf001).collect()}

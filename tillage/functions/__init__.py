@@ -1,47 +1 @@
-"""Scalar column expressions: fiscal calendar, text keys, recoding, bands,
-guarded ratios, unit scaling and report formats.  All are native Spark
-expressions, so they stay inside whole-stage code generation."""
-
-from tillage.functions.columns import (
-    calendar_month_of_fiscal,
-    clean_fiscal_label,
-    dominant_label,
-    fiscal_year_label,
-    fiscal_year_parse,
-    format_lakh,
-    format_signed_pct,
-    format_thousands,
-    growth_pct,
-    guarded_ratio,
-    marker_flag,
-    month_abbrev,
-    month_name,
-    range_bounds,
-    recode,
-    season_bucket,
-    text_key,
-    threshold_band,
-    unit_scale,
-)
-
-__all__ = [
-    "calendar_month_of_fiscal",
-    "clean_fiscal_label",
-    "dominant_label",
-    "fiscal_year_label",
-    "fiscal_year_parse",
-    "format_lakh",
-    "format_signed_pct",
-    "format_thousands",
-    "growth_pct",
-    "guarded_ratio",
-    "marker_flag",
-    "month_abbrev",
-    "month_name",
-    "range_bounds",
-    "recode",
-    "season_bucket",
-    "text_key",
-    "threshold_band",
-    "unit_scale",
-]
+"""Scalar column expressions: fiscal calendar, bands, guarded ratios and report formats."""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import chain
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,20 +102,7 @@ def dominant_label(columns: Sequence[tuple[str, ColumnOrName]]) -> Column:
     return expr
 
 
-# --- recoding and text -----------------------------------------------------
-
-def recode(value: ColumnOrName, mapping: Mapping[str, str], fallback: ColumnOrName | None = None) -> Column:
-    """Map codes to labels with a literal map; unmapped values keep the
-    fallback (the original value by default)."""
-    v = _col(value)
-    lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
-    return F.coalesce(lookup[v], v if fallback is None else _col(fallback))
-
-
-def text_key(columns: Iterable[ColumnOrName], sep: str = "_") -> Column:
-    """Trimmed, lower-cased composite key such as ``india_2023``."""
-    return F.concat_ws(sep, *[F.lower(F.trim(_col(c).cast("string"))) for c in columns])
-
+# --- text -----------------------------------------------------
 
 def marker_flag(text: ColumnOrName, markers: Sequence[str]) -> Column:
     """Case-sensitive substring flag; null text gives null."""
@@ -157,36 +143,23 @@ def growth_pct(current: ColumnOrName, previous: ColumnOrName, dp: int | None = 2
     return F.round(g, dp) if dp is not None else g
 
 
-# Unit factors: thousand, lakh (one hundred thousand), million, billion.
-UNIT_FACTORS = {"thousand": 1e3, "lakh": 1e5, "million": 1e6, "billion": 1e9}
-
-
-def unit_scale(value: ColumnOrName, unit: str, direction: str = "down", dp: int | None = None,
-               truncate: bool = False) -> Column:
-    """Scale by a named unit: 'down' divides (units to thousands), 'up'
-    multiplies in long arithmetic (thousands to units)."""
-    v = _col(value)
-    factor = UNIT_FACTORS[unit]
-    if direction == "up":
-        return v.cast("long") * F.lit(int(factor))
-    scaled = v.cast("double") / F.lit(factor)
-    if truncate:
-        return scaled.cast("long")
-    return F.round(scaled, dp) if dp is not None else scaled
+# --- report strings (rounded half away from zero on the decimal value) ------
 
+def _decimal(value: ColumnOrName, dp: int) -> Column:
+    return F.round(_col(value).cast("decimal(28,10)"), dp)
 
-# --- report strings --------------------------------------------------------
 
 def format_lakh(value: ColumnOrName, dp: int = 2) -> Column:
     """``912000`` as ``9.12L``."""
-    return F.concat(F.format_string(f"%.{dp}f", _col(value).cast("double") / F.lit(1e5)), F.lit("L"))
+    return F.concat(_decimal(_col(value).cast("decimal(20,2)") / F.lit(100_000), dp).cast("string"), F.lit("L"))
 
 
 def format_signed_pct(value: ColumnOrName, dp: int = 1) -> Column:
-    """``2.5`` as ``+2.5%`` and ``-1`` as ``-1.0%``."""
-    return F.concat(F.format_string(f"%+.{dp}f", _col(value).cast("double")), F.lit("%"))
+    """``2.5`` as ``+2.5%`` and ``-1`` as ``-1.0%``; what rounds to zero has no sign."""
+    rounded = _decimal(value, dp)
+    return F.concat(F.when(rounded > 0, "+").otherwise(""), rounded.cast("string"), F.lit("%"))
 
 
 def format_thousands(value: ColumnOrName) -> Column:
     """``912000`` as ``912,000``."""
-    return F.format_number(_col(value).cast("double"), 0)
+    return F.format_number(_col(value), 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillage.operators import quality
 from tillage.plans import forecasts as fc
-from tillage.plans import gold, insights, silver
+from tillage.plans import gold, insights, reports, silver
 from tillage.sources import payloads
 from tillage.session import checkpoint_dir, lake_dir
 from tillage.sources.layers import Lake
@@ -277,6 +277,13 @@ dominant_frequency = _job(lambda t: insights.dominant_frequency(t.segment_shares
 origin_split = _job(lambda t: insights.origin_split(t.brand_ranking))
 market_slice_latest = _job(lambda t: insights.market_slice_latest(t.market_summary))
 
+trade_mirror_gaps = _job(lambda t: reports.trade_mirror_gaps(t.trade_flows_enriched))
+export_reach = _job(lambda t: reports.export_reach(t.trade_flows_enriched))
+dealer_coverage = _job(lambda t: reports.dealer_coverage(t.annual_sales_clean, t.monthly_sales_clean))
+brand_share_trend = _job(lambda t: reports.brand_share_trend(t.monthly_sales_clean, t.raw.brand_shares))
+leading_states = _job(lambda t: reports.leading_states(t.annual_sales_clean, t.monthly_sales_clean))
+market_seasonality_report = _job(lambda t: reports.market_seasonality_report(t.country_growth, t.monthly_estimates))
+
 # --- checks --------------------------------------------------------------------------
 
 world_total_reconcile = _job(lambda t: gold.world_total_reconcile(t.market_summary))

@@ -1,17 +1,9 @@
 """Cleaned monthly dealer sales kept current from a stream of dealer reports.
 
-The stream is cleaned row by row (canonical band, drive and state), then a
-stateful streaming aggregation keeps, per monthly key, the report with the
-latest ``reported_at`` (ties to the larger ``report_id``).  No watermark is
-set, so a late report of any age still replaces or adds its month.
-
-In update mode each micro-batch emits only the keys it changed.  The sink
-writes them to ``<sink>/changes/batch=<id>``; replaying a batch after a
-failure overwrites the same folder, and the checkpoint records source
-offsets and state, so a restart neither loses nor double-counts reports.
-The current table is the changes merged on read: per key the row with the
-largest ``(reported_at, report_id)``, which is exactly the winner the
-state held when it last changed.
+Reports are cleaned row by row (canonical band, drive and state).  Per monthly
+key the report with the latest ``reported_at`` counts (ties to the larger
+``report_id``), whenever it arrives, so late reports of any age still replace or
+add their month, and repeated ones change nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +17,8 @@ from pyspark.sql import types as T
 
 from tillage.plans.silver import MONTHLY_COLUMNS, MONTHLY_KEY, clean_dealer_reports, latest_report_per_key
 from tillage.session import checkpoint_dir, lake_dir
+from tillage.sources.tables import table_path
+from tillage.streaming import changes
 
 DEALER_SCHEMA = T.StructType([
     T.StructField("report_id", T.LongType()),
@@ -39,47 +33,33 @@ DEALER_SCHEMA = T.StructType([
     T.StructField("units_sold", T.IntegerType()),
     T.StructField("reported_at", T.TimestampType()),
 ])
-
-
-
-def _write_changes(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, "changes", f"batch={batch_id}"))
-    return write
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+CHANGE_COLUMNS = (*MONTHLY_KEY, "country_code", "state", "units_sold", "reported_at", "report_id")
+CHANGE_SCHEMA = T.StructType([DEALER_SCHEMA[c] for c in CHANGE_COLUMNS])
 
 
 def start_upkeep(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None,
-                 available_now: bool = True):
+                 available_now: bool = True, fold_every: int = changes.FOLD_EVERY):
     """Start the streaming upkeep from Parquet report files at ``source``."""
-    reader = spark.readStream.schema(DEALER_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if _is_file(spark, source):
-        # A table stored as one file: watch its folder for that file name.
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
-    reports = clean_dealer_reports(reader.parquet(source))
-    winners = latest_report_per_key(reports)
-    writer = (winners.writeStream.outputMode("update").foreachBatch(_write_changes(sink))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = latest_report_per_key(clean_dealer_reports(batch)).select(*CHANGE_COLUMNS)
+        changes.write_changes(newest, sink, batch_id, latest_report_per_key, fold_every)
+
+    return changes.start(changes.file_stream(spark, source, DEALER_SCHEMA, max_files), write, checkpoint, available_now)
 
 
 def current_table(spark: SparkSession, sink: str) -> DataFrame:
     """The cleaned monthly table: the sink's changes merged on read."""
-    changes = spark.read.parquet(os.path.join(sink, "changes"))
-    merged = latest_report_per_key(changes.drop("batch"))
+    merged = latest_report_per_key(changes.read_changes(spark, sink, CHANGE_SCHEMA))
     return merged.withColumn("date", F.make_date("year", "month", F.lit(1))).select(*MONTHLY_COLUMNS)
 
 
+def stream_folders(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
+    """Where the table ``name`` kept from ``source`` lies, and its stream's progress."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return (os.path.join(lake_dir(spark), "silver", f"{name}_stream_{tag}"),
+            os.path.join(checkpoint_dir(spark), "streams", f"{name}_{tag}"))
+
+
 def dealer_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Run the upkeep over the dealer reports under ``folder`` until all
     available reports are consumed, then return the current table.
@@ -87,10 +67,7 @@ def dealer_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     Progress lives in the shared checkpoint folder, keyed by the source
     path, so running again resumes where the last run stopped.
     """
-    source = os.path.join(folder, "dealer_sales.parquet")
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    checkpoint = os.path.join(checkpoint_dir(spark), "streams", f"dealer_sales_{tag}")
-    sink = os.path.join(lake_dir(spark), "silver", f"monthly_sales_stream_{tag}")
-    query = start_upkeep(spark, source, sink, checkpoint)
-    query.awaitTermination()
+    source = table_path(folder, "dealer_sales")
+    sink, checkpoint = stream_folders(spark, source, "monthly_sales")
+    start_upkeep(spark, source, sink, checkpoint).awaitTermination()
     return current_table(spark, sink)
