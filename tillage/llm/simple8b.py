@@ -16,34 +16,49 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 PAYLOAD = np.uint64((1 << 60) - 1)
 
 
+def selectors(values: np.ndarray) -> np.ndarray:
+    """For each place the selector of the word that would start there: the one
+    that takes most values, all of them narrow enough."""
+    top = int(values.max()) if len(values) else 0
+    narrow = values.astype(np.uint32) if top < 1 << 32 else values
+    limits = sorted(bits for _, bits in LAYOUTS)
+    width = np.zeros(len(values) + 60, np.uint8)
+    for bits in limits:
+        if top >> bits:
+            width[:len(values)] += narrow >= narrow.dtype.type(1 << bits)
+    widest = {1: width}  # of so many values from each place on
+    out = np.zeros(len(values), np.uint8)
+    for code, (count, bits) in reversed([*enumerate(LAYOUTS, 2)]):
+        half = 1 << (count.bit_length() - 1)
+        for n in (half, count):
+            if n not in widest:
+                part = n // 2 if n == half else half
+                widest[n] = np.maximum(widest[part][:len(width) - n + 1], widest[part][n - part:][:len(width) - n + 1])
+        np.copyto(out, np.uint8(code), where=widest[count][:len(values)] <= limits.index(bits))
+    return out
+
+
 def encode(values: np.ndarray) -> np.ndarray:
     """The values, in order, as little-endian 64-bit words."""
     values = np.ascontiguousarray(values, dtype="<u8")
-    n = len(values)
-    taken = np.zeros(n, np.int8)
-    selector = np.zeros(n, np.uint64)
-    at = np.arange(n, dtype=np.int32)
-    for code, (count, bits) in enumerate(LAYOUTS, 2):
-        wide = values >> np.uint64(bits) != 0
-        if n == 0 or (count > 1 and wide.all()):
-            continue
-        next_wide = np.minimum.accumulate(np.where(wide, at, np.int32(n))[::-1])[::-1]
-        fits = (taken == 0) & ~wide & ((next_wide - at >= count) | (next_wide == n))
-        taken[fits] = count
-        selector[fits] = code
-    taken[taken == 0] = 1
-    steps, starts, i = taken.tolist(), [], 0
-    while i < n:
+    selector = selectors(values)
+    steps = np.array([1, 0] + [count for count, _ in LAYOUTS], np.uint8)[selector].tolist()
+    starts, i = [], 0
+    while i < len(steps):
         starts.append(i)
         i += steps[i]
     starts = np.array(starts, np.int64)
-    words = selector[starts] << np.uint64(60)
+    selector = selector[starts]
+    words = selector.astype(np.uint64) << np.uint64(60)
     padded = np.concatenate([values, np.zeros(60, np.uint64)])
     for code, (count, bits) in enumerate(LAYOUTS, 2):
-        rows = np.flatnonzero(selector[starts] == code)
-        for k in range(count if len(rows) else 0):
-            words[rows] |= padded[starts[rows] + k] << np.uint64(bits * k)
-    return np.concatenate([words, values[starts[selector[starts] == 0]]]).astype("<u8")
+        rows = np.flatnonzero(selector == code)
+        if len(rows):
+            first, held = starts[rows], words[rows]
+            for k in range(count):
+                held |= padded[first + k] << np.uint64(bits * k)
+            words[rows] = held
+    return np.concatenate([words, values[starts[selector == 0]]]).astype("<u8")
 
 
 def decode(words: np.ndarray, n: int) -> np.ndarray:
