@@ -23,7 +23,7 @@ from tillage.llm.shared import with_columns_or_null
 from tillage.llm.words import BASE, SPREAD, word_hashes
 
 #: Text bytes of a block.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 10_000_000
 #: Share of a state's probability that comes from the next shorter suffix while
 #: it is tested, and the least share in scores.
 TEST_SHARE = 0.5
@@ -48,7 +48,7 @@ class Block:
         self.counts = np.diff(ends, prepend=0) + 1
         self.tokens = np.insert(words, ends, END)
         self.ends = np.cumsum(self.counts)
-        self.doc = np.repeat(np.arange(len(self.counts)), self.counts)
+        self.doc = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
         at = np.arange(len(self.tokens)) - (self.ends - self.counts)[self.doc]
         self.trains = trains.to_numpy(dtype=bool)[self.doc]
         self.has = [at >= n for n in range(3)]
@@ -59,12 +59,19 @@ class Block:
             joined[1:] = self.grams[-1][:-1] * np.uint64(BASE) + self.tokens[1:]
             joined ^= joined >> np.uint64(31)
             self.grams.append(joined * np.uint64(SPREAD))
+        pa.default_memory_pool().release_unused()
 
     def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The different n-grams (``n`` words before the last) in order, and which
         of them stands at each token that has one."""
         if n not in self.found:
-            self.found[n] = np.unique(self.grams[n][self.has[n]], return_inverse=True)
+            grams, self.grams[n] = self.grams[n][self.has[n]], None
+            order = np.argsort(grams)
+            grams = grams[order]
+            first = np.diff(grams, prepend=~grams[:1]) != 0
+            which = np.empty(len(grams), np.int32)
+            which[order] = np.cumsum(first, dtype=np.int32) - 1
+            self.found[n] = grams[first], which
         return self.found[n]
 
     def spread(self, n: int, which: np.ndarray, numbers: np.ndarray) -> np.ndarray:
