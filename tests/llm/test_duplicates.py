@@ -93,3 +93,11 @@ def test_decontamination_finds_whole_and_edited_items(spark, documents, odd_text
     assert found[n, 1] == found[n + 5, 1] == 1
     assert decontaminate.contaminated(documents(texts).limit(0), items).count() == 0
     assert decontaminate.contaminated(documents(texts), items.limit(0)).count() == 0
+
+
+def test_decontamination_finds_an_edited_copy_that_many_documents_hold(spark, documents):
+    item = words(7, 38)
+    edited = [w if i % 5 else "other" for i, w in enumerate(item)]
+    texts = [" ".join([*words(600 + i, 60), *(edited if i > 1 else item)]) for i in range(60)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert {r.doc_id for r in decontaminate.contaminated(documents(texts), items).collect()} == set(range(60))

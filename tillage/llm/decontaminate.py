@@ -1,9 +1,10 @@
 """Benchmark decontamination: find test items that stand, copied, edited or
 paraphrased in part, inside training documents.
 
-Short n-grams of each item that are rare in the documents seed candidate
-places; a Smith-Waterman alignment of the item with the words around a place
-then tells a copy from a chance meeting.
+Every place where a document has a short n-gram of an item is a candidate; a
+Smith-Waterman alignment of the item with the words around it then tells a copy
+from a chance meeting.  However common a phrase is, it counts: many documents
+may hold the same edited copy.
 """
 
 from __future__ import annotations
@@ -18,10 +19,6 @@ from tillage.llm.tokens import text_chunks
 from tillage.llm.words import whole_windows, window_hashes, word_hashes
 
 SEED_WORDS = 3
-#: An n-gram that documents have this many times as often as the item's median
-#: n-gram is a common phrase and seeds nothing.  The measure is relative, so that
-#: an item with thousands of copies keeps its seeds.
-COMMON = 8
 #: Bits of the filter that drops n-grams no item has before any shuffle.
 FILTER_BITS = 1 << 23
 #: Alignment scores of two equal words, two different ones, and a word left out.
@@ -84,6 +81,12 @@ def places(documents: DataFrame, known: np.ndarray) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(of_batches, "doc_id bigint, at int, gram bigint")
 
 
+def shared_words(item: np.ndarray, passage: np.ndarray) -> int:
+    """How many of the item's words the passage has: no alignment matches more."""
+    known = set(passage.tolist())
+    return sum(word in known for word in item.tolist())
+
+
 def best_alignments(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman score of each (item, passage) and the passage word it ends with."""
     rows, columns = max(len(a) for a, _ in pairs), max(len(b) for _, b in pairs)
@@ -120,13 +123,9 @@ def contaminated(documents: DataFrame, items: DataFrame, threshold: float = 0.5)
     """
     documents = with_columns_or_null(documents, doc_id="bigint", text="string")
     grams = stored(item_grams(items))
-    found = stored(places(documents, gram_filter(grams)))
-    spread = found.groupBy("gram").agg(F.count(F.lit(1)).alias("places"))
-    counted = stored(grams.join(spread, "gram"))
-    usual = counted.groupBy("item_id").agg(F.percentile_approx("places", 0.5).alias("usual"))
-    seeds = stored(counted.join(usual.withColumnRenamed("item_id", "_item"), F.col("item_id").eqNullSafe(F.col("_item"))).where(
-        F.col("places") <= COMMON * F.col("usual")).select("gram", "item_id", "words", F.col("at").alias("item_at")))
-    met = join_small(found, seeds, ["gram"]).select("doc_id", "item_id", "words", (F.col("at") - F.col(
+    found = places(documents, gram_filter(grams))
+    seeds = grams.withColumnRenamed("at", "item_at")
+    met = join_small(found, seeds, ["gram"], cells=F.size("words")).select("doc_id", "item_id", "words", (F.col("at") - F.col(
         "item_at")).alias("shift")).withColumn("near", F.floor(F.col("shift") / NEAR_WORDS))
     candidates = stored(met.groupBy("doc_id", "item_id", "words", "near").agg(F.min("shift").alias("shift")).groupBy(
         "doc_id").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("candidates")))
@@ -138,18 +137,20 @@ def contaminated(documents: DataFrame, items: DataFrame, threshold: float = 0.5)
             for row in range(len(batch)):
                 text = pa.array([batch["text"].iat[row]], pa.string())
                 words = word_hashes(text)[0].view(np.int64)
-                found, cases = [], sorted(batch["candidates"].iat[row], key=lambda c: len(c["words"]))
+                found, cases = [], []
+                for case in batch["candidates"].iat[row]:
+                    item = np.asarray(case["words"], np.int64)
+                    slack = NEAR_WORDS + len(item) // 4
+                    begin = max(0, case["shift"] - slack)
+                    passage = words[begin:case["shift"] + len(item) + slack + NEAR_WORDS]
+                    if shared_words(item, passage) / len(item) >= threshold:
+                        cases.append((case["item_id"], begin, item, passage))
+                cases.sort(key=lambda c: len(c[2]))
                 for at in range(0, len(cases), 256):
                     block = cases[at:at + 256]
-                    pairs, begins = [], []
-                    for case in block:
-                        slack = NEAR_WORDS + len(case["words"]) // 4
-                        begins.append(max(0, case["shift"] - slack))
-                        pairs.append((np.asarray(case["words"], np.int64),
-                                      words[begins[-1]:case["shift"] + len(case["words"]) + slack + NEAR_WORDS]))
-                    scores, ends = best_alignments(pairs)
-                    found += [(c["item_id"], s / (MATCH * len(c["words"])), b + e - 1)
-                              for c, s, b, e in zip(block, scores.tolist(), begins, ends.tolist())]
+                    scores, ends = best_alignments([c[2:] for c in block])
+                    found += [(item_id, s / (MATCH * len(item)), begin + e - 1)
+                              for (item_id, begin, item, _), s, e in zip(block, scores.tolist(), ends.tolist())]
                 yield pd.DataFrame({"doc_id": pd.array([batch["doc_id"].iat[row]] * len(found), "Int64"),
                                     "item_id": pd.array([f[0] for f in found], "Int64"),
                                     "score": [f[1] for f in found], "end_word": [f[2] for f in found]})
