@@ -101,3 +101,11 @@ def test_decontamination_finds_an_edited_copy_that_many_documents_hold(spark, do
     texts = [" ".join([*words(600 + i, 60), *(edited if i > 1 else item)]) for i in range(60)]
     items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
     assert {r.doc_id for r in decontaminate.contaminated(documents(texts), items).collect()} == set(range(60))
+
+
+def test_repeats_next_to_a_frequent_text_are_found(documents):
+    frequent, before = words(31, 40), words(32, 10)
+    texts = [" ".join([*words(5000 + i, 20 + i % 37), *(before if i in (150, 320) else words(6000 + i, 10)),
+                       *frequent, *words(7000 + i, 20)]) for i in range(400)]
+    found = {(r.doc_id, r.begin_word, r.n_words) for r in repeats.repeated_spans(documents(texts)).collect()}
+    assert found == {(i, 20 + i % 37, 50) for i in (150, 320)}

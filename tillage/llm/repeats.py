@@ -4,8 +4,10 @@ suffix arrays.
 Of all suffixes only those are kept that start at minimisers: positions whose
 next words hash lowest within a stretch.  Every run of ``min_words`` words has
 one, and equal runs have the same.  The kept suffixes that share their first
-words are sorted, neighbours are compared, and their matches are extended word
-by word to both sides.  Matches around successive minimisers join into spans.
+words are sorted, each is compared with the others, and their matches are extended
+word by word to both sides.  Where too many share them for that, every run of
+``min_words`` words around them is hashed and equal hashes are counted instead.
+Matches around successive minimisers join into spans.
 """
 
 from __future__ import annotations
@@ -15,18 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tillage.llm.decontaminate import FILTER_BITS, gram_filter
 from tillage.llm.shared import join_small, stored, with_columns_or_null, written
 from tillage.llm.tokens import text_chunks
 from tillage.llm.words import whole_windows, window_hashes, word_hashes
 
 #: Words hashed at each position to choose minimisers and to group suffixes.
 KEY_WORDS = 16
-#: How far apart in sorted order suffixes are compared.  The long steps reach
-#: past the overlapping repeats of one line that a document says many times.
-STEPS = (1, 2, 3, 4, 8, 16, 32, 64)
-#: Suffixes that share a key go to one task up to this number; beyond it they
-#: are cut into ranges of their sorted order.
-KEY_ROWS = 2_000
+#: Suffixes that share a key are compared pair by pair up to this number.
+COMPARED = 64
 
 
 def minimisers(words: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,19 +81,62 @@ def with_context(documents: DataFrame, suffixes: DataFrame, before: int, after:
                 left = padded[at[:, None] + before - 1 - np.arange(before)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([batch.column("doc_id")[row].as_py()] * len(at), pa.int64()), found.field("at"),
-                    found.field("key"), found.field("places"), pa.array(np.minimum(at, before).astype(np.int32)),
+                    found.field("key"), pa.array(np.minimum(at, before).astype(np.int32)),
                     pa.array(np.minimum(len(words) - at, after).astype(np.int32)),
                     pa.array([x.tobytes() for x in left], pa.binary()),
                     pa.array([x.tobytes() for x in right], pa.binary())],
-                    ["doc_id", "at", "key", "places", "n_left", "n_right", "left", "right"])
+                    ["doc_id", "at", "key", "n_left", "n_right", "left", "right"])
 
-    by_document = suffixes.groupBy("doc_id").agg(F.collect_list(F.struct("at", "key", "places")).alias("suffixes"))
-    return join_small(documents, stored(by_document), ["doc_id"], cells=3 * F.size("suffixes")).select("doc_id", "text", "suffixes").mapInArrow(
-        of_batches, "doc_id bigint, at int, key bigint, places bigint, n_left int, n_right int, left binary, right binary")
+    by_document = suffixes.groupBy("doc_id").agg(F.collect_list(F.struct("at", "key")).alias("suffixes"))
+    return join_small(documents, stored(by_document), ["doc_id"], cells=2 * F.size("suffixes")).select("doc_id", "text", "suffixes").mapInArrow(
+        of_batches, "doc_id bigint, at int, key bigint, n_left int, n_right int, left binary, right binary")
+
+
+def frequent_runs(documents: DataFrame, frequent: np.ndarray, min_words: int) -> DataFrame:
+    """``doc_id``, ``at`` and ``run`` (hash) of every run of ``min_words`` words
+    that holds a minimiser whose key may be in the filter ``frequent``."""
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(frequent))
+
+    def of_batches(batches):
+        import pyarrow as pa
+
+        frequent = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            for first, texts in text_chunks(batch.column("text")):
+                words, ends = word_hashes(texts)
+                chosen, keys = minimisers(words, ends, min_words)
+                held = chosen[frequent[keys % np.uint64(FILTER_BITS)]]
+                near = np.zeros(len(words) + 1, np.int64)
+                np.add.at(near, np.maximum(held - (min_words - KEY_WORDS), 0), 1)
+                np.add.at(near, held + 1, -1)
+                runs = whole_windows(ends, min_words)
+                at = np.flatnonzero(runs & (np.cumsum(near)[:len(runs)] > 0))
+                doc = np.searchsorted(ends, at, "right")
+                begins = np.concatenate([[0], ends[:-1]])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(pa.array(first + doc)), pa.array((at - begins[doc]).astype(np.int32)),
+                    pa.array(window_hashes(words, min_words)[at].view(np.int64))], ["doc_id", "at", "run"])
+
+    return documents.mapInArrow(of_batches, "doc_id bigint, at int, run bigint")
+
+
+def equal_runs(runs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, ``begin``, ``end`` and ``other`` of the runs that also stand
+    elsewhere; runs of a document that begin close together are one row."""
+    groups = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+                                     F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    repeated = stored(groups.where((F.col("first_doc") < F.col("last_doc")) | (
+        F.col("last_at") - F.col("first_at") >= min_words)))
+    apart = F.greatest(F.col("at") - F.col("first_at"), F.col("last_at") - F.col("at")) >= min_words
+    other = F.when(F.col("first_doc") < F.col("doc_id"), F.col("first_doc")).otherwise(F.col("last_doc"))
+    return join_small(runs, repeated, ["run"], cells=F.lit(5)).where(
+        (F.col("first_doc") < F.col("last_doc")) | apart).groupBy("doc_id", F.floor(F.col("at") / min_words)).agg(
+        F.min("at").cast("bigint").alias("begin"), (F.max("at") + min_words).cast("bigint").alias("end"),
+        F.min(other).alias("other")).select("doc_id", "begin", "end", "other")
 
 
 def neighbour_matches(min_words: int):
-    """The task that compares sorted suffixes with their neighbours."""
+    """The task that compares each sorted suffix with all others of its key."""
     def common(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
         differ = a != b
         return np.minimum(np.where(differ.any(1), differ.argmax(1), a.shape[1]), most)
@@ -106,7 +148,7 @@ def neighbour_matches(min_words: int):
         for batch in batches:
             table = pa.Table.from_batches([batch] if carried is None else [carried, batch]).combine_chunks()
             batch = table.to_batches()[0] if table.num_rows else batch
-            carried = batch.slice(max(0, batch.num_rows - STEPS[-1]))
+            carried = batch.slice(max(0, batch.num_rows - COMPARED))
             n = batch.num_rows
             if not n:
                 continue
@@ -116,9 +158,11 @@ def neighbour_matches(min_words: int):
                            for c in ("left", "right"))
             to_left, to_right = np.zeros(n, np.int64), np.zeros(n, np.int64)
             other = np.full(n, np.iinfo(np.int64).max)
-            for step in (s for s in STEPS if s < n):
+            for step in range(1, min(COMPARED, n)):
                 i = np.flatnonzero((key[step:] == key[:-step]) & (
                     (doc[step:] != doc[:-step]) | (np.abs(at[step:] - at[:-step]) >= min_words)))
+                if not len(i):
+                    continue
                 j = i + step
                 r = common(right[i], right[j], np.minimum(n_right[i], n_right[j]))
                 l = common(left[i], left[j], np.minimum(n_left[i], n_left[j]))
@@ -140,22 +184,21 @@ def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     Words are compared in lower case, whatever white space parts them.  Returns
     ``doc_id``, ``begin_word``, ``end_word`` (exclusive), ``n_words``,
-    ``other_doc_id`` (smallest document seen to share a part) and
-    ``repeats_earlier``: whether that is an earlier document, so that the span
-    can go and one copy stays.  Texts under ``min_words`` words and null texts
+    ``other_doc_id`` (the smallest document that shares a part; for that document
+    itself, one of the others) and ``repeats_earlier``: whether that is an earlier
+    document, so that the span can go and one copy stays.  Texts under ``min_words`` words and null texts
     have no spans; rows without ``doc_id`` are left out, as no span could name
     them.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     documents = with_columns_or_null(documents, doc_id="bigint", text="string").where("doc_id is not null")
     kept = written(kept_suffixes(documents, min_words), "suffixes")
     shared = stored(kept.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1"))
-    context = written(with_context(documents, join_small(kept, shared, ["key"]), min_words - KEY_WORDS, min_words),
-                      "contexts")
-    frequent = F.col("places") > KEY_ROWS
-    order = [F.when(frequent, F.col(c)) for c in ("right", "at", "doc_id")]
-    sorted_suffixes = context.repartitionByRange("key", *order).sortWithinPartitions("key", "right", "at", "doc_id")
-    found = sorted_suffixes.drop("places").mapInArrow(neighbour_matches(min_words),
-                                                      "doc_id bigint, begin bigint, end bigint, other bigint")
+    compared = join_small(kept, shared.where(F.col("places") <= COMPARED), ["key"])
+    context = written(with_context(documents, compared, min_words - KEY_WORDS, min_words), "contexts")
+    sorted_suffixes = context.repartitionByRange("key").sortWithinPartitions("key", "right", "at", "doc_id")
+    found = sorted_suffixes.mapInArrow(neighbour_matches(min_words), "doc_id bigint, begin bigint, end bigint, other bigint")
+    frequent = gram_filter(shared.where(F.col("places") > COMPARED).select(F.col("key").alias("gram")))
+    found = found.union(equal_runs(frequent_runs(documents, frequent, min_words), min_words))
     in_order = W.partitionBy("doc_id").orderBy("begin", "end")
     reached = F.max("end").over(in_order.rowsBetween(W.unboundedPreceding, -1))
     opened = found.withColumn("opens", F.when(F.col("begin") <= reached, 0).otherwise(1))
