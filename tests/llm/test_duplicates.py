@@ -109,3 +109,11 @@ def test_repeats_next_to_a_frequent_text_are_found(documents):
                        *frequent, *words(7000 + i, 20)]) for i in range(400)]
     found = {(r.doc_id, r.begin_word, r.n_words) for r in repeats.repeated_spans(documents(texts)).collect()}
     assert found == {(i, 20 + i % 37, 50) for i in (150, 320)}
+
+
+def test_one_copy_of_a_frequent_passage_stays(documents):
+    passage = words(33, 60)
+    texts = [" ".join([*words(5000 + i, 20 + i % 37), *passage, *words(7000 + i, 20)]) for i in range(400)]
+    found = {r.doc_id: r for r in repeats.repeated_spans(documents(texts)).collect()}
+    assert [i for i in range(400) if not found[i].repeats_earlier] == [0]
+    assert {found[i].other_doc_id for i in range(1, 400)} == {0}
