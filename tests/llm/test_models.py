@@ -61,6 +61,19 @@ def test_secrets_are_found_and_struck_out(documents, odd_texts):
     assert secrets.scan(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("others", [0, 30])
+def test_secrets_without_quotes_and_short_ones_are_found(documents, others):
+    # All keys and passwords here are made up for the test.
+    keys = [f"{i * 7919:05x}9c1e5f2a7b3d4860{i * 104729:06x}e1d2c3b4a5f6" for i in range(1, 31)]
+    short = [f"q{i}Zr7w{i}K" for i in range(10, 40)]
+    forms = ["token: {}", "Authorization: Bearer {}", "api_key={}", "AWS_SECRET_ACCESS_KEY={}"]
+    texts = [*["so " + forms[i % 4].format(k) + " and on" for i, k in enumerate(keys)],
+             *[("password = '{}' here", 'the {{"pwd":"{}","n":1}} here')[i % 2].format(k) for i, k in enumerate(short)],
+             *[f"card {4000123412340000 + i} see https://example.org/data/file{i}/report2024 end" for i in range(others)]]
+    found = secrets.scan(documents(texts))
+    assert {r.value for r in found.where("is_secret").collect()} == {*keys, *short}
+
+
 def test_shards_are_even_and_keep_copies_together(documents, odd_texts):
     texts = [*odd_texts[:8], *[" ".join(words(i % 300, 20 + i % 90)) for i in range(900)]]
     rows = sharding.shard_documents(documents(texts), 5).collect()

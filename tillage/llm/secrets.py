@@ -1,7 +1,7 @@
 """Secret scans: long random-looking strings, judged by a random forest.
 
-Every run of characters that could be a key or token is a candidate; most are
-not.  A forest trained on labelled findings tells them apart by length, changes
+Every run of characters that could be a key or token is a candidate, and so is a
+shorter value given to a credential's name; most are no secrets.  A forest trained on labelled findings tells them apart by length, changes
 between kinds of characters, known words inside, signs of a path or address and
 the neighbouring words.
 """
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from tillage.llm.shared import join_small, stored
 
-#: At least 16 characters of keys and tokens in a row, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: At least 16 characters of keys and tokens in a row, a digit among them.  "="
+#: only ends them: before a value it belongs to the name.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}=*"
 CREDENTIAL = r"(?i)(api|key|token|secret|passw|pwd|auth|bearer|credential|private)"
+#: A value of at least 8 characters, a digit among them, given to a credential's name.
+GIVEN = CREDENTIAL + r"""[\w.-]*["'`]?\s*[=:]\s*["'`]?(?=[^\s"'`,;&]*[0-9])([^\s"'`,;&]{8,})"""
 #: Words that identifiers, paths and placeholders are made of.
 KNOWN_WORDS = (
     "access", "account", "action", "admin", "after", "array", "asset", "base", "before", "build", "button", "cache",
@@ -43,15 +46,24 @@ TREES, DEPTH, SEED = 20, 6, 7
 def candidates(documents: DataFrame) -> DataFrame:
     """Every candidate of every text: ``doc_id``, ``word_at`` (number of its
     white-space-separated word), ``value``, and the ``word`` with its neighbours."""
-    found = documents.where(F.col("text").rlike(CANDIDATE)).select(
+    found = documents.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(GIVEN)).select(
         "doc_id", F.split("text", r"\s+").alias("words"))
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(CANDIDATE))
+
+    def given(i: Column) -> Column:
+        nearby = F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.get("words", i))
+        return F.regexp_extract(nearby, GIVEN + r"\S*$", 2)
+
+    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(CANDIDATE) | (
+        F.get("words", i).rlike("[0-9]") & (given(i) != "")))
     shown = F.transform(at, lambda i: F.struct(
         i.alias("word_at"), F.get("words", i).alias("word"),
         F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),
-        F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))
+        F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"), given(i).alias("given")))
     each = found.select("doc_id", F.explode(shown).alias("found")).select("doc_id", "found.*")
-    return each.withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"), F.lit(1))))
+    long = F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"), F.lit(1))
+    short = F.when((F.col("given") != "") & ~F.col("given").rlike(CANDIDATE), F.array("given")).otherwise(
+        F.array().cast("array<string>"))
+    return each.withColumn("value", F.explode(F.concat(long, short))).drop("given")
 
 
 def with_features(found: DataFrame, dictionary: Sequence[str] = KNOWN_WORDS) -> DataFrame:
@@ -68,21 +80,23 @@ def with_features(found: DataFrame, dictionary: Sequence[str] = KNOWN_WORDS) ->
         "digits": share("[0-9]"), "capitals": share("[A-Z]"),
         "hexadecimal": (value.rlike("^([0-9a-f]+|[0-9A-F]+)$") & value.rlike("[A-Fa-f]")).cast("double"),
         "known": 1 - known / size,
-        "path": F.col("word").rlike(r"://|@|/.*/|\.[a-z]{2,4}\b").cast("double"),
-        "named": F.concat_ws(" ", "before", F.regexp_replace("word", F.lit(CANDIDATE), F.lit(""))).rlike(
-            CREDENTIAL).cast("double"),
-        "assigned": (F.col("before").rlike("[=:]$") | F.col("word").rlike("[=:][\"']")).cast("double"),
+        "path": F.col("word").rlike(r"://|@[\w-]+\.|/.*/|\.[a-z]{2,4}\b").cast("double"),
+        "named": F.concat_ws(" ", "before", F.replace("word", "value", F.lit(""))).rlike(CREDENTIAL).cast("double"),
+        "assigned": (F.col("before").rlike("[=:]$") | F.col("word").rlike("[=:][\"'`]?[A-Za-z0-9+_-]")).cast("double"),
         "quoted": F.col("word").rlike("[\"'`]").cast("double")})
 
 
+def clear_secret() -> Column:
+    """Whether a finding is a random-looking string after a credential's name, quoted or not."""
+    return (F.col("changes") > 0.2) & (F.col("known") < 0.3) & (F.col("path") == 0) & (F.col("named") == 1)
+
+
 def clear_findings(found: DataFrame) -> DataFrame:
-    """Label the findings that need no judgement: a random string that is given,
-    quoted, to a credential's name is a secret; numbers, addresses, paths and
-    strings made of known words are not.  Others are left out."""
-    random_looking = (F.col("changes") > 0.2) & (F.col("known") < 0.3) & (F.col("path") == 0)
-    secret = random_looking & (F.col("named") + F.col("assigned") + F.col("quoted") == 3)
+    """Label the findings that need no judgement: a random-looking string after a
+    credential's name is a secret; numbers, addresses, paths and strings made of
+    known words are not.  Others are left out."""
     harmless = (F.col("digits") == 1) | (F.col("path") == 1) | (F.col("known") > 0.5)
-    return found.withColumn("is_secret", F.when(secret, 1.0).when(harmless, 0.0)).where("is_secret is not null")
+    return found.withColumn("is_secret", F.when(clear_secret(), 1.0).when(harmless, 0.0)).where("is_secret is not null")
 
 
 def scan(documents: DataFrame, findings: DataFrame | None = None, dictionary: Sequence[str] = KNOWN_WORDS) -> DataFrame:
@@ -94,7 +108,7 @@ def scan(documents: DataFrame, findings: DataFrame | None = None, dictionary: Se
     Returns ``doc_id``, ``word_at``, ``value``, ``probability`` and ``is_secret``.
     Null or empty texts have no candidates; a value that occurs twice is reported
     twice.  With labels of one kind only there is nothing to tell apart, and
-    named, assigned and quoted strings are taken for secrets.
+    random-looking strings after a credential's name are taken for secrets.
     """
     found = stored(with_features(candidates(documents.select("doc_id", F.col("text").cast("string").alias("text"))),
                                  dictionary))
@@ -103,7 +117,7 @@ def scan(documents: DataFrame, findings: DataFrame | None = None, dictionary: Se
         F.xxhash64("value")).limit(TRAINING_FINDINGS) for kind in (0, 1)]
     examples = stored(each[0].union(each[1]))
     if examples.select("is_secret").distinct().count() < 2:
-        clear = F.col("named") + F.col("assigned") + F.col("quoted") == 3
+        clear = clear_secret()
         return found.select("doc_id", "word_at", "value", clear.cast("double").alias("probability"),
                             clear.alias("is_secret"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
