@@ -13,12 +13,27 @@ from pyspark.sql import functions as F
 
 from tillage.llm import decontaminate, languages, packing, secrets, simhash
 from tillage.llm.jobs import END_ID, tokenizer_file
-from tillage.llm.shared import join_small, read_table, stored, work_folder
+from tillage.llm.shared import join_small, read_table, stored, work_folder, written
 
 
-def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` isn't listed; those without one stay."""
-    return join_small(docs, stored(doc_ids.select("doc_id").distinct()), ["doc_id"], "left_anti")
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a key of each row's own in the order of ``doc_id``: that
+    column itself unless some rows lack it or share it."""
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.rand(0))
+    return written(ordered.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
+def by_key(keyed: DataFrame) -> DataFrame:
+    """Texts under their rows' keys, as operators read them."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents whose key isn't among the ``doc_id`` found."""
+    return join_small(keyed, stored(found.select(F.col("doc_id").alias("_row")).distinct()), ["_row"], "left_anti").drop("_row")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +44,15 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    return without(docs, groups.where("doc_id <> component_id"))
+    keyed = with_keys(docs)
+    groups = simhash.near_duplicates(by_key(keyed), shingle_words=4, radius=4)
+    return without(keyed, groups.where("doc_id <> component_id"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    return without(docs, decontaminate.contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    keyed = with_keys(docs)
+    return without(keyed, decontaminate.contaminated(by_key(keyed), read_table(spark, sf_dir, "benchmark")))
 
 
 def secret_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

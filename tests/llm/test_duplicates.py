@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.llm.conftest import words
 from tillage.llm import decontaminate, embeddings, links, repeats, simhash
 
@@ -117,3 +118,15 @@ def test_one_copy_of_a_frequent_passage_stays(documents):
     found = {r.doc_id: r for r in repeats.repeated_spans(documents(texts)).collect()}
     assert [i for i in range(400) if not found[i].repeats_earlier] == [0]
     assert {found[i].other_doc_id for i in range(1, 400)} == {0}
+
+
+def test_pipeline_drops_copies_and_leaks_whatever_their_ids(spark, tmp_path):
+    copy, leak = " ".join(words(41, 80)), " ".join(words(42, 40))
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, copy), (3, copy), (3, copy), (5, copy), (None, leak), (None, " ".join(words(43, 60))), (7, leak)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.near_dedup(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id or 0 for r in kept.where(kept.text == copy).collect()) == [3]
+    clean = corpus_pipeline.decontamination(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns and sorted(r.text for r in clean.collect()) == sorted(
+        t for _, t in rows if t != leak)
