@@ -229,8 +229,9 @@ def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int =
 
     current_units = the state's registrations; potential_units =
     max(national mean per state / state units, 1) x current x uplift, i.e.
-    the state brought to the national density with an uplift; upside =
-    potential - current; forecast_units = current x (1 + cagr/100)^years,
+    the state brought to the mean of its country's states with an uplift.  That
+    is no density: areas don't count, and all states below the mean get the same
+    potential.  upside = potential - current; forecast_units = current x (1 + cagr/100)^years,
     with the state's CAGR over its last ``cagr_span`` years.  Each value is
     truncated to whole units.
     """
@@ -248,9 +249,9 @@ def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int =
         F.max("year_start").alias("year_start"))
     cur = per.join(latest_year, ["country_code", "state", "year_start"], "inner").where(F.col("units") > 0)
     national_mean = F.avg("units").over(Window.partitionBy("country_code"))
-    cur = cur.withColumn("_density_gap", F.greatest(national_mean / F.col("units"), F.lit(1.0)))
+    cur = cur.withColumn("_mean_gap", F.greatest(national_mean / F.col("units"), F.lit(1.0)))
     current = F.col("units").cast("long")
-    potential = (current * F.col("_density_gap") * uplift).cast("long")
+    potential = (current * F.col("_mean_gap") * uplift).cast("long")
     growth = F.pow(1.0 + F.coalesce(F.col("cagr_pct"), F.lit(0.0)) / 100.0, F.lit(years))
     return cur.select(
         "country_code", "state", "year_start", current.alias("current_units"), F.round("cagr_pct", 2).alias("cagr_pct"),
