@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm import decontaminate, embeddings, languages, packing, repeats, secrets, sharding, simhash, suffix_tree, token_files
+from tillage.llm import (decontaminate, embeddings, languages, packing, personal, ranking, repeats, secrets, sharding, simhash,
+                         suffix_tree, token_files)
 from tillage.llm.shared import read_table, work_folder
 
 #: The vocabulary file within TOKENIZER_DIR, and the id that ends a document.
@@ -86,3 +87,22 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     found = suffix_tree.score(read_table(spark, folder, "documents"), trains=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return ranking.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents: values in standard form by kind with a digest
+    of their places, and all spans, as ``kind:start:end``."""
+    found = personal.find_personal_data(read_table(spark, folder, "documents"))
+    standard = F.filter("spans", lambda s: s["standard"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(standard, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(standard), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -1,6 +1,7 @@
 """Words of texts as hashes in flat arrays, for work on long runs of words.
 
-Words are what white space of ASCII separates, with A-Z in lower case.
+Words are what white space of ASCII separates, with A-Z in lower case unless
+the case is to tell words apart.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ BASE = 0xD6E8FEB86659FD93
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def word_hashes(texts) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word of an Arrow array of texts (null: no words), and for
     each text the number of words up to its end."""
     import pyarrow.compute as pc
     from xxhash import xxh64_intdigest
 
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")) if fold else texts.fill_null(""))
     ends = split.offsets.to_numpy()[1:].astype(np.int64) - split.offsets[0].as_py()
     coded = split.flatten().dictionary_encode()
     distinct = coded.dictionary.to_pylist()
