@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -104,6 +106,36 @@ def test_decontamination_finds_an_edited_copy_that_many_documents_hold(spark, do
     assert {r.doc_id for r in decontaminate.contaminated(documents(texts), items).collect()} == set(range(60))
 
 
+def test_decontamination_equals_aligning_every_document_with_every_item(spark, documents):
+    """Items are edited at random, also by a word put in after every second one."""
+    draw = random.Random(5)
+    common = words(50, 12)
+    items = [words(900 + i, draw.randint(3, 45)) + draw.sample(common, 3) for i in range(12)] + [common]
+
+    def edited(item):
+        kind = draw.randint(0, 3)
+        if kind == 0:
+            return [x for i, w in enumerate(item) for x in ([w, "more"] if i % 2 else [w])]
+        return [w if draw.random() > kind / 8 else draw.choice(["", "so", "so much"]) for w in item]
+
+    texts = [" ".join([*words(1000 + i, 30), *draw.choices(common, k=8), *edited(draw.choice(items)), *words(2000 + i, 9)])
+             for i in range(150)]
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] * 2, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontaminate.contaminated(documents(texts), table).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            row, best = [0] * (len(text.split()) + 1), 0
+            for word in item:
+                new = [0]
+                for k, other in enumerate(text.split(), 1):
+                    new.append(max(0, row[k] - 1, new[-1] - 1, row[k - 1] + (1 if word == other else -1)))
+                row, best = new, max(best, *new)
+            if best / len(item) >= 0.5:
+                expected[i, j] = best / len(item)
+    assert len(expected) > 100 and found == expected
+
+
 def test_repeats_next_to_a_frequent_text_are_found(documents):
     frequent, before = words(31, 40), words(32, 10)
     texts = [" ".join([*words(5000 + i, 20 + i % 37), *(before if i in (150, 320) else words(6000 + i, 10)),
@@ -112,6 +144,15 @@ def test_repeats_next_to_a_frequent_text_are_found(documents):
     assert found == {(i, 20 + i % 37, 50) for i in (150, 320)}
 
 
+def test_repeats_in_rows_that_share_an_id(spark):
+    passage = words(35, 60)
+    rows = [(1, " ".join(words(36, 10))), (1, " ".join(words(37, 300) + passage)), (1, " ".join(passage)), (2, " ".join(passage))]
+    found = repeats.repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.begin_word, r.n_words, r.other_doc_id) for r in found) == [
+        (1, 0, 60, 1), (1, 300, 60, 1), (2, 0, 60, 1)]
+    assert sum(not r.repeats_earlier for r in found) == 1
+
+
 def test_one_copy_of_a_frequent_passage_stays(documents):
     passage = words(33, 60)
     texts = [" ".join([*words(5000 + i, 20 + i % 37), *passage, *words(7000 + i, 20)]) for i in range(400)]

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.conftest import words
 from tillage.llm import languages, secrets, sharding, suffix_tree
 
@@ -94,3 +95,9 @@ def test_one_heavy_group_is_divided(documents):
     counts = Counter(r.shard for r in rows)
     assert len(counts) == 4 and max(counts.values()) <= 1.1 * min(counts.values())
     assert sharding.shard_documents(documents(["x"]).limit(0), 4).count() == 0
+
+
+def test_pipeline_keeps_texts_in_tables_without_any_language(spark, documents, odd_texts):
+    docs = documents([*odd_texts, "123 456"])
+    kept = corpus_pipeline.language_id(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [3, 4, 5, 6, 7, 8, 9]

@@ -1,51 +1,54 @@
 """Benchmark decontamination: find test items that stand, copied, edited or
 paraphrased in part, inside training documents.
 
-Every place where a document has a short n-gram of an item is a candidate; a
-Smith-Waterman alignment of the item with the words around it then tells a copy
-from a chance meeting.  However common a phrase is, it counts: many documents
-may hold the same edited copy.
+A passage that aligns well enough with an item keeps a known number of the item's
+pairs of neighbouring words, wherever words were changed, left out or put in.  So
+of an item's rarest pairs, counted over all documents, as many are seeds as it takes
+for some to survive in every such passage.  Passages with enough seeds close
+together are compared with the item by Smith-Waterman alignment.  Common phrases
+are thus no seeds unless an item has nothing else, yet no copy is lost.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.shared import join_small, stored, with_columns_or_null
+from tillage.llm.shared import stored, with_columns_or_null
 from tillage.llm.tokens import text_chunks
 from tillage.llm.words import whole_windows, window_hashes, word_hashes
 
-SEED_WORDS = 3
-#: Bits of the filter that drops n-grams no item has before any shuffle.
+SEED_WORDS = 2
+#: Seeds that a passage must have close together, where the threshold leaves so many.
+SEEDS_MET = 3
+#: Bits of the filter that drops n-grams no item has before they are counted.
 FILTER_BITS = 1 << 23
 #: Alignment scores of two equal words, two different ones, and a word left out.
 MATCH, MISMATCH, GAP = 1, -1, -1
-#: Places of one item in a document this near to each other are aligned once.
-NEAR_WORDS = 16
+#: Words of the items looked for at once, about; one such block goes to every executor.
+BLOCK_WORDS = 1_000_000
+#: Numbers in one table of alignments.
+ALIGNED_CELLS = 1_000_000
 
 
-def item_grams(items: DataFrame) -> DataFrame:
-    """``item_id``, ``words`` (hashes), ``at`` and ``gram`` for each n-gram of each item."""
+def split_items(items: DataFrame) -> DataFrame:
+    """``item_id``, ``words`` and ``grams`` (hashes) of each different item that has a pair of words."""
     def of_batches(batches):
-        for batch in batches:
-            import pyarrow as pa
+        import pyarrow as pa
 
-            ids = batch.column("item_id").to_pylist()
+        for batch in batches:
             words, ends = word_hashes(batch.column("text"))
-            rows = []
-            for item, begin, end in zip(ids, [0, *ends[:-1]], ends):
-                own = words[begin:end]
-                grams = window_hashes(own, SEED_WORDS)
-                rows += [{"item_id": item, "words": own.view(np.int64).tolist(), "at": at, "gram": gram}
-                         for at, gram in enumerate(grams.view(np.int64).tolist())]
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("item_id", pa.int64()), ("words", pa.list_(pa.int64())), ("at", pa.int32()), ("gram", pa.int64())]))
+            own = [words[begin:end] for begin, end in zip([0, *ends[:-1]], ends)]
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), *[pa.array(
+                [x.view(np.int64) for x in hashes], pa.list_(pa.int64()))
+                for hashes in (own, [window_hashes(x, SEED_WORDS) for x in own])]], ["item_id", "words", "grams"])
 
-    return with_columns_or_null(items, item_id="bigint", text="string").mapInArrow(
-        of_batches, "item_id bigint, words array<bigint>, at int, gram bigint")
+    split = with_columns_or_null(items, item_id="bigint", text="string").distinct().mapInArrow(
+        of_batches, "item_id bigint, words array<bigint>, grams array<bigint>")
+    return split.where(F.size("words") > SEED_WORDS).distinct()
 
 
 def gram_filter(grams: DataFrame) -> np.ndarray:
@@ -59,8 +62,8 @@ def gram_filter(grams: DataFrame) -> np.ndarray:
     return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
 
 
-def places(documents: DataFrame, known: np.ndarray) -> DataFrame:
-    """``doc_id``, ``at`` and ``gram`` wherever a document may have a gram of the filter."""
+def gram_counts(documents: DataFrame, known: np.ndarray) -> DataFrame:
+    """``gram`` and its ``count`` over all documents, for grams that pass the filter."""
     shared = documents.sparkSession.sparkContext.broadcast(np.packbits(known))
 
     def of_batches(batches):
@@ -68,17 +71,74 @@ def places(documents: DataFrame, known: np.ndarray) -> DataFrame:
 
         known = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            for first, texts in text_chunks(batch.column("text")):
+            for _, texts in text_chunks(batch.column("text")):
                 words, ends = word_hashes(texts)
                 grams = window_hashes(words, SEED_WORDS)
-                hits = np.flatnonzero(known[grams % np.uint64(FILTER_BITS)] & whole_windows(ends, SEED_WORDS))
-                doc = np.searchsorted(ends, hits, "right")
-                begins = np.concatenate([[0], ends[:-1]])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(first + doc)), pa.array((hits - begins[doc]).astype(np.int32)),
-                    pa.array(grams[hits].view(np.int64))], ["doc_id", "at", "gram"])
+                found, counts = np.unique(grams[known[grams % np.uint64(FILTER_BITS)] & whole_windows(ends, SEED_WORDS)],
+                                          return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["gram", "count"])
 
-    return documents.select("doc_id", "text").mapInArrow(of_batches, "doc_id bigint, at int, gram bigint")
+    counted = documents.select("text").mapInArrow(of_batches, "gram bigint, count bigint")
+    return counted.groupBy("gram").agg(F.sum("count").alias("count"))
+
+
+def with_seeds(items: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+    """Add ``met``, the seeds that a passage must have close together, and ``seeds``.
+
+    A score of s with n words needs at least s words in common and no more than
+    (those - s) errors, hence at least s - 1 pairs of neighbours in common.
+    """
+    surviving = F.ceil(threshold * F.size("words")) - 1
+    met = F.greatest(F.lit(1), F.least(F.lit(SEEDS_MET), surviving))
+    chosen = F.size("words") - 1 - F.greatest(F.lit(1), surviving) + met
+    keyed = items.withColumn("item", F.xxhash64("item_id", "words"))
+    each = keyed.select("item", F.posexplode("grams").alias("at", "gram")).join(counts, "gram", "left")
+    rarest = each.groupBy("item").agg(F.sort_array(F.collect_list(F.struct(
+        F.coalesce("count", F.lit(0)).alias("count"), "at", "gram"))).alias("rarest"))
+    return keyed.join(rarest, "item").select("item_id", "words", met.cast("int").alias("met"), F.transform(F.slice(
+        "rarest", F.lit(1), chosen.cast("int")), lambda g: g["gram"]).alias("seeds"))
+
+
+class Seeds:
+    """The seeds of a block of items, in order, with the items they belong to."""
+
+    def __init__(self, items: list, threshold: float):
+        self.items = [np.array(r["words"], np.int64).view(np.uint64) for r in items]
+        self.met = np.array([r["met"] for r in items])
+        # An alignment can be longer than its item by the errors that the threshold allows.
+        self.span = np.array([ceil((2 - threshold) * len(w)) for w in self.items])
+        grams = np.concatenate([np.array(r["seeds"], np.int64).view(np.uint64) for r in items])
+        owner = np.repeat(np.arange(len(items)), [len(r["seeds"]) for r in items])
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.owner = grams[order], owner[order]
+
+    def passages(self, words: np.ndarray, ends: np.ndarray):
+        """(text, item, begin, end) of every passage of a flat array of texts that
+        has enough of an item's seeds close together."""
+        grams = window_hashes(words, SEED_WORDS)
+        first = np.searchsorted(self.grams, grams)
+        at = np.flatnonzero((self.grams[np.minimum(first, len(self.grams) - 1)] == grams) & whole_windows(ends, SEED_WORDS))
+        first = first[at]
+        owners = np.searchsorted(self.grams, grams[at], "right") - first
+        at, item = np.repeat(at, owners), self.owner[np.repeat(first - np.cumsum(owners) + owners, owners) + np.arange(owners.sum())]
+        order = np.lexsort((at, item))
+        at, item = at[order], item[order]
+        text = np.searchsorted(ends, at, "right")
+        enough = np.zeros(len(at), bool)
+        for met in range(1, SEEDS_MET + 1):
+            i = np.flatnonzero(self.met[item[:len(item) - met + 1]] == met)
+            j = i + met - 1
+            i = i[(item[i] == item[j]) & (text[i] == text[j]) & (at[j] - at[i] <= self.span[item[i]])]
+            for step in range(met):
+                enough[i + step] = True
+        at, item, text = at[enough], item[enough], text[enough]
+        opens = np.ones(len(at), bool)
+        opens[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (at[1:] - at[:-1] > self.span[item[1:]])
+        first, last = np.flatnonzero(opens), np.append(np.flatnonzero(opens)[1:], len(at)) - 1
+        begins = np.concatenate([[0], ends[:-1]])
+        text, item = text[first], item[first] if len(at) else np.zeros(0, int)
+        return zip(text.tolist(), item.tolist(), np.maximum(begins[text], at[first] - self.span[item]).tolist(),
+                   np.minimum(ends[text], at[last] + self.span[item] + 1).tolist())
 
 
 def shared_words(item: np.ndarray, passage: np.ndarray) -> int:
@@ -90,7 +150,7 @@ def shared_words(item: np.ndarray, passage: np.ndarray) -> int:
 def best_alignments(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman score of each (item, passage) and the passage word it ends with."""
     rows, columns = max(len(a) for a, _ in pairs), max(len(b) for _, b in pairs)
-    items, passages = np.zeros((len(pairs), rows), np.int64), np.ones((len(pairs), columns), np.int64)
+    items, passages = np.zeros((len(pairs), rows), np.uint64), np.ones((len(pairs), columns), np.uint64)
     inside = np.zeros((len(pairs), rows), bool)
     for i, (a, b) in enumerate(pairs):
         items[i, :len(a)], passages[i, :len(b)], inside[i, :len(a)] = a, b, True
@@ -111,6 +171,38 @@ def best_alignments(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndar
     return best, end
 
 
+def aligned(documents: DataFrame, items: list, threshold: float) -> DataFrame:
+    """``doc_id``, ``item_id``, ``score`` and ``end_word`` of the best alignment of
+    each document with each of a block of items, where it reaches the threshold."""
+    shared = documents.sparkSession.sparkContext.broadcast(items)
+
+    def of_batches(batches):
+        import pyarrow as pa
+
+        seeds = Seeds(shared.value, threshold)
+        for batch in batches:
+            for first, texts in text_chunks(batch.column("text")):
+                words, ends = word_hashes(texts)
+                cases = [(text, item, begin, seeds.items[item], words[begin:end]) for text, item, begin, end in seeds.passages(words, ends)]
+                cases = sorted([c for c in cases if shared_words(*c[3:]) >= threshold * len(c[3])], key=lambda c: len(c[4]))
+                best: dict[tuple[int, int], tuple[float, int]] = {}
+                while cases:
+                    # The longest passages first: they set the size of the table.
+                    size = max(1, ALIGNED_CELLS // len(cases[-1][4]))
+                    block, cases = cases[-size:], cases[:-size]
+                    for (text, item, begin, *_), score, end in zip(block, *(x.tolist() for x in best_alignments([c[3:] for c in block]))):
+                        found = (score / (MATCH * len(seeds.items[item])), begin + end - 1 - (int(ends[text - 1]) if text else 0))
+                        best[text, item] = max(found, best.get((text, item), found))
+                kept = [(text, item, *found) for (text, item), found in best.items() if found[0] >= threshold]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(pa.array([first + k[0] for k in kept], pa.int64())),
+                    pa.array([shared.value[k[1]]["item_id"] for k in kept], pa.int64()),
+                    pa.array([k[2] for k in kept], pa.float64()), pa.array([k[3] for k in kept], pa.int64())],
+                    ["doc_id", "item_id", "score", "end_word"])
+
+    return documents.mapInArrow(of_batches, "doc_id bigint, item_id bigint, score double, end_word bigint")
+
+
 def contaminated(documents: DataFrame, items: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per document and item whose alignment scores at least
     ``threshold`` of what a full copy of the item would.
@@ -119,45 +211,19 @@ def contaminated(documents: DataFrame, items: DataFrame, threshold: float = 0.5)
     ``text``.  Returns ``doc_id``, ``item_id``, ``score`` (share of a full copy,
     up to 1) and ``end_word``, the passage's last word in the document.  Items of
     under three words are no evidence and match nothing, nor do null texts.
-    Repeated items or documents are each reported under their ids.
+    Repeated documents are each reported, repeated items once.  Items are looked
+    for in blocks of about ``BLOCK_WORDS`` words, each in one pass over all texts.
     """
     documents = with_columns_or_null(documents, doc_id="bigint", text="string")
-    grams = stored(item_grams(items))
-    found = places(documents, gram_filter(grams))
-    seeds = grams.withColumnRenamed("at", "item_at")
-    met = join_small(found, seeds, ["gram"], cells=F.size("words")).select("doc_id", "item_id", "words", (F.col("at") - F.col(
-        "item_at")).alias("shift")).withColumn("near", F.floor(F.col("shift") / NEAR_WORDS))
-    candidates = stored(met.groupBy("doc_id", "item_id", "words", "near").agg(F.min("shift").alias("shift")).groupBy(
-        "doc_id").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("candidates")))
-
-    def align(batches):
-        for batch in batches:
-            import pyarrow as pa
-
-            for row in range(len(batch)):
-                text = pa.array([batch["text"].iat[row]], pa.string())
-                words = word_hashes(text)[0].view(np.int64)
-                found, cases = [], []
-                for case in batch["candidates"].iat[row]:
-                    item = np.asarray(case["words"], np.int64)
-                    slack = NEAR_WORDS + len(item) // 4
-                    begin = max(0, case["shift"] - slack)
-                    passage = words[begin:case["shift"] + len(item) + slack + NEAR_WORDS]
-                    if shared_words(item, passage) / len(item) >= threshold:
-                        cases.append((case["item_id"], begin, item, passage))
-                cases.sort(key=lambda c: len(c[2]))
-                for at in range(0, len(cases), 256):
-                    block = cases[at:at + 256]
-                    scores, ends = best_alignments([c[2:] for c in block])
-                    found += [(item_id, s / (MATCH * len(item)), begin + e - 1)
-                              for (item_id, begin, item, _), s, e in zip(block, scores.tolist(), ends.tolist())]
-                yield pd.DataFrame({"doc_id": pd.array([batch["doc_id"].iat[row]] * len(found), "Int64"),
-                                    "item_id": pd.array([f[0] for f in found], "Int64"),
-                                    "score": [f[1] for f in found], "end_word": [f[2] for f in found]})
-
-    scored = join_small(
-        documents, candidates, ["doc_id"], cells=F.aggregate(
-            "candidates", F.lit(0), lambda n, c: n + F.size(c["words"]))).mapInPandas(
-        align, "doc_id bigint, item_id bigint, score double, end_word bigint").where(F.col("score") >= threshold)
-    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best"))
-    return best.select("doc_id", "item_id", "best.*")
+    split = stored(split_items(items))
+    counts = gram_counts(documents, gram_filter(split.select(F.explode("grams").alias("gram"))))
+    seeded = stored(with_seeds(split, counts, threshold))
+    blocks = ceil((seeded.agg(F.sum(F.size("words"))).first()[0] or 0) / BLOCK_WORDS)
+    found = None
+    for block in range(blocks):
+        rows = seeded.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block).collect()
+        if rows:
+            of_block = aligned(documents, rows, threshold)
+            found = of_block if found is None else found.union(of_block)
+    return found if found is not None else documents.sparkSession.createDataFrame(
+        [], "doc_id bigint, item_id bigint, score double, end_word bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from tillage.llm.decontaminate import FILTER_BITS, gram_filter
-from tillage.llm.shared import join_small, stored, with_columns_or_null, written
+from tillage.llm.shared import join_small, stored, with_columns_or_null, with_keys, written
 from tillage.llm.tokens import text_chunks
 from tillage.llm.words import whole_windows, window_hashes, word_hashes
 
@@ -65,6 +65,25 @@ def kept_suffixes(documents: DataFrame, min_words: int) -> DataFrame:
     return documents.mapInArrow(of_batches, "doc_id bigint, at int, key bigint")
 
 
+def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents joined with ``wanted`` by ``doc_id``.  Most texts of others are
+    left out by a bit filter of fixed size before the shuffle, whatever the tables' sizes."""
+    ids = gram_filter(wanted.select(F.xxhash64("doc_id").alias("gram")))
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(ids))
+
+    def of_batches(batches):
+        import pyarrow as pa
+
+        ids = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            yield batch.filter(pa.array(ids[slots])).select(["doc_id", "text"])
+
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("slot")
+    held = documents.select("doc_id", "text", slot).mapInArrow(of_batches, "doc_id bigint, text string")
+    return held.join(wanted.hint("merge"), "doc_id")
+
+
 def with_context(documents: DataFrame, suffixes: DataFrame, before: int, after: int) -> DataFrame:
     """Each suffix with its next ``after`` words (``right``) and, nearest first,
     the ``before`` words in front of it (``left``), four bytes a word."""
@@ -88,7 +107,7 @@ def with_context(documents: DataFrame, suffixes: DataFrame, before: int, after:
                     ["doc_id", "at", "key", "n_left", "n_right", "left", "right"])
 
     by_document = suffixes.groupBy("doc_id").agg(F.collect_list(F.struct("at", "key")).alias("suffixes"))
-    return join_small(documents, stored(by_document), ["doc_id"], cells=2 * F.size("suffixes")).select("doc_id", "text", "suffixes").mapInArrow(
+    return texts_of(documents, written(by_document, "places")).select("doc_id", "text", "suffixes").mapInArrow(
         of_batches, "doc_id bigint, at int, key bigint, n_left int, n_right int, left binary, right binary")
 
 
@@ -188,9 +207,11 @@ def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
     itself, one of the others) and ``repeats_earlier``: whether that is an earlier
     document, so that the span can go and one copy stays.  Texts under ``min_words`` words and null texts
     have no spans; rows without ``doc_id`` are left out, as no span could name
-    them.  Columns other than ``doc_id`` and ``text`` are ignored.
+    them.  Rows that share a ``doc_id`` are told apart: each has spans of its own.
+    Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    documents = with_columns_or_null(documents, doc_id="bigint", text="string").where("doc_id is not null")
+    named, own_keys = with_keys(with_columns_or_null(documents, doc_id="bigint", text="string").where("doc_id is not null"), "row")
+    documents = named.select(F.col("row").alias("doc_id"), "text")
     kept = written(kept_suffixes(documents, min_words), "suffixes")
     shared = stored(kept.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1"))
     compared = join_small(kept, shared.where(F.col("places") <= COMPARED), ["key"])
@@ -198,12 +219,17 @@ def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
     sorted_suffixes = context.repartitionByRange("key").sortWithinPartitions("key", "right", "at", "doc_id")
     found = sorted_suffixes.mapInArrow(neighbour_matches(min_words), "doc_id bigint, begin bigint, end bigint, other bigint")
     frequent = gram_filter(shared.where(F.col("places") > COMPARED).select(F.col("key").alias("gram")))
-    found = found.union(equal_runs(frequent_runs(documents, frequent, min_words), min_words))
+    found = found.union(equal_runs(written(frequent_runs(documents, frequent, min_words), "runs"), min_words))
     in_order = W.partitionBy("doc_id").orderBy("begin", "end")
     reached = F.max("end").over(in_order.rowsBetween(W.unboundedPreceding, -1))
     opened = found.withColumn("opens", F.when(F.col("begin") <= reached, 0).otherwise(1))
     spans = opened.withColumn("span", F.sum("opens").over(in_order.rowsBetween(W.unboundedPreceding, 0)))
     merged = spans.groupBy("doc_id", "span").agg(F.min("begin").alias("begin_word"), F.max("end").alias("end_word"),
                                                  F.min("other").alias("other_doc_id"))
-    return merged.select("doc_id", "begin_word", "end_word", (F.col("end_word") - F.col("begin_word")).alias("n_words"),
-                         "other_doc_id", (F.col("other_doc_id") < F.col("doc_id")).alias("repeats_earlier"))
+    spans = merged.select("doc_id", "begin_word", "end_word", (F.col("end_word") - F.col("begin_word")).alias("n_words"),
+                          "other_doc_id", (F.col("other_doc_id") < F.col("doc_id")).alias("repeats_earlier"))
+    if own_keys:
+        for column in ("doc_id", "other_doc_id"):
+            ids = named.select(F.col("row").alias(column), F.col("doc_id").alias("_id"))
+            spans = spans.join(ids, column).withColumn(column, F.col("_id")).drop("_id")
+    return spans.select("doc_id", "begin_word", "end_word", "n_words", "other_doc_id", "repeats_earlier")

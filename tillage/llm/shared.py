@@ -79,3 +79,13 @@ def running_start(parts: DataFrame, size: str, part: str = "part", within: str |
     inside = W.partitionBy(part, *keys).orderBy(within).rowsBetween(W.unboundedPreceding, -1)
     own = parts.select(part, within, *keys, F.coalesce(F.sum(size).over(inside), F.lit(0)).alias("_own"))
     return own.join(bases, [part, *keys]).select(part, within, *keys, (F.col("base") + F.col("_own")).alias("base"))
+
+
+def with_keys(docs: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """Add ``key``, a number of each row's own in the order of ``doc_id``: that
+    column itself unless some rows lack it or share it.  Also tells which."""
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn(key, F.col("doc_id")), False
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.rand(0))
+    return written(ordered.withColumn(key, F.monotonically_increasing_id()), "keyed"), True
