@@ -13,45 +13,43 @@ from pyspark.sql import functions as F
 
 from tillage.llm import decontaminate, languages, packing, secrets, simhash
 from tillage.llm.jobs import END_ID, tokenizer_file
-from tillage.llm.shared import join_small, read_table, stored, work_folder, written
+from tillage.llm.shared import join_small, read_table, stored, with_keys, work_folder
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a key of each row's own in the order of ``doc_id``: that
-    column itself unless some rows lack it or share it."""
-    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
-    if unclear.isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.rand(0))
-    return written(ordered.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+#: Name of the column that tells rows apart, one that no table has.
+ROW = "_row_key"
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    return with_keys(docs, ROW)[0]
 
 
 def by_key(keyed: DataFrame) -> DataFrame:
     """Texts under their rows' keys, as operators read them."""
-    return keyed.select(F.col("_row").alias("doc_id"), "text")
+    return keyed.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def without(keyed: DataFrame, found: DataFrame) -> DataFrame:
     """Documents whose key isn't among the ``doc_id`` found."""
-    return join_small(keyed, stored(found.select(F.col("doc_id").alias("_row")).distinct()), ["_row"], "left_anti").drop("_row")
+    return join_small(keyed, stored(found.select(F.col("doc_id").alias(ROW)).distinct()), [ROW], "left_anti").drop(ROW)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without any language; fill in ``lang`` where it is null."""
-    found = languages.identify(docs, trains=F.lit(True)).where(F.col("lang_pred") != languages.UNKNOWN)
+    """Drop texts without any letter, which have no language; fill in ``lang`` where it is null."""
+    found = languages.identify(docs, trains=F.lit(True)).where(F.col("text").rlike(r"\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    keyed = with_keys(docs)
+    keyed = keyed_rows(docs)
     groups = simhash.near_duplicates(by_key(keyed), shingle_words=4, radius=4)
     return without(keyed, groups.where("doc_id <> component_id"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    keyed = with_keys(docs)
+    keyed = keyed_rows(docs)
     return without(keyed, decontaminate.contaminated(by_key(keyed), read_table(spark, sf_dir, "benchmark")))
 
 
