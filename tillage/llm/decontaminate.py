@@ -132,13 +132,15 @@ class Seeds:
             for step in range(met):
                 enough[i + step] = True
         at, item, text = at[enough], item[enough], text[enough]
+        if not len(at):
+            return []
         opens = np.ones(len(at), bool)
         opens[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (at[1:] - at[:-1] > self.span[item[1:]])
         first, last = np.flatnonzero(opens), np.append(np.flatnonzero(opens)[1:], len(at)) - 1
         begins = np.concatenate([[0], ends[:-1]])
-        text, item = text[first], item[first] if len(at) else np.zeros(0, int)
-        return zip(text.tolist(), item.tolist(), np.maximum(begins[text], at[first] - self.span[item]).tolist(),
-                   np.minimum(ends[text], at[last] + self.span[item] + 1).tolist())
+        text, item = text[first], item[first]
+        return list(zip(text.tolist(), item.tolist(), np.maximum(begins[text], at[first] - self.span[item]).tolist(),
+                   np.minimum(ends[text], at[last] + self.span[item] + 1).tolist()))
 
 
 def shared_words(item: np.ndarray, passage: np.ndarray) -> int:
