@@ -28,7 +28,7 @@ def test_arima_recovers_ar_coefficient():
     for t in range(1, 400):
         w[t] = 0.5 + 0.6 * w[t - 1] + rng.normal()
     y = np.cumsum(w) + 1000.0
-    fit = fitters.arima_fit(y, 1, 0)
+    fit = fitters.arima_fit(np.arange(400), y, 1, 0)
     assert fit["phi"][0] == pytest.approx(0.6, abs=0.1)
 
 

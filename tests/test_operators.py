@@ -211,10 +211,10 @@ def test_warning_counts_every_failing_row(spark):
 
 def test_gate_returns_its_report_or_raises(spark):
     from tillage.operators import quality
-    good = quality.dq_not_null(spark.range(3), "t", ["id"])
+    good = quality.checked(spark.range(3), "t", [quality.not_null("t", ["id"])])
     assert quality.gated(spark, good, "gate").first()["status"] == "PASS"
     with pytest.raises(quality.QualityGateError):
-        quality.gated(spark, quality.dq_not_null(spark.sql("select cast(null as int) id"), "t", ["id"]), "gate")
+        quality.gated(spark, quality.checked(spark.sql("select cast(null as int) id"), "t", [quality.not_null("t", ["id"])]), "gate")
 
 
 def test_top_exporters_of_a_year_keep_ties(spark):

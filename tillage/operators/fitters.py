@@ -10,10 +10,9 @@ Methods (published):
 - Holt's linear trend (Holt 1957): smoothing weights by grid search on the
   one-step squared error; the initial level and trend, on which the errors
   depend linearly, by least squares.
-- ARIMA(p, 1, q) with a constant (Box and Jenkins 1970) by conditional sum of
-  squares on the scaled differences, with stationarity and invertibility
-  enforced; stepwise order search by AIC (Hyndman and Khandakar 2008) on a
-  common sample.
+- ARIMA(p, 1, q) with a constant (Box and Jenkins 1970) by exact likelihood with
+  a Kalman filter (see ``kalman``), stationary and invertible; stepwise order
+  search by AIC (Hyndman and Khandakar 2008).
 - Augmented Dickey-Fuller (Said and Dickey 1984) with a constant, the lag
   chosen by AIC up to ``12 (n/100)^(1/4)`` (Schwert 1989); approximate
   p-values (MacKinnon 1994) and 5% critical values (MacKinnon 2010).
@@ -26,6 +25,8 @@ import math
 import numpy as np
 import pandas as pd
 
+from tillage.operators import kalman
+
 # --- shared ---------------------------------------------------------------------
 
 
@@ -154,104 +155,37 @@ HOLT_SCHEMA_COLS = [c.split()[0] for c in HOLT_SCHEMA.split(", ")]
 
 # --- ARIMA(p, 1, q) with a constant ------------------------------------------------------
 
-def _poly_ok(coefs: np.ndarray, sign: float) -> bool:
-    """Roots of 1 - sign * sum(c_i z^i) lie outside the unit circle."""
-    if len(coefs) == 0 or not np.any(coefs):
-        return True
-    poly = np.concatenate([[1.0], -sign * coefs])
-    roots = np.roots(poly[::-1])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
-
-
-def _css_residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray, start: int) -> np.ndarray:
-    n = len(w)
-    p, q = len(phi), len(theta)
-    e = np.zeros(n)
-    for t in range(start, n):
-        ar = sum(phi[i] * w[t - 1 - i] for i in range(p))
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        e[t] = w[t] - c - ar - ma
-    return e[start:]
-
-
-def arima_fit(y: np.ndarray, p: int, q: int, start: int | None = None) -> dict | None:
-    """CSS fit of ARIMA(p, 1, q) with a constant; ``start`` fixes the first
-    residual so that several orders share one sample."""
-    w = np.diff(y)
-    scale = float(np.std(w)) or 1.0
-    ws = w / scale
-    start = p if start is None else start
-    n_eff = len(ws) - start
-    k = p + q + 1
-    if n_eff <= k + 1:
-        return None
-
-    def objective(x):
-        c, phi, theta = x[0], x[1:1 + p], x[1 + p:]
-        if not (_poly_ok(phi, 1.0) and _poly_ok(theta, -1.0)):
-            return 1e12
-        e = _css_residuals(ws, c, phi, theta, start)
-        return float(e @ e)
-
-    x0 = np.zeros(k)
-    x0[0] = float(np.mean(ws))
-    x, sse = nelder_mead(objective, x0)
-    x, sse = nelder_mead(objective, x, step=0.05)
-    if sse >= 1e12:
+def arima_fit(t: np.ndarray, y: np.ndarray, p: int, q: int) -> dict | None:
+    """ARIMA(p, 1, q) with a constant by exact likelihood; years may be missing."""
+    if len(y) - 1 <= p + q + 2:
         return None
-    sigma2 = sse / n_eff
-    aic = n_eff * math.log(max(sigma2, 1e-300)) + 2 * (k + 1)
-    c, phi, theta = x[0], x[1:1 + p], x[1 + p:]
-    resid = _css_residuals(ws, c, phi, theta, start)
-    return {"p": p, "q": q, "c": c * scale, "phi": phi, "theta": theta, "scale": scale, "aic": aic,
-            "w": w, "resid": np.concatenate([np.zeros(start), resid]) * scale}
-
-
-def arima_forecast_values(y: np.ndarray, fit: dict, horizon: int) -> np.ndarray:
-    w = list(fit["w"])
-    e = list(fit["resid"])
-    level = float(y[-1])
-    out = []
-    for _ in range(horizon):
-        ar = sum(fit["phi"][i] * w[-1 - i] for i in range(fit["p"]))
-        ma = sum(fit["theta"][j] * e[-1 - j] for j in range(fit["q"]))
-        nxt = fit["c"] + ar + ma
-        w.append(nxt)
-        e.append(0.0)
-        level += nxt
-        out.append(level)
-    return np.array(out)
-
-
-def auto_arima(y: np.ndarray, max_p: int = 3, max_q: int = 3) -> dict | None:
-    """Stepwise search over p, q with d = 1, comparing AIC on one sample."""
-    start = max_p
-    cache: dict[tuple[int, int], dict | None] = {}
-
-    def get(p, q):
-        if (p, q) not in cache:
-            cache[(p, q)] = arima_fit(y, p, q, start)
-        return cache[(p, q)]
-
-    cands = [(o, get(*o)) for o in ((2, 2), (0, 0), (1, 0), (0, 1))]
-    cands = [(o, f) for o, f in cands if f is not None]
-    if not cands:
+    scale = float(np.std(np.diff(y))) or 1.0
+    found = kalman.best_weights(t, y / scale, p, q, nelder_mead)
+    if found is None:
         return None
-    best_o, best = min(cands, key=lambda c: c[1]["aic"])
-    improved = True
-    while improved:
-        improved = False
-        p, q = best_o
-        for dp, dq in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1), (1, -1), (-1, 1)):
-            o = (p + dp, q + dq)
-            if not (0 <= o[0] <= max_p and 0 <= o[1] <= max_q):
-                continue
-            f = get(*o)
-            if f is not None and f["aic"] < best["aic"] - 1e-9:
-                best_o, best, improved = o, f, True
-    # Orders are compared on one sample; the chosen one then learns from the full series.
-    full = arima_fit(y, *best_o)
-    return best if full is None else full | {"aic": best["aic"]}
+    likelihood = found["log_likelihood"] - (len(y) - 1) * math.log(scale)
+    return found | {"p": p, "q": q, "c": found["c"] * scale, "sigma2": found["sigma2"] * scale ** 2,
+                    "state": found["state"] * scale, "log_likelihood": likelihood,
+                    "aic": 2 * (p + q + 2) - 2 * likelihood}
+
+
+def auto_arima(t: np.ndarray, y: np.ndarray, max_p: int = 3, max_q: int = 3) -> dict | None:
+    """Stepwise search over p, q with d = 1 by AIC, from four usual orders to
+    better neighbours until there is none."""
+    tried: dict[tuple[int, int], dict | None] = {}
+
+    def aic(order: tuple[int, int]) -> float:
+        if order not in tried:
+            tried[order] = arima_fit(t, y, *order)
+        return tried[order]["aic"] if tried[order] else math.inf
+
+    best = min(((2, 2), (0, 0), (1, 0), (0, 1)), key=aic)
+    while True:
+        near = [(best[0] + i, best[1] + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+        better = min((o for o in near if 0 <= o[0] <= max_p and 0 <= o[1] <= max_q), key=aic)
+        if not aic(better) < aic(best) - 1e-9:
+            return tried[best]
+        best = better
 
 
 ARIMA_COLS = ["country_code", "model", "p", "d", "q", "step", "year_start", "forecast", "aic", "status"]
@@ -268,16 +202,41 @@ def arima_group(key_col: str, horizon: int, order: tuple[int, int] | None):
         t, y = _sorted_series(pdf)
         res = None
         if len(y) >= 8 and np.std(np.diff(y)) > 0:
-            res = arima_fit(y, *order) if order else auto_arima(y)
+            res = arima_fit(t, y, *order) if order else auto_arima(t, y)
         if res is None:
             return pd.DataFrame([[key, model, None, 1, None, 0, None, None, None, "not_fitted"]], columns=ARIMA_COLS)
-        fc = arima_forecast_values(y, res, horizon)
+        fc = kalman.later_values(y[-1], res, horizon)
         rows = [[key, model, res["p"], 1, res["q"], h, int(t[-1] + h), float(fc[h - 1]), float(res["aic"]), "ok"]
                 for h in range(1, horizon + 1)]
         return pd.DataFrame(rows, columns=ARIMA_COLS)
     return fit
 
 
+# --- years never reported ---------------------------------------------------------------
+
+MISSING_SCHEMA = ("country_code string, year_start int, estimate double, std_error double, phi double, theta double, "
+                  "c double, sigma2 double, log_likelihood double")
+
+
+def missing_years_group(key_col: str):
+    """Estimates for the years between a series' first and last point that have none."""
+    columns = [c.split()[0] for c in MISSING_SCHEMA.split(", ")]
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        t, y = _sorted_series(pdf)
+        slopes = np.diff(y) / np.diff(t)
+        if len(y) < 5 or len(y) > t[-1] - t[0] or np.allclose(slopes, slopes[0], rtol=1e-12, atol=0):
+            return pd.DataFrame([], columns=columns)
+        scale = float(np.std(slopes))
+        found = kalman.best_weights(t, y / scale, 1, 1, nelder_mead)
+        years, estimates, errors = kalman.missing_values(t, y / scale, found)
+        return pd.DataFrame({
+            key_col: pdf[key_col].iloc[0], "year_start": years, "estimate": estimates * scale, "std_error": errors * scale,
+            "phi": found["phi"][0], "theta": found["theta"][0], "c": found["c"] * scale, "sigma2": found["sigma2"] * scale ** 2,
+            "log_likelihood": found["log_likelihood"] - (len(y) - 1) * math.log(scale)})[columns]
+    return fit
+
+
 # --- Augmented Dickey-Fuller ---------------------------------------------------------------
 
 # MacKinnon (1994) approximate p-value surface, constant-only regression, one

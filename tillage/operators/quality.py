@@ -1,14 +1,15 @@
-"""Data-quality checks.  Each check is one aggregation over its table (all
-columns of a table in a single ``agg``) and yields report rows
-``(check, status, observed, detail)``; ``enforce_gate`` raises after the
-whole report is built if any check failed.  Only the small report reaches
-the driver."""
+"""Data-quality checks.  A check is an aggregate over its table that yields report
+lines ``(check, status, observed, detail)``.  All checks of a table run in one pass:
+as metrics observed while the table is written, or as one aggregation over a stored
+one.  ``enforce_gate`` raises once the whole report is there if any check failed."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,35 +21,42 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+#: How the report lines among an observation's metrics are named.
+LINE = "line_"
+
+
 class QualityGateError(RuntimeError):
     """Raised when a gate has at least one failed check."""
 
 
-def _row(check: str, passed, observed, detail: str, warn_only: bool = False):
+@dataclass(frozen=True)
+class Check:
+    """Lines of a report as one aggregate over a table, and the columns that it
+    needs beside the table's own."""
+    lines: tuple[Column, ...]
+    needs: dict[str, Column] = field(default_factory=dict)
+
+
+def line(check: str, passed: Column, observed: Column, detail: str, warn_only: bool = False) -> Column:
     status = F.when(passed, F.lit("PASS")).otherwise(F.lit("WARN" if warn_only else "FAIL"))
     return F.struct(F.lit(check).alias("check"), status.alias("status"),
                     observed.cast("double").alias("observed"), F.lit(detail).alias("detail"))
 
 
-def dq_min_rows(df: DataFrame | None, name: str, n: int, spark: SparkSession | None = None) -> DataFrame:
-    """Row count at least ``n``; a missing table fails."""
-    if df is None:
-        return spark.createDataFrame([(f"min_rows:{name}", "FAIL", None, "table missing")], REPORT_SCHEMA)
-    cnt = F.count(F.lit(1))
-    return df.agg(_row(f"min_rows:{name}", cnt >= n, cnt, f">= {n} rows").alias("r")).select("r.*")
+def min_rows(name: str, n: int) -> Check:
+    """Row count at least ``n``."""
+    count = F.count(F.lit(1))
+    return Check((line(f"min_rows:{name}", count >= n, count, f">= {n} rows"),))
 
 
-def dq_not_null(df: DataFrame, name: str, cols: Sequence[str], warn_only: bool = False) -> DataFrame:
-    """No nulls in key columns: one aggregation for all columns."""
-    rows = []
-    for c in cols:
-        nulls = F.count_if(F.col(c).isNull())
-        rows.append(_row(f"not_null:{name}.{c}", nulls == 0, nulls, "null count", warn_only))
-    return df.agg(F.array(*rows).alias("r")).select(F.inline("r"))
+def not_null(name: str, cols: Sequence[str], warn_only: bool = False) -> Check:
+    """No nulls in key columns."""
+    nulls = [F.count_if(F.col(c).isNull()) for c in cols]
+    return Check(tuple(line(f"not_null:{name}.{c}", n == 0, n, "null count", warn_only) for c, n in zip(cols, nulls)))
 
 
-def dq_value_range(df: DataFrame, name: str, col: str, lo: float | None = None, hi: float | None = None,
-                   lo_strict: bool = False, warn_only: bool = False) -> DataFrame:
+def value_range(name: str, col: str, lo: float | None = None, hi: float | None = None, lo_strict: bool = False,
+                warn_only: bool = False) -> Check:
     """Values inside ``[lo, hi]`` (``lo`` exclusive when strict); nulls pass."""
     c = F.col(col)
     ok = F.lit(True)
@@ -57,16 +65,43 @@ def dq_value_range(df: DataFrame, name: str, col: str, lo: float | None = None,
     if hi is not None:
         ok = ok & (c <= hi)
     bad = F.count_if(c.isNotNull() & ~ok)
-    return df.agg(_row(f"range:{name}.{col}", bad == 0, bad, f"outside [{lo}, {hi}]", warn_only).alias("r")).select("r.*")
+    return Check((line(f"range:{name}.{col}", bad == 0, bad, f"outside [{lo}, {hi}]", warn_only),))
+
+
+def groups_where(check: str, by: Sequence[str], wrong: Column, detail: str, warn_only: bool = False) -> Check:
+    """No group with ``wrong``, a condition on sums over the group (windows by ``by``).
+    The first row of each group stands for it."""
+    first = F.row_number().over(Window.partitionBy(*by).orderBy(*by)) == 1
+    flag = "_wrong_" + re.sub(r"\W", "_", check)
+    off = F.count_if(F.col(flag))
+    return Check((line(check, off == 0, off, detail, warn_only),), {flag: first & F.coalesce(wrong, F.lit(True))})
 
 
-def dq_sums_to(df: DataFrame, name: str, col: str, by: Sequence[str], target: float, tol: float,
-               warn_only: bool = False) -> DataFrame:
+def sums_to(name: str, col: str, by: Sequence[str], target: float, tol: float, warn_only: bool = False) -> Check:
     """Per group, ``|sum - target| < tol``; reports the number of groups off."""
-    sums = df.groupBy(*by).agg(F.sum(col).alias("_s"))
-    off = F.count_if(~(F.abs(F.coalesce(F.col("_s"), F.lit(0.0)) - target) < tol))
-    return sums.agg(_row(f"sums_to:{name}.{col}", off == 0, off, f"groups off {target} by >= {tol}",
-                         warn_only).alias("r")).select("r.*")
+    total = F.coalesce(F.sum(col).over(Window.partitionBy(*by)), F.lit(0.0))
+    return groups_where(f"sums_to:{name}.{col}", by, F.abs(total - target) >= tol, f"groups off {target} by >= {tol}", warn_only)
+
+
+def checked(df: DataFrame | None, name: str, checks: Sequence[Check], spark: SparkSession | None = None) -> DataFrame:
+    """The report of all checks of one table in one aggregation; a missing table fails."""
+    if df is None:
+        return spark.createDataFrame([(f"min_rows:{name}", "FAIL", None, "table missing")], REPORT_SCHEMA)
+    needs = {k: v for check in checks for k, v in check.needs.items()}
+    return df.withColumns(needs).agg(F.array(*[x for check in checks for x in check.lines]).alias("r")).select(F.inline("r"))
+
+
+def observed(df: DataFrame, checks: Sequence[Check], observation: Observation, *metrics: Column) -> DataFrame:
+    """The same rows, whose checks and other ``metrics`` are taken while they pass by."""
+    needs = {k: v for check in checks for k, v in check.needs.items()}
+    lines = [x for check in checks for x in check.lines]
+    named = [x.alias(f"{LINE}{i}") for i, x in enumerate(lines)]
+    return df.withColumns(needs).observe(observation, *metrics, *named).drop(*needs)
+
+
+def observed_lines(observation: Observation) -> list[tuple]:
+    """The report lines of a finished observation."""
+    return [tuple(v) for k, v in observation.get.items() if k.startswith(LINE)]
 
 
 def dq_report(parts: Sequence[DataFrame]) -> DataFrame:
@@ -76,18 +111,18 @@ def dq_report(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def enforce_gate(report: DataFrame, name: str) -> list[dict]:
-    """Collect the (small) report, then raise if any check failed."""
-    rows = [r.asDict() for r in report.collect()]
-    failed = [r for r in rows if r["status"] == "FAIL"]
+def enforce_gate(lines: Sequence[tuple], name: str) -> None:
+    """Raise if any line ``(check, status, observed, detail)`` of a whole report failed."""
+    failed = [x for x in lines if x[1] == "FAIL"]
     if failed:
         raise QualityGateError(f"{name}: {len(failed)} failed check(s): {failed}")
-    return rows
 
 
 def gated(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """The report, computed once, if it passes the gate."""
-    return spark.createDataFrame([tuple(r.values()) for r in enforce_gate(report, name)], report.schema)
+    """The (small) report, computed once, if it passes the gate."""
+    lines = [tuple(r) for r in report.collect()]
+    enforce_gate(lines, name)
+    return spark.createDataFrame(lines, REPORT_SCHEMA)
 
 
 # --- raw-table checks ---------------------------------------------------------

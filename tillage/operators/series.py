@@ -17,7 +17,8 @@ from tillage.functions.columns import growth_pct
 
 
 def series_window(keys: Sequence[str], t: str):
-    return Window.partitionBy(*keys).orderBy(t)
+    """A series in order of time; rows without a time come last, so that no change is taken from them."""
+    return Window.partitionBy(*keys).orderBy(F.col(t).asc_nulls_last())
 
 
 def period_growth(df: DataFrame, keys: Sequence[str], t: str, y: str, out: str, dp: int | None = 2) -> DataFrame:
@@ -99,3 +100,24 @@ def latest_change(df: DataFrame, keys: Sequence[str], t: str, y: str) -> DataFra
         F.col("_l.y").alias("latest_units"),
         F.col("_l.g").alias("latest_growth_pct"),
     )
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
+               columns: Sequence[str]) -> DataFrame:
+    """Add to each row of ``left`` the ``columns`` of the latest ``right`` row of its
+    keys up to its time, equal times included; null if there is none.
+
+    Both sides are laid in one row of time per key and the last right row is carried
+    forward, so no pairs of rows are formed.  Of right rows with equal times, the one
+    with the greatest columns counts."""
+    at, side = "_at", "_is_left"
+    carried = F.struct(*columns)
+    seen = right.where(F.col(right_time).isNotNull()).select(
+        *keys, F.col(right_time).alias(at), F.lit(False).alias(side), carried.alias("_seen"),
+        F.lit(None).cast(left.schema).alias("_row"))
+    rows = left.select(*keys, F.col(left_time).alias(at), F.lit(True).alias(side), F.lit(None).cast(
+        right.select(carried.alias("s")).schema["s"].dataType).alias("_seen"), F.struct(*left.columns).alias("_row"))
+    order = Window.partitionBy(*keys).orderBy(F.col(at).asc_nulls_first(), side, "_seen").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    joined = rows.unionByName(seen).withColumn("_last", F.last("_seen", ignorenulls=True).over(order)).where(side)
+    return joined.select("_row.*", *[F.col(f"_last.{c}").alias(c) for c in columns])

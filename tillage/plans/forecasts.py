@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.operators import trend
-from tillage.operators.series import trailing_average
+from tillage.operators.series import as_of_join, trailing_average
 from tillage.operators.stats import weighted_mean
 from tillage.plans.silver import MACHINE, SEGMENT_COLUMNS, clean_fiscal_label, fiscal_year_parse
 
@@ -223,17 +223,16 @@ def dealer_trend_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
         (F.col("intercept") + F.col("slope") * m).alias("forecast"), "slope", "r2")
 
 
-def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int = 2, cagr_span: int = 5) -> DataFrame:
-    """Regional headroom per state of each country in the state's own latest
-    year, which ``year_start`` shows.
+def regional_headroom(annual_sales: DataFrame, state_land: DataFrame, uplift: float = 1.6, years: int = 2,
+                      cagr_span: int = 5) -> DataFrame:
+    """Room for more machines in each state, in its own latest year (``year_start``).
 
-    current_units = the state's registrations; potential_units =
-    max(national mean per state / state units, 1) x current x uplift, i.e.
-    the state brought to the mean of its country's states with an uplift.  That
-    is no density: areas don't count, and all states below the mean get the same
-    potential.  upside = potential - current; forecast_units = current x (1 + cagr/100)^years,
-    with the state's CAGR over its last ``cagr_span`` years.  Each value is
-    truncated to whole units.
+    Density is units per million hectares of sown area, by the latest land survey up
+    to that year.  potential_units = uplift x the larger of the state's units and
+    its area x national density, the density of all its country's surveyed states
+    together; null for states without a survey by then.  upside = potential - current;
+    forecast_units = current x (1 + cagr/100)^years, with the state's CAGR over its
+    last ``cagr_span`` years.  Units are truncated to whole ones.
     """
     label = clean_fiscal_label("fiscal_year")
     rows = (annual_sales.distinct()
@@ -241,23 +240,27 @@ def regional_headroom(annual_sales: DataFrame, uplift: float = 1.6, years: int =
             .select("country_code", F.initcap(F.trim("state")).alias("state"),
                     fiscal_year_parse(label).alias("year_start"), (F.col("value").cast("long") * 1000).alias("units"))
             .where(F.col("year_start").isNotNull()))
-    per = rows.groupBy("country_code", "state", "year_start").agg(F.sum("units").alias("units"))
-    w = Window.partitionBy("country_code", "state").orderBy("year_start")
-    base = F.lag("units", cagr_span).over(w).cast("double")
+    state = ["country_code", "state"]
+    per = rows.groupBy(*state, "year_start").agg(F.sum("units").alias("units"))
+    base = F.lag("units", cagr_span).over(Window.partitionBy(*state).orderBy("year_start")).cast("double")
     per = per.withColumn("cagr_pct", F.when(base > 0, (F.pow(F.col("units") / base, 1.0 / cagr_span) - 1) * 100.0))
-    latest_year = per.where(F.col("units") > 0).groupBy("country_code", "state").agg(
-        F.max("year_start").alias("year_start"))
-    cur = per.join(latest_year, ["country_code", "state", "year_start"], "inner").where(F.col("units") > 0)
-    national_mean = F.avg("units").over(Window.partitionBy("country_code"))
-    cur = cur.withColumn("_mean_gap", F.greatest(national_mean / F.col("units"), F.lit(1.0)))
-    current = F.col("units").cast("long")
-    potential = (current * F.col("_mean_gap") * uplift).cast("long")
+    current = per.where(F.col("units") > 0).groupBy(*state).agg(
+        F.max("year_start").alias("year_start"), F.max_by(F.struct("units", "cagr_pct"), "year_start").alias("now")).select(
+        *state, "year_start", "now.*")
+    surveys = state_land.where(F.col("net_sown_area_mha") > 0).groupBy(
+        "country_code", F.initcap(F.trim("state")).alias("state"), "survey_year").agg(
+        F.max("net_sown_area_mha").alias("sown_area_mha"))
+    current = as_of_join(current, surveys, state, "year_start", "survey_year", ["sown_area_mha"])
+    country, area, units = Window.partitionBy("country_code"), F.col("sown_area_mha"), F.col("units")
+    density = F.sum(F.when(area.isNotNull(), units)).over(country) / F.sum(area).over(country)
+    current = current.withColumn("national_density", density)
+    potential = F.when(area.isNotNull(), F.greatest(units, area * F.col("national_density")) * uplift).cast("long")
     growth = F.pow(1.0 + F.coalesce(F.col("cagr_pct"), F.lit(0.0)) / 100.0, F.lit(years))
-    return cur.select(
-        "country_code", "state", "year_start", current.alias("current_units"), F.round("cagr_pct", 2).alias("cagr_pct"),
-        potential.alias("potential_units"), (potential - current).alias("upside_units"),
-        (current * growth).cast("long").alias("forecast_units"),
-    )
+    return current.select(
+        *state, "year_start", units.cast("long").alias("current_units"), "sown_area_mha",
+        F.round(units / area, 1).alias("units_per_mha"), F.round("national_density", 1).alias("national_units_per_mha"),
+        F.round("cagr_pct", 2).alias("cagr_pct"), potential.alias("potential_units"),
+        (potential - units).alias("upside_units"), (units * growth).cast("long").alias("forecast_units"))
 
 
 # --- fitted models (grouped NumPy fits) ---------------------------------------------
@@ -366,7 +369,7 @@ def preferred_totals(forecasts: DataFrame) -> DataFrame:
         "country_code", "year_start", F.col("best.forecast").cast("long").alias("forecast_units"), "best.model")
 
 
-def forecast_run(enriched: DataFrame, segments: DataFrame, annual_sales: DataFrame,
+def forecast_run(enriched: DataFrame, segments: DataFrame, annual_sales: DataFrame, state_land: DataFrame,
                  cutoff: int = HOLDOUT_CUTOFF, materialise=None) -> dict[str, DataFrame]:
     """Every forecast product of one run: models, ensemble with bands,
     backtest errors, segment mix and regional headroom.  ``materialise``
@@ -381,5 +384,5 @@ def forecast_run(enriched: DataFrame, segments: DataFrame, annual_sales: DataFra
                                    "band_pct", "lower", "upper"),
         "backtest": mape,
         "segments": weighted_mix_forecast(enriched, segments),
-        "headroom": regional_headroom(annual_sales),
+        "headroom": regional_headroom(annual_sales, state_land),
     }

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillage.functions.columns import growth_pct, month_abbrev, threshold_band
-from tillage.operators.series import period_growth, rank_within, rolling_cagr, running_total
+from tillage.operators import quality
+from tillage.operators.series import period_growth, rank_within, rolling_cagr, running_total, series_window
 from tillage.operators.stats import lower_median, pearson
 from tillage.plans.silver import SEGMENT_COLUMNS, SPINE_FIRST, SPINE_LAST, national_annual_v1
 
@@ -67,7 +68,7 @@ def market_summary(unified: DataFrame) -> DataFrame:
 
 def world_total_reconcile(summary: DataFrame, tolerance: int = 100) -> DataFrame:
     """Warn-only: each year's World units against the sum of its countries."""
-    is_world = F.col("country_code") == WORLD[1]
+    is_world = F.col("country_code").eqNullSafe(F.lit(WORLD[1]))
     per_year = summary.groupBy("year").agg(
         F.sum(F.when(is_world, F.col("units_sold"))).alias("world_units"),
         F.sum(F.when(~is_world, F.col("units_sold"))).alias("country_sum"),
@@ -76,6 +77,14 @@ def world_total_reconcile(summary: DataFrame, tolerance: int = 100) -> DataFrame
     return per_year.select("year", "world_units", "country_sum", "diff", status.alias("status"))
 
 
+def world_total_check(tolerance: int = 100) -> quality.Check:
+    """Warn-only: in every year the World row equals the sum of its countries."""
+    by_year, is_world = Window.partitionBy("year"), F.col("country_code") == WORLD[1]
+    gap = F.sum(F.when(is_world, F.col("units_sold")).otherwise(-F.col("units_sold"))).over(by_year)
+    return quality.groups_where("reconcile:world_total", ["year"], F.abs(gap) > tolerance,
+                                "years where World differs from its countries", warn_only=True)
+
+
 def warn_on(report: DataFrame, what: str) -> None:
     """Warn once if a warn-only check has failing rows (never fails): how many
     there are, and the lowest and highest value of each column among them."""
@@ -200,15 +209,25 @@ def top_exporters(enriched_flows: DataFrame) -> DataFrame:
     )
 
 
+def _exporter_totals() -> tuple[Column, Column, Column]:
+    """Annual and cumulative exporter totals and their difference in percent, as aggregates."""
+    annual, cumulative = (F.sum(F.when(F.col("summary_type") == kind, F.col("total_fob_value_usd")))
+                          for kind in ("annual", "cumulative"))
+    return annual, cumulative, F.when(F.coalesce(cumulative, F.lit(0.0)) == 0, F.lit(100.0)).otherwise(
+        F.abs(annual - cumulative) / cumulative * 100.0)
+
+
+def exporter_grain_check(tolerance_pct: float = 1.0) -> quality.Check:
+    """Warn-only: annual and cumulative exporter totals agree within 1%."""
+    pct = _exporter_totals()[2]
+    return quality.Check((quality.line("reconcile:exporter_grain", pct < tolerance_pct, pct,
+                                       "annual against cumulative exporter totals, percent", warn_only=True),))
+
+
 def exporter_grain_reconcile(exporters: DataFrame, tolerance_pct: float = 1.0) -> DataFrame:
     """Warn-only: annual and cumulative exporter totals agree within 1%."""
-    totals = exporters.agg(
-        F.sum(F.when(F.col("summary_type") == "annual", F.col("total_fob_value_usd"))).alias("annual_total"),
-        F.sum(F.when(F.col("summary_type") == "cumulative", F.col("total_fob_value_usd"))).alias("cumulative_total"),
-    )
-    pct = F.when(F.coalesce(F.col("cumulative_total"), F.lit(0.0)) == 0, F.lit(100.0)).otherwise(
-        F.abs(F.col("annual_total") - F.col("cumulative_total")) / F.col("cumulative_total") * 100.0)
-    out = totals.withColumn("pct_diff", pct)
+    annual, cumulative, pct = _exporter_totals()
+    out = exporters.agg(annual.alias("annual_total"), cumulative.alias("cumulative_total"), pct.alias("pct_diff"))
     return out.select("annual_total", "cumulative_total", "pct_diff",
                       F.when(F.col("pct_diff") < tolerance_pct, "PASS").otherwise("WARN").alias("status"))
 
@@ -279,7 +298,7 @@ def country_growth(annual_clean: DataFrame, monthly: DataFrame) -> DataFrame:
     rolled = monthly.groupBy("country_code", "year").agg(F.sum(F.col("units_sold").cast("long")).alias("units_sold"))
     rolled = rolled.select(F.lit("monthly").alias("source_kind"), "country_code", "year", "units_sold")
     both = annual.unionByName(rolled)
-    prev = F.lag("units_sold").over(Window.partitionBy("source_kind", "country_code").orderBy("year"))
+    prev = F.lag("units_sold").over(series_window(["source_kind", "country_code"], "year"))
     return both.select(
         "source_kind", "country_code", "year", "units_sold",
         F.lit(None).cast("double").alias("market_value_usd"),

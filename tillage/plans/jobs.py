@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillage.operators import quality
 from tillage.plans import forecasts as fc
-from tillage.plans import gold, insights, reports, silver
+from tillage.plans import gold, insights, outlook, reports, silver, upkeep
 from tillage.sources import payloads
 from tillage.session import checkpoint_dir, lake_dir
 from tillage.sources.layers import Lake
@@ -71,7 +71,7 @@ class Tables:
 
     @functools.cached_property
     def unified_sales(self) -> DataFrame:
-        return silver.unified_sales(self.dated_sales, self.segment_shares, self.raw.production,
+        return silver.unified_sales(self.annual_sales_enriched, self.segment_shares, self.raw.production,
                                     self.raw.country_codes)
 
     # silver, first generation
@@ -110,7 +110,7 @@ class Tables:
 
     @functools.cached_property
     def seasonal_demand(self) -> DataFrame:
-        return gold.seasonal_demand(self.dated_sales, self.season_profile)
+        return gold.seasonal_demand(self.annual_sales_enriched, self.season_profile)
 
     @functools.cached_property
     def segment_trend(self) -> DataFrame:
@@ -170,16 +170,16 @@ annual_sales_enriched = _job(lambda t: t.annual_sales_enriched)
 def season_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profile per market; warns if a market's shares miss 100 by 0.5."""
     profile = Tables(spark, folder).season_profile
-    gold.warn_on(quality.dq_sums_to(profile, "season_profile", "avg_share_pct", ["country_code"], 100.0, 0.5,
-                                    warn_only=True), "season_profile")
+    gold.warn_on(quality.checked(profile, "season_profile", [quality.sums_to(
+        "season_profile", "avg_share_pct", ["country_code"], 100.0, 0.5, warn_only=True)]), "season_profile")
     return profile
 
 
 def brand_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Brands ranked per market; warns if a market's normalised shares miss 100 by 1."""
     ranking = Tables(spark, folder).brand_ranking
-    gold.warn_on(quality.dq_sums_to(ranking, "brand_ranking", "market_share_2023_pct_norm", ["market_code"], 100.0, 1.0,
-                                    warn_only=True), "brand_ranking")
+    gold.warn_on(quality.checked(ranking, "brand_ranking", [quality.sums_to(
+        "brand_ranking", "market_share_2023_pct_norm", ["market_code"], 100.0, 1.0, warn_only=True)]), "brand_ranking")
     return ranking
 
 
@@ -277,6 +277,9 @@ dominant_frequency = _job(lambda t: insights.dominant_frequency(t.segment_shares
 origin_split = _job(lambda t: insights.origin_split(t.brand_ranking))
 market_slice_latest = _job(lambda t: insights.market_slice_latest(t.market_summary))
 
+leading_drivers = _job(lambda t: insights.leading_drivers(
+    t.annual_sales_enriched, t.raw.index_observations, t.raw.index_series))
+
 trade_mirror_gaps = _job(lambda t: reports.trade_mirror_gaps(t.trade_flows_enriched))
 export_reach = _job(lambda t: reports.export_reach(t.trade_flows_enriched))
 dealer_coverage = _job(lambda t: reports.dealer_coverage(t.annual_sales_clean, t.monthly_sales_clean))
@@ -310,13 +313,39 @@ weighted_mix_forecast = _job(lambda t: fc.weighted_mix_forecast(t.dated_sales, t
 fixed_mix_forecast = _job(lambda t: fc.fixed_mix_forecast(t.dated_sales, t.segment_shares))
 demand_forecast_backtest = _job(lambda t: fc.demand_forecast_backtest(t.monthly_series_densify))
 dealer_trend_forecast = _job(lambda t: fc.dealer_trend_forecast(t.monthly_sales_clean))
-regional_headroom = _job(lambda t: fc.regional_headroom(t.raw.annual_sales))
+regional_headroom = _job(lambda t: fc.regional_headroom(t.raw.annual_sales, t.raw.state_land))
 holt_forecast = _job(lambda t: fc.holt_forecast(t.dated_sales))
 arima_forecast = _job(lambda t: fc.arima_forecast(t.dated_sales))
 auto_arima_order = _job(lambda t: fc.auto_arima_order(t.dated_sales))
 adf_stationarity = _job(lambda t: fc.adf_stationarity(t.dated_sales))
 ensemble_forecast = _job(lambda t: fc.ensemble_forecast(t.dated_sales))
 
+rolling_forecast_bands = _job(lambda t: outlook.rolling_forecast_bands(t.dated_sales))
+reconciled_forecasts = _job(lambda t: outlook.reconciled_forecasts(t.dated_sales, t.segment_shares))
+missing_year_estimates = _job(lambda t: outlook.missing_year_estimates(t.dated_sales))
+late_report_nowcast = _job(lambda t: outlook.late_report_nowcast(t.raw.dealer_sales))
+seasonally_adjusted_demand = _job(lambda t: outlook.seasonally_adjusted_demand(t.monthly_series_densify))
+
+# --- stored tables -------------------------------------------------------------------
+
+
+def trade_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade table by year, built from early releases and refreshed with later ones."""
+    raw = RawTables(spark, folder)
+    return upkeep.trade_table_refresh(Lake(spark, lake_dir(spark)), raw.trade_flows, raw.country_codes)
+
+
+def trade_flow_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Revisions of declared trade by country and year; stores the settled flows."""
+    return upkeep.trade_flow_revisions(Lake(spark, lake_dir(spark)), RawTables(spark, folder).trade_flows)
+
+
+def active_dealers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Different dealers per country and span of years, from stored yearly summaries."""
+    lake = Lake(spark, lake_dir(spark))
+    upkeep.store_dealer_summaries(lake, RawTables(spark, folder).dealer_sales)
+    return upkeep.active_dealers_by_period(lake)
+
 
 def failed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Payload ids of both landed APIs that gave no rows."""

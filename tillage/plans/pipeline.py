@@ -5,8 +5,8 @@ silver: the cleaned tables rebuilt from bronze, then the silver gate.
 gold:   the KPI tables rebuilt from silver, then the gold gate.
 
 Every write replaces its table, so a rerun on the same input gives the same
-rows.  Gates run after all writes of their layer and raise only after the
-whole report is built.  Layer tables live under the lake root
+rows.  Tables are checked while they are written; a layer's gate raises after all
+its writes if any check failed.  Layer tables live under the lake root
 (``tillage.session.lake_dir``).
 """
 
@@ -123,45 +123,39 @@ SILVER_KEYS = {
 # reported as warnings.  Keys the cleaning itself derives must never be null.
 INPUT_KEYS = ("country_code", "market_code", "reporter_iso2")
 # Years read from labels, which may be unreadable in raw input.
-LABEL_KEYS = (("annual_sales_enriched", "year_start"),)
+LABEL_KEYS = (("annual_sales_enriched", "year_start"), ("unified_sales", "year"), ("market_summary", "year"),
+              ("seasonal_demand", "year_start"))
 
 
-def _key_checks(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> list[DataFrame]:
-    parts = []
-    for name, cols in keys.items():
-        if name not in tables:
-            continue
-        copied = [c for c in cols if c in INPUT_KEYS or (name, c) in LABEL_KEYS]
-        derived = [c for c in cols if c not in copied]
-        if derived:
-            parts.append(quality.dq_not_null(tables[name], name, derived))
-        if copied:
-            parts.append(quality.dq_not_null(tables[name], name, copied, warn_only=True))
-    return parts
-
-
-def silver_gate_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Row minimums, key nulls, value ranges and share sums over silver tables."""
-    parts = [quality.dq_min_rows(tables.get(n), n, SILVER_MIN_ROWS, spark) for n in SILVER_V2]
-    parts += _key_checks(tables, SILVER_KEYS)
-    parts += [
-        quality.dq_value_range(tables["annual_sales_enriched"], "annual_sales_enriched", "total_units_sold",
-                               0, None, lo_strict=True),
-        quality.dq_value_range(tables["season_profile"], "season_profile", "avg_share_pct", 0, 100),
-        quality.dq_value_range(tables["brand_ranking"], "brand_ranking", "market_share_2023_pct_norm", 0, 100),
-        quality.dq_sums_to(tables["season_profile"], "season_profile", "avg_share_pct", ["country_code"], 100.0, 0.5,
-                           warn_only=True),
-        quality.dq_sums_to(tables["brand_ranking"], "brand_ranking", "market_share_2023_pct_norm", ["market_code"],
-                           100.0, 1.0),
-    ]
-    return quality.dq_report(parts)
+def _key_checks(name: str, keys: tuple[str, ...]) -> list[quality.Check]:
+    copied = [c for c in keys if c in INPUT_KEYS or (name, c) in LABEL_KEYS]
+    derived = [c for c in keys if c not in copied]
+    return [quality.not_null(name, derived), quality.not_null(name, copied, warn_only=True)]
+
+
+def _report(spark: SparkSession, tables, checks: dict[str, list[quality.Check]]) -> DataFrame:
+    """The report of all tables, each read once."""
+    return quality.dq_report([quality.checked(tables.get(n), n, own, spark) for n, own in checks.items()])
+
+
+def silver_checks() -> dict[str, list[quality.Check]]:
+    """Row minimums, key nulls, value ranges and share sums of the silver tables."""
+    checks = {n: [quality.min_rows(n, SILVER_MIN_ROWS), *_key_checks(n, SILVER_KEYS[n])] for n in SILVER_V2}
+    checks["annual_sales_enriched"].append(quality.value_range("annual_sales_enriched", "total_units_sold", 0, lo_strict=True))
+    checks["season_profile"] += [
+        quality.value_range("season_profile", "avg_share_pct", 0, 100),
+        quality.sums_to("season_profile", "avg_share_pct", ["country_code"], 100.0, 0.5, warn_only=True)]
+    checks["brand_ranking"] += [
+        quality.value_range("brand_ranking", "market_share_2023_pct_norm", 0, 100),
+        quality.sums_to("brand_ranking", "market_share_2023_pct_norm", ["market_code"], 100.0, 1.0)]
+    return checks
 
 
 def silver_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The silver gate over the cleaned tables built from raw input: its report,
     or an error once all checks have run if any of them failed."""
     t = Tables(spark, folder)
-    return quality.gated(spark, silver_gate_report(spark, {n: getattr(t, n) for n in SILVER_V2}), "silver gate")
+    return quality.gated(spark, _report(spark, {n: getattr(t, n) for n in SILVER_V2}, silver_checks()), "silver gate")
 
 
 def silver_refresh_v2(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,12 +164,10 @@ def silver_refresh_v2(spark: SparkSession, folder: str) -> DataFrame:
     bronze_ingest(spark, folder)
     t = Tables(spark, raw=LayerSource(lake, "bronze"))
     run_ts = layers.run_timestamp()
-    counts = []
-    for name in SILVER_V2:
-        counts.append((name, lake.write(lineage_stamp(getattr(t, name), "silver", run_ts), "silver", name)))
+    counts = [(name, lake.write(lineage_stamp(getattr(t, name), "silver", run_ts), "silver", name, checks=checks))
+              for name, checks in silver_checks().items()]
     lake.flush_audit()
-    written = {n: drop_lineage(lake.read("silver", n)) for n in SILVER_V2}
-    quality.enforce_gate(silver_gate_report(spark, written), "silver gate")
+    quality.enforce_gate(lake.report, "silver gate")
     return _counts(spark, counts)
 
 
@@ -191,33 +183,21 @@ GOLD_KEYS = {
 }
 
 
-def gold_gate_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Row minimums, key nulls, ranges and two warn-only reconciliations."""
-    parts = [quality.dq_min_rows(tables.get(n), n, 1, spark) for n in GOLD_V2]
-    parts += _key_checks(tables, GOLD_KEYS)
-    parts += [
-        quality.dq_value_range(tables["market_summary"], "market_summary", "units_sold", 0, None, lo_strict=True),
-        quality.dq_value_range(tables["market_summary"], "market_summary", "country_share_pct", 0, 100),
-        quality.dq_value_range(tables["top_exporters"], "top_exporters", "value_share_pct", 0, 100),
-    ]
-    world = gold.world_total_reconcile(tables["market_summary"]).agg(
-        F.count_if(F.col("status") != "PASS").alias("_bad"))
-    parts.append(world.select(F.lit("reconcile:world_total").alias("check"),
-                              F.when(F.col("_bad") == 0, "PASS").otherwise("WARN").alias("status"),
-                              F.col("_bad").cast("double").alias("observed"),
-                              F.lit("years where World differs from its countries").alias("detail")))
-    grain = gold.exporter_grain_reconcile(tables["top_exporters"])
-    parts.append(grain.select(F.lit("reconcile:exporter_grain").alias("check"), "status",
-                              F.col("pct_diff").alias("observed"),
-                              F.lit("annual against cumulative exporter totals, percent").alias("detail")))
-    return quality.dq_report(parts)
+def gold_checks() -> dict[str, list[quality.Check]]:
+    """Row minimums, key nulls, ranges and two warn-only reconciliations of the KPI tables."""
+    checks = {n: [quality.min_rows(n, 1), *_key_checks(n, GOLD_KEYS[n])] for n in GOLD_V2}
+    checks["market_summary"] += [
+        quality.value_range("market_summary", "units_sold", 0, lo_strict=True),
+        quality.value_range("market_summary", "country_share_pct", 0, 100), gold.world_total_check()]
+    checks["top_exporters"] += [quality.value_range("top_exporters", "value_share_pct", 0, 100), gold.exporter_grain_check()]
+    return checks
 
 
 def gold_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The gold gate over the KPI tables built from raw input: its report, or an
     error once all checks have run if any of them failed."""
     t = Tables(spark, folder)
-    return quality.gated(spark, gold_gate_report(spark, {n: getattr(t, n) for n in GOLD_V2}), "gold gate")
+    return quality.gated(spark, _report(spark, {n: getattr(t, n) for n in GOLD_V2}, gold_checks()), "gold gate")
 
 
 def gold_refresh_v2(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,14 +207,12 @@ def gold_refresh_v2(spark: SparkSession, folder: str) -> DataFrame:
     silver_refresh_v2(spark, folder)
     t = SilverTables(spark, lake, raw=LayerSource(lake, "bronze"))
     run_ts = layers.run_timestamp()
-    counts = []
-    for name in GOLD_V2:
-        counts.append((name, lake.write(lineage_stamp(getattr(t, name), "gold", run_ts), "gold", name)))
+    counts = [(name, lake.write(lineage_stamp(getattr(t, name), "gold", run_ts), "gold", name, checks=checks))
+              for name, checks in gold_checks().items()]
     lake.flush_audit()
-    written = {n: drop_lineage(lake.read("gold", n)) for n in GOLD_V2}
-    quality.enforce_gate(gold_gate_report(spark, written), "gold gate")
-    profile = LayerSource(lake, "silver").season_profile
-    for row in gold.headline_kpis(written["market_summary"], profile, written["top_exporters"]).collect():
+    quality.enforce_gate(lake.report, "gold gate")
+    written, profile = LayerSource(lake, "gold"), LayerSource(lake, "silver").season_profile
+    for row in gold.headline_kpis(written.market_summary, profile, written.top_exporters).collect():
         print(f"{row['kpi']:<20} {row['label']!s:<24} {row['value']}")
     return _counts(spark, counts)
 
@@ -375,7 +353,7 @@ def forecast_run(spark: SparkSession, folder: str) -> DataFrame:
     Returns the banded forecasts of every model."""
     t = Tables(spark, folder)
     checkpoint_dir(spark)
-    products = fc.forecast_run(t.dated_sales, t.segment_shares, t.raw.annual_sales,
+    products = fc.forecast_run(t.dated_sales, t.segment_shares, t.raw.annual_sales, t.raw.state_land,
                                materialise=lambda df: df.checkpoint(eager=True))
     forecasts = products["forecasts"].checkpoint(eager=True)
     layers.csv_export(fc.preferred_totals(forecasts), _export_dir(spark, "forecast_run_totals_csv"))

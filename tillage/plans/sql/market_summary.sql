@@ -5,7 +5,7 @@ n AS (
 ),
 enr AS (
   SELECT country_code, TRY_CAST(substr(fy, 1, 4) AS INTEGER) + 1 AS year, sum(CAST(value AS BIGINT) * 1000) AS units
-  FROM n WHERE TRY_CAST(substr(fy, 1, 4) AS INTEGER) IS NOT NULL GROUP BY country_code, fy
+  FROM n GROUP BY country_code, fy
 ),
 prod AS (
   SELECT p.country_code, p.year, sum(CAST(p.domestic_sales_estimate AS BIGINT)) AS units
@@ -32,5 +32,5 @@ SELECT a.year, a.country, a.country_code, a.data_type, CAST(a.units_sold AS BIGI
   round(CASE WHEN lag(a.units_sold) OVER s <> 0 THEN (a.units_sold - lag(a.units_sold) OVER s) * 100.0 / lag(a.units_sold) OVER s END, 2) AS yoy_growth_pct,
   round(CASE WHEN lag(a.units_sold, 5) OVER s > 0 THEN (pow(a.units_sold / lag(a.units_sold, 5) OVER s, 0.2) - 1) * 100 END, 2) AS cagr_5yr_pct,
   a.country_code = 'WLD' OR a.country_code IN (SELECT country_code FROM top) AS is_top5
-FROM allr a JOIN world w ON a.year = w.year
-WINDOW s AS (PARTITION BY a.country_code ORDER BY a.year)
+FROM allr a JOIN world w ON a.year IS NOT DISTINCT FROM w.year
+WINDOW s AS (PARTITION BY a.country_code ORDER BY a.year NULLS LAST)

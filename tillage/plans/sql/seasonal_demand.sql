@@ -6,7 +6,7 @@ n AS (
 e AS (
   SELECT country_code, fy AS fiscal_year, TRY_CAST(substr(fy, 1, 4) AS INTEGER) AS year_start,
          TRY_CAST(substr(fy, 1, 4) AS INTEGER) + 1 AS year_end, sum(CAST(value AS BIGINT) * 1000) AS total_units_sold
-  FROM n WHERE TRY_CAST(substr(fy, 1, 4) AS INTEGER) IS NOT NULL GROUP BY country_code, fy
+  FROM n GROUP BY country_code, fy
 ),
 p AS (SELECT country_code, month, ((month + 2) % 12) + 1 AS cm, avg_share_pct FROM season_weights)
 SELECT e.country_code, e.fiscal_year, e.year_start, p.month AS fiscal_month, p.cm AS calendar_month,

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillage.operators import quality
+
 # Lineage columns each layer adds; the next layer drops them.
 LINEAGE = {
     "bronze": ("_ingested_at", "_bronze_layer"),
@@ -64,6 +66,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.report: list[tuple] = []
         self._pending: list[tuple] = []
 
     def path(self, layer: str, table: str) -> str:
@@ -81,15 +84,22 @@ class Lake:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
-    def write(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> int:
-        """Replace a layer table and return its row count, observed during the write."""
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]) -> int:
+        """Replace only those partitions of a layer table that ``df`` has rows of."""
+        return self.write(df, layer, table, partition_by, mode="dynamic")
+
+    def write(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = (), mode: str = "static",
+              checks: Sequence[quality.Check] = ()) -> int:
+        """Replace a layer table and return its row count.  Rows are counted, and
+        ``checks`` taken, while they are written; the latter's lines join ``report``."""
         obs = Observation(f"write_{layer}_{table}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = quality.observed(df, checks, obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         path = self.path(layer, table)
         writer.parquet(path)
         rows = int(obs.get["rows"])
+        self.report += quality.observed_lines(obs)
         self._pending.append((layer, table, run_timestamp(), self._count_files(path), rows))
         return rows
 
