@@ -72,7 +72,7 @@ def groups_where(check: str, by: Sequence[str], wrong: Column, detail: str, warn
     """No group with ``wrong``, a condition on sums over the group (windows by ``by``).
     The first row of each group stands for it."""
     first = F.row_number().over(Window.partitionBy(*by).orderBy(*by)) == 1
-    flag = "_wrong_" + re.sub(r"\W", "_", check)
+    flag = "_wrong_" + re.sub(r"\W", "_", f"{check} {detail}")
     off = F.count_if(F.col(flag))
     return Check((line(check, off == 0, off, detail, warn_only),), {flag: first & F.coalesce(wrong, F.lit(True))})
 
