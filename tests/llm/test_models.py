@@ -101,3 +101,15 @@ def test_pipeline_keeps_texts_in_tables_without_any_language(spark, documents, o
     docs = documents([*odd_texts, "123 456"])
     kept = corpus_pipeline.language_id(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == [3, 4, 5, 6, 7, 8, 9]
+
+
+def test_repeated_rows_are_dealt_one_by_one(spark):
+    table = spark.createDataFrame([(7, "the same row")] * 600, "doc_id bigint, text string")
+    counts = Counter(r.shard for r in sharding.shard_documents(table, 4).collect())
+    assert len(counts) == 4 and max(counts.values()) <= 1.1 * min(counts.values())
+
+
+def test_large_ids_stay_beside_a_null_one(spark):
+    ids = [2 ** 60 + 1, 2 ** 60 + 2, None, 3]
+    table = spark.createDataFrame([(i, "some words") for i in ids], "doc_id bigint, text string")
+    assert {r.doc_id for r in suffix_tree.score(table, F.lit(True)).collect()} == set(ids)

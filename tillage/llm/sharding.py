@@ -116,5 +116,7 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     rows = stored(documents.select(
         "doc_id", (size + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("same"), *[F.least(v, F.lit(65_535)).cast("int").alias(k) for k, v in scaled.items()]))
-    placed = assign_shards(rows.withColumn("row", F.xxhash64("doc_id", "same")), list(scaled), "size", "same", "row", shards)
+    # The number of a stored row never changes, and it tells repeated rows apart.
+    own = F.xxhash64("doc_id", "same", F.monotonically_increasing_id())
+    placed = assign_shards(rows.withColumn("row", own), list(scaled), "size", "same", "row", shards)
     return numbered(placed.select("doc_id", "size", "text_crc32", "shard"), "shard", ["doc_id", "text_crc32"])

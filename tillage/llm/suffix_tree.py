@@ -229,12 +229,13 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
             chance[at] = (1 - share) * own[n - 1][at] + share * chance[at]
         docs = len(rows)
         return pd.DataFrame({
-            "doc_id": rows["doc_id"].astype("Int64"), "n_tokens": block.counts,
+            "doc_id": rows["doc_id"], "n_tokens": block.counts,
             "n_known": np.bincount(block.doc, seen[0] > 0, docs).astype(np.int64), "train_tokens": n_tokens,
             "base_score": np.bincount(block.doc, np.log10(root), docs),
             "score": np.bincount(block.doc, np.log10(chance), docs)})
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int"))
+    # Ids travel as text: beside a null, pandas would round large numbers.
+    dealt = rows.withColumn("doc_id", F.col("doc_id").cast("string")).withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int"))
     texts = dealt.repartition("block")
     counts = texts.groupBy("block").applyInPandas(counts_of, MESSAGE).groupBy("range").applyInPandas(
         totals(lambda seen: seen), MESSAGE)
@@ -242,4 +243,5 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
         "range").applyInPandas(totals(lambda gain, once: np.where(gain > LEAST_GAIN * GAIN_STEPS, once, -1)), MESSAGE)
     answers = counts.withColumn("gain", F.lit(False)).union(gains.withColumn("gain", F.lit(True)))
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        scores_of, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+        scores_of, "doc_id string, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    ).withColumn("doc_id", F.col("doc_id").cast("bigint"))
