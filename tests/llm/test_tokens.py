@@ -84,6 +84,27 @@ def test_windows_meet_the_mixture_until_a_queue_is_empty():
     assert given[-1].tolist() == totals.tolist()
 
 
+def test_cutting_many_queues_lays_out_every_id_once():
+    draw = np.random.default_rng(5)
+    queues, counts = draw.zipf(1.3, 3_000) % 150, draw.integers(1, 400, 3_000)
+    totals, places = np.zeros(150, np.int64), []
+    for queue, n in zip(queues, counts):
+        places.append(totals[queue])
+        totals[queue] += n
+    totals += totals == 0
+    rows = pa.RecordBatch.from_pydict({
+        "doc_id": pa.array(range(3_000)), "source": pa.array([f"{q:03}" for q in queues]), "place": pa.array(places),
+        "n": pa.array(counts), "ids": pa.array([b"\0" * (4 * n) for n in counts.tolist()], pa.binary())})
+    pieces = packing.cutter([f"{q:03}" for q in range(150)], totals, totals / totals.sum(), 64)
+    batches = [rows.slice(i, 700) for i in range(0, 3_000, 700)]
+    found = pa.Table.from_batches(pieces(iter([*batches, rows.slice(0, 0)]))).to_pandas()
+    assert found["length"].sum() == counts.sum() and (found.groupby("doc_id")["length"].sum() == counts).all()
+    ends = found.sequence_id * 64 + found.offset + found.length
+    full = found[found.sequence_id < totals.sum() // 64]
+    assert not (full.sequence_id * 64 + full.offset).duplicated().any() and (full.offset + full.length <= 64).all()
+    assert ends.max() <= (found.sequence_id.max() + 1) * 64
+
+
 def test_mixture_given_by_weights(documents, tokenizer_file):
     texts = [" ".join(words(i, 900)) for i in range(90)]
     pieces = packing.pack(documents(texts), tokenizer_file, 1, length=64, mixture={"a": 1, None: 1})

@@ -22,6 +22,8 @@ from tillage.llm.tokens import text_chunks, text_encoder
 #: Sequences per window: each window meets the mixture, and a document is cut
 #: at window borders only once in so many sequences.
 WINDOW_SEQUENCES = 64
+#: Numbers a task holds at once while it works out window borders (some 8 MB an array).
+BORDER_CELLS = 1_000_000
 
 
 def dealt(totals: np.ndarray, shares: np.ndarray, upto: np.ndarray) -> np.ndarray:
@@ -72,7 +74,8 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = 2
     Returns one row per piece: ``doc_id``, ``source``, ``start`` in the document,
     ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
     ``sequence_id``, ``offset`` in the sequence and ``window``.  Per-source
-    totals come to the driver: sources are a dimension of at most millions.
+    totals come to the driver and go out with every task: sources are a dimension
+    of thousands of values, not a key of documents.
     """
     spark = documents.sparkSession
 
@@ -125,27 +128,45 @@ def cutter(order: list, totals: np.ndarray, shares: np.ndarray, length: int):
     edges = sequence_starts(total, length)
     full = total // length
 
-    def window_of(queue: int, place: int) -> int:
-        """The last window that starts at or before an id of a queue."""
-        low, high = 0, total // window + 1
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if dealt(totals, shares, [middle * window])[0, queue] <= place else (low, middle)
-        return low
-
-    def cut(queue: int, places: np.ndarray, counts: np.ndarray):
+    rows_at_once = max(1, BORDER_CELLS // max(1, len(totals)))
+
+    def windows_of(queues: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The window that holds an id of each queue, from what all queues have been
+        dealt at the credit at which the id falls due.  It may be one off, or more
+        where sources outnumber the ids of a window: see ``spare``."""
+        credits = (places + 0.5) / shares[queues]
+        return np.concatenate([np.minimum(totals, np.floor(credits[i:i + rows_at_once, None] * shares + 0.5)).sum(1)
+                               for i in range(0, len(credits), rows_at_once)]) // window
+
+    # Ids due at one credit, and rounding, shift an id by less than two ids per source.
+    spare = 2 * len(totals) // window + 1
+
+    def borders_of(queues: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> list[tuple]:
+        """For each queue its windows ``first`` to ``last`` + 1, the ids it was dealt
+        before each of them, and those that the queues before it were dealt."""
+        lows = np.maximum(windows_of(queues, firsts) - spare, 0).astype(np.int64)
+        highs = np.minimum(windows_of(queues, lasts) + spare, total // window).astype(np.int64)
+        windows = [np.arange(low, high + 2) for low, high in zip(lows, highs)]
+        numbers, owners = np.concatenate(windows), np.repeat(queues, highs - lows + 2)
+        needed, row = np.unique(numbers, return_inverse=True)
+        own, before = np.empty(len(numbers), np.int64), np.empty(len(numbers), np.int64)
+        for i in range(0, len(needed), rows_at_once):
+            given = dealt(totals, shares, needed[i:i + rows_at_once] * window)
+            here = np.flatnonzero((row >= i) & (row < i + rows_at_once))
+            own[here] = given[row[here] - i, owners[here]]
+            before[here] = np.cumsum(given, 1)[row[here] - i, owners[here]] - own[here]
+        ends = np.cumsum(highs - lows + 2)[:-1]
+        return list(zip(windows, np.split(own, ends), np.split(before, ends)))
+
+    def cut(places: np.ndarray, counts: np.ndarray, windows: np.ndarray, given: np.ndarray, before: np.ndarray):
         """(document, first id in it, number of ids, place in the dealt order, window) of each piece."""
         by_place = np.argsort(places)
         begins, ends = places[by_place], (places + counts)[by_place]
-        first, last = window_of(queue, begins[0]), window_of(queue, ends[-1] - 1)
-        windows = np.arange(first, last + 2)
-        given = dealt(totals, shares, windows * window)
-        own = np.diff(given, axis=0)
         # Where this queue's ids of each window begin: in the queue, and among all dealt ids.
-        in_queue = given[:-1, queue]
-        in_order = windows[:-1] * window + own[:, :queue].sum(1)
+        in_queue = given[:-1]
+        in_order = windows[:-1] * window + np.diff(before)
         borders = [begins, in_queue]
-        for a, g, n in zip(in_queue, in_order, own[:, queue]):
+        for a, g, n in zip(in_queue, in_order, np.diff(given)):
             borders.append(a - g + np.arange(-(-g // length) * length, min(g + n, full * length), length))
             borders.append(a - g + edges[(edges >= g) & (edges < g + n)])
         starts = np.unique(np.concatenate(borders))
@@ -164,9 +185,15 @@ def cutter(order: list, totals: np.ndarray, shares: np.ndarray, length: int):
             queues = np.array([numbers[s] for s in batch.column("source").to_pylist()])
             places, counts = batch.column("place").to_numpy(), batch.column("n").to_numpy()
             doc_ids, ids = batch.column("doc_id"), batch.column("ids")
-            for queue in np.unique(queues):
-                rows = np.flatnonzero(queues == queue)
-                doc, start, size, at, number = cut(int(queue), places[rows], counts[rows])
+            if not len(queues):
+                continue
+            by_queue = np.argsort(queues, kind="stable")
+            present, begins = np.unique(queues[by_queue], return_index=True)
+            groups = np.split(by_queue, begins[1:])
+            borders = borders_of(present, np.array([places[rows].min() for rows in groups]),
+                                 np.array([(places[rows] + counts[rows]).max() - 1 for rows in groups]))
+            for queue, rows, border in zip(present, groups, borders):
+                doc, start, size, at, number = cut(places[rows], counts[rows], *border)
                 doc = rows[doc]
                 tail = np.searchsorted(edges, at, "right") - 1
                 in_tail = tail >= 0
