@@ -76,15 +76,16 @@ def share_of_partition(value: str, by: Sequence[str], dp: int | None = 1) -> tup
     return total, (F.round(pct, dp) if dp is not None else pct)
 
 
-def dense_periods(df: DataFrame, keys: Sequence[str], t: str, lo: int | None = None,
-                  hi: int | None = None) -> DataFrame:
-    """One row per key and every integer period from the key's first to last
-    period (or the given bounds), built per key with ``sequence`` so no
-    spine is cross-joined."""
-    bounds = df.groupBy(*keys).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
-    start = F.lit(lo) if lo is not None else F.col("_lo")
-    end = F.lit(hi) if hi is not None else F.col("_hi")
-    return bounds.select(*keys, F.explode(F.sequence(start, end)).alias(t))
+def dense_periods(df: DataFrame, keys: Sequence[str], t: str, values: Sequence[str], lo: int, hi: int) -> DataFrame:
+    """One row per key and every integer period from ``lo`` to ``hi``, with the
+    ``values`` of its row in ``df`` or nulls.  ``df`` has at most one row per key and
+    period.  A key with rows outside the range only has nulls throughout.
+
+    Each key's periods are gathered in one small map, so ``df`` is read once."""
+    held = F.when(F.col(t).between(lo, hi), F.struct(F.col(t), F.struct(*values)))
+    by_key = df.groupBy(*keys).agg(F.map_from_entries(F.collect_list(held)).alias("_held"))
+    rows = by_key.select(*keys, "_held", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(t))
+    return rows.select(*keys, t, *[F.col("_held")[F.col(t)][v].alias(v) for v in values])
 
 
 def latest_change(df: DataFrame, keys: Sequence[str], t: str, y: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.operators import trend
-from tillage.operators.series import as_of_join, trailing_average
+from tillage.operators.series import as_of_join, period_delta, period_growth, trailing_average
 from tillage.operators.stats import weighted_mean
 from tillage.plans.silver import MACHINE, SEGMENT_COLUMNS, clean_fiscal_label, fiscal_year_parse
 
@@ -129,15 +129,11 @@ def growth_rate_forecast(enriched: DataFrame, since: int = 2021) -> DataFrame:
 def trend_table(enriched: DataFrame) -> DataFrame:
     """Trailing three- and five-year means, yearly change and growth."""
     pts = annual_points(enriched)
-    w = Window.partitionBy("country_code").orderBy("t")
-    prev = F.lag("y").over(w)
     pts = trailing_average(pts, KEYS, "t", "y", "ma3", 3, dp=0)
     pts = trailing_average(pts, KEYS, "t", "y", "ma5", 5, dp=0)
-    return pts.select(
-        "country_code", F.col("t").alias("year_start"), F.col("y").cast("long").alias("units"), "ma3", "ma5",
-        (F.col("y") - prev).cast("long").alias("change"),
-        F.round(F.when(prev != 0, (F.col("y") - prev) / prev.cast("double") * 100.0), 2).alias("growth_pct"),
-    )
+    pts = period_growth(period_delta(pts, KEYS, "t", "y", "change"), KEYS, "t", "y", "growth_pct")
+    return pts.select("country_code", F.col("t").alias("year_start"), F.col("y").cast("long").alias("units"),
+                      "ma3", "ma5", F.col("change").cast("long"), "growth_pct")
 
 
 def weighted_mix_forecast(enriched: DataFrame, segments: DataFrame, since: int = 2018, recent: int = 2022,
@@ -183,29 +179,27 @@ def fixed_mix_forecast(enriched: DataFrame, segments: DataFrame, step_growth: fl
 
 def demand_forecast_backtest(dense: DataFrame, test_start: str = "2024-01-01",
                              test_end: str = "2025-12-01") -> DataFrame:
-    """Backtest simple forecasts of dense monthly demand per country."""
-    start, end = F.lit(test_start).cast("date"), F.lit(test_end).cast("date")
-    train = dense.where(F.col("month_start") < start)
-    test = dense.where((F.col("month_start") >= start) & (F.col("month_start") <= end))
-    n_train = train.groupBy("country_code").agg(F.count(F.lit(1)).alias("n_train"))
-    pts = train.select("country_code", F.col("t"), F.col("units").alias("y"))
-    lin = trend.linear_fit(pts, KEYS)
-    last = train.groupBy("country_code").agg(F.max_by("units", "month_start").alias("_last"))
-    seasonal = train.groupBy("country_code", F.month("month_start").alias("_m")).agg(
-        F.max_by("units", "month_start").alias("_sn"))
-    test = test.withColumn("_m", F.month("month_start"))
-    preds = [
-        test.join(lin, KEYS, "inner").select("country_code", F.lit("linear").alias("model"), "units",
-                                             (F.col("intercept") + F.col("slope") * F.col("t")).alias("_f")),
-        test.join(last, KEYS, "inner").select("country_code", F.lit("last_value").alias("model"), "units",
-                                              F.col("_last").cast("double").alias("_f")),
-        test.join(seasonal, ["country_code", "_m"], "inner").select(
-            "country_code", F.lit("seasonal_naive").alias("model"), "units", F.col("_sn").cast("double").alias("_f")),
-    ]
-    allp = preds[0].unionByName(preds[1]).unionByName(preds[2]).where(F.col("units") != 0)
-    err = F.abs(F.col("units") - F.col("_f")) / F.abs(F.col("units")) * 100.0
-    scored = allp.groupBy("country_code", "model").agg(F.count(F.lit(1)).alias("n_test"), F.avg(err).alias("mape_pct"))
-    return scored.join(n_train, KEYS, "left").select("country_code", "model", "n_train", "n_test", "mape_pct")
+    """Backtest simple forecasts of dense monthly demand per country.
+
+    Every month gets what its country's training months say as window figures, so
+    the series is built once for all models."""
+    month, units = F.col("month_start"), F.col("units")
+    trains = month < F.lit(test_start).cast("date")
+    known, when = F.when(trains, units), F.when(trains, month)
+    country = Window.partitionBy("country_code")
+    told = dense.withColumns({
+        "n_train": F.count(known).over(country),
+        "linear": (F.regr_intercept(known, F.col("t")).over(country)
+                   + F.regr_slope(known, F.col("t")).over(country) * F.col("t")),
+        "last_value": F.max_by(units, when).over(country).cast("double"),
+        "seasonal_naive": F.max_by(units, when).over(Window.partitionBy("country_code", F.month("month_start"))).cast("double"),
+    }).where(~trains & (month <= F.lit(test_end).cast("date")) & (units != 0))
+    forecasts = told.unpivot(["country_code", "n_train", "units"], ["linear", "last_value", "seasonal_naive"],
+                             "model", "forecast").where(F.col("forecast").isNotNull())
+    error = F.abs(units - F.col("forecast")) / F.abs(units) * 100.0
+    return forecasts.groupBy("country_code", "model", "n_train").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(error).alias("mape_pct")).select(
+        "country_code", "model", "n_train", "n_test", "mape_pct")
 
 
 def dealer_trend_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:

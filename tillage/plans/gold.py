@@ -15,7 +15,15 @@ from pyspark.sql import types as T
 
 from tillage.functions.columns import growth_pct, month_abbrev, threshold_band
 from tillage.operators import quality
-from tillage.operators.series import period_growth, rank_within, rolling_cagr, running_total, series_window
+from tillage.operators.series import (
+    dense_periods,
+    period_growth,
+    rank_within,
+    rolling_cagr,
+    running_total,
+    series_window,
+    share_of_partition,
+)
 from tillage.operators.stats import lower_median, pearson
 from tillage.plans.silver import SEGMENT_COLUMNS, SPINE_FIRST, SPINE_LAST, national_annual_v1
 
@@ -151,20 +159,17 @@ def country_indices(indices: DataFrame, categories=PRICE_CATEGORIES) -> DataFram
 def price_vs_sales(enriched: DataFrame, indices: DataFrame, first: int = SPINE_FIRST,
                    last: int = SPINE_LAST) -> DataFrame:
     """National units beside equipment price and farm income per country and year."""
-    spine = enriched.select("country_code").distinct().select(
-        "country_code", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year"))
     units = enriched.groupBy("country_code", F.col("calendar_year").alias("year")).agg(
         F.sum("total_units_sold").alias("units"))
-    idx = country_indices(indices)
-    out = spine.join(units, ["country_code", "year"], "left").join(idx, ["country_code", "year"], "left")
+    out = dense_periods(units, ["country_code"], "year", ["units"], first, last).join(
+        country_indices(indices), ["country_code", "year"], "left")
     w = Window.partitionBy("country_code").orderBy("year")
     out = out.withColumns({
         "units_yoy_pct": growth_pct(F.col("units"), F.lag("units").over(w)),
         "ppi_yoy_pct": growth_pct(F.col("equipment_ppi"), F.lag("equipment_ppi").over(w)),
         "income_yoy_pct": growth_pct(F.col("farm_income"), F.lag("farm_income").over(w)),
     })
-    medians = out.groupBy("country_code").agg(lower_median("farm_income").alias("_median"))
-    out = out.join(medians, "country_code", "left")
+    out = out.withColumn("_median", lower_median("farm_income").over(Window.partitionBy("country_code")))
     return out.select(
         "country_code", "year", F.col("units").cast("long"), "equipment_ppi", "farm_income",
         "units_yoy_pct", "ppi_yoy_pct", "income_yoy_pct",
@@ -179,18 +184,20 @@ TOP_N_EXPORTERS = 10
 
 
 def top_exporters(enriched_flows: DataFrame) -> DataFrame:
-    """Exporters by FOB value per year and over all years in one grouping-sets
-    aggregation, with ranks, shares, unit values and the top-ten flag."""
+    """Exporters by FOB value per year and over all years, with ranks, shares,
+    unit values and the top-ten flag.  Flows are summed by year once; the figures
+    over all years come from those sums."""
     exports = enriched_flows.where((F.col("flow_code") == "X") & F.col("reporter_iso2").isNotNull()
                                    & ~F.col("reporter_iso2").isin(*EXCLUDED_REPORTERS))
-    grouped = exports.groupingSets(
-        [["year", "reporter_iso2", "reporter_name"], ["reporter_iso2", "reporter_name"]],
-        "year", "reporter_iso2", "reporter_name",
-    ).agg(
+    exporter = ["reporter_iso2", "reporter_name"]
+    yearly = exports.groupBy("year", *exporter).agg(
+        F.sum("fob_value_usd").alias("fob"), F.sum(F.col("quantity_units").cast("long")).alias("units"),
+        F.sum("usd_per_unit").alias("unit_values"), F.count("usd_per_unit").alias("valued"))
+    grouped = yearly.groupingSets([["year", *exporter], exporter], "year", *exporter).agg(
         F.grouping("year").alias("_g"),
-        F.sum("fob_value_usd").alias("total_fob_value_usd"),
-        F.sum(F.col("quantity_units").cast("long")).alias("total_quantity_units"),
-        F.avg("usd_per_unit").alias("avg_usd_per_unit"),
+        F.sum("fob").alias("total_fob_value_usd"),
+        F.sum("units").alias("total_quantity_units"),
+        F.try_divide(F.sum("unit_values"), F.sum("valued")).alias("avg_usd_per_unit"),
     )
     grouped = grouped.withColumn("summary_type", F.when(F.col("_g") == 1, "cumulative").otherwise("annual"))
     by = ["summary_type", "year"]
@@ -327,12 +334,9 @@ def segment_mix(monthly: DataFrame) -> DataFrame:
     """Units per year, country and band with the year total and its share."""
     per = monthly.groupBy("year", "country_code", "hp_category").agg(
         F.coalesce(F.sum(F.col("units_sold").cast("long")), F.lit(0)).alias("units_sold"))
-    total = F.sum("units_sold").over(Window.partitionBy("year", "country_code"))
-    per = per.withColumn("year_total", total)
-    pct = F.when(F.col("year_total") != 0, F.col("units_sold").cast("double") / F.col("year_total") * 100.0)
+    total, pct = share_of_partition("units_sold", ["year", "country_code"])
     return per.select("year", "country_code", "hp_category", "units_sold",
-                      F.col("hp_category").alias("segment_label"), "year_total",
-                      F.round(pct, 1).alias("pct_of_year"))
+                      F.col("hp_category").alias("segment_label"), total.alias("year_total"), pct.alias("pct_of_year"))
 
 
 EQUIPMENT_PRICE = "equipment_price"
@@ -360,14 +364,16 @@ TOP_K_TRADE = 15
 
 
 def latest_top_exporters(records: DataFrame, k: int = TOP_K_TRADE) -> DataFrame:
-    """Top exporters by trade value in the latest year of the records; the
-    latest year is found before the flow filter."""
-    latest = records.agg(F.max("year").alias("data_year"))
-    rows = records.join(latest, records.year == latest.data_year, "inner").where(F.col("flow_type") == "X")
-    grouped = rows.groupBy("exporter_country", "exporter_code", "data_year").agg(
-        F.round(F.sum("trade_value_usd") / 1e9, 3).alias("export_value_usd_bn"),
-        F.sum("quantity_units").alias("total_units"),
-    )
+    """Top exporters by trade value in the latest year of the records, which may
+    be a year without exports.  All years are summed in one pass, and the latest
+    is picked from the sums."""
+    export = F.col("flow_type") == "X"
+    yearly = records.groupBy("exporter_country", "exporter_code", F.col("year").alias("data_year")).agg(
+        F.round(F.sum(F.when(export, F.col("trade_value_usd"))) / 1e9, 3).alias("export_value_usd_bn"),
+        F.sum(F.when(export, F.col("quantity_units"))).alias("total_units"),
+        F.coalesce(F.bool_or(export), F.lit(False)).alias("exports"))
+    latest = F.max("data_year").over(Window.partitionBy())
+    grouped = yearly.withColumn("latest", latest).where((F.col("data_year") == F.col("latest")) & F.col("exports"))
     order = Window.orderBy(F.col("export_value_usd_bn").desc_nulls_last(), F.col("exporter_country").asc_nulls_last(),
                            F.col("exporter_code").asc_nulls_last())
     ranked = grouped.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

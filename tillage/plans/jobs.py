@@ -118,7 +118,7 @@ class Tables:
 
     @functools.cached_property
     def price_vs_sales(self) -> DataFrame:
-        return gold.price_vs_sales(self.dated_sales, self.annual_indices)
+        return gold.price_vs_sales(self.annual_sales_enriched, self.annual_indices)
 
     @functools.cached_property
     def top_exporters(self) -> DataFrame:
@@ -197,27 +197,29 @@ price_index_clean = _job(lambda t: t.price_index_clean)
 monthly_series_densify = _job(lambda t: t.monthly_series_densify)
 
 
-def _landed(spark: SparkSession, records: DataFrame, failed: DataFrame, name: str) -> DataFrame:
+def _landed(spark: SparkSession, responses: DataFrame, records: DataFrame, name: str) -> DataFrame:
     """Write flattened records to bronze and the payloads that gave none to a
-    table beside them, ``<name>_failed``; the records as read back."""
+    table beside them, ``<name>_failed``; the records as read back.  Bodies are
+    parsed once: a payload failed if no landed record has its id."""
     lake = Lake(spark, lake_dir(spark))
     lake.write(records, "bronze", name)
-    lake.write(failed, "bronze", f"{name}_failed")
+    landed = lake.read("bronze", name)
+    lake.write(responses.select("payload_id").join(landed.select("payload_id").distinct(), "payload_id", "left_anti"),
+               "bronze", f"{name}_failed")
     lake.flush_audit()
-    return lake.read("bronze", name)
+    return landed
 
 
 def trade_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the records of all trade responses, and the ids of those without any."""
     t = Tables(spark, folder)
-    return _landed(spark, t.trade_records, payloads.failed_trade_payloads(t.raw.trade_payloads), "trade_records")
+    return _landed(spark, t.raw.trade_payloads, t.trade_records, "trade_records")
 
 
 def series_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the observations of all series responses, and the ids of those without any."""
     t = Tables(spark, folder)
-    return _landed(spark, t.series_observations, payloads.failed_series_payloads(t.raw.series_payloads),
-                   "series_observations")
+    return _landed(spark, t.raw.series_payloads, t.series_observations, "series_observations")
 
 
 annual_point_sample = _job(lambda t: silver.annual_point_sample(t.raw.index_observations, t.raw.index_series))

@@ -222,6 +222,10 @@ def guarded_share(part: str, total: str = "total_units"):
 
 # --- production --------------------------------------------------------------
 
+# Columns of the raw table: units produced and exported.
+PRODUCED, EXPORTED = "tractors_produced_units", "tractors_exported_units"
+
+
 def production_ratios(production: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Production per country and year with export intensity, domestic
     retention (percent of production, 1 dp) and the production rank per year."""
@@ -231,13 +235,13 @@ def production_ratios(production: DataFrame, country_codes: DataFrame) -> DataFr
         F.coalesce(F.col("country_name"), F.initcap(F.trim(F.col("country")))).alias("country_name"),
         production.country_code,
         "year",
-        "tractors_produced_units",
-        "tractors_exported_units",
+        F.col(PRODUCED).alias("units_produced"),
+        F.col(EXPORTED).alias("units_exported"),
         "domestic_sales_estimate",
-        guarded_ratio("tractors_exported_units", "tractors_produced_units", 100.0, 1).alias("export_intensity_pct"),
-        guarded_ratio("domestic_sales_estimate", "tractors_produced_units", 100.0, 1)
+        guarded_ratio(EXPORTED, PRODUCED, 100.0, 1).alias("export_intensity_pct"),
+        guarded_ratio("domestic_sales_estimate", PRODUCED, 100.0, 1)
         .alias("domestic_retention_pct"),
-        rank_within(["year"], "tractors_produced_units").alias("production_rank"),
+        rank_within(["year"], PRODUCED).alias("production_rank"),
     )
 
 
@@ -446,14 +450,14 @@ def monthly_series_densify(monthly: DataFrame) -> DataFrame:
     """Dense monthly demand per country from its first to last month."""
     per_month = (monthly.groupBy("country_code", F.col("date").alias("month_start"))
                  .agg(F.coalesce(F.sum(F.col("units_sold").cast("long")), F.lit(0)).alias("units")))
-    bounds = per_month.groupBy("country_code").agg(F.min("month_start").alias("_lo"),
-                                                   F.max("month_start").alias("_hi"))
-    months = bounds.select("country_code", F.explode(
-        F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    dense = months.join(per_month, ["country_code", "month_start"], "left")
-    t = F.row_number().over(Window.partitionBy("country_code").orderBy("month_start"))
+    country = Window.partitionBy("country_code")
+    # Each observed month also stands for the unobserved ones up to the next.
+    until = F.coalesce(F.add_months(F.lead("month_start").over(country.orderBy("month_start")), -1), F.col("month_start"))
+    spans = per_month.where(F.col("month_start").isNotNull()).select(
+        "country_code", "units", F.col("month_start").alias("seen"), until.alias("until"),
+        F.min("month_start").over(country).alias("first"))
+    dense = spans.select("*", F.explode(F.sequence("seen", "until", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    observed = F.col("month_start") == F.col("seen")
     return dense.select(
-        "country_code", "month_start", t.cast("int").alias("t"),
-        F.coalesce(F.col("units"), F.lit(0)).cast("long").alias("units"),
-        F.col("units").isNotNull().alias("observed"),
-    )
+        "country_code", "month_start", (F.months_between("month_start", "first") + 1).cast("int").alias("t"),
+        F.when(observed, F.col("units")).otherwise(0).alias("units"), observed.alias("observed"))
