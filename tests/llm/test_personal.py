@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import words
@@ -82,6 +83,26 @@ def test_labelled_findings_replace_own_examples(spark, documents):
     assert [(s.kind, s.start, s.end) for s in found[0].spans] == [("phone", 8, 16)]
 
 
+def test_every_example_counts(spark):
+    # Made-up features: 30,000 plain cases of each label, and fewer of a kind of their own on both sides.
+    def example(kind, digits):
+        return [float(kind), float(digits)] + [0.0] * (len(personal.FEATURES) - 2)
+
+    counts = [(example(3, 10), 1.0, 30_000), (example(3, 5), 0.0, 30_000), (example(2, 16), 1.0, 400), (example(2, 15), 0.0, 400)]
+    table = spark.createDataFrame(counts, "features array<double>, label double, n int")
+    examples = table.selectExpr("features", "label", "explode(sequence(1, n)) as i").withColumnRenamed("i", "drawn")
+    seen = []
+    judge, personal.threshold = personal.threshold, lambda *own: seen.append([int(x.sum()) for x in own[1:]]) or judge(*own)
+    try:
+        trees, thresholds = personal.fitted(examples)
+    finally:
+        personal.threshold = judge
+    assert seen[:2] == [[0, 0], [0, 0]]
+    assert 150 < seen[2][0] < 250 and 14_500 < seen[3][0] < 15_500 and 7_200 < seen[3][1] < 7_800
+    scores = trees.scores([example(3, 10), example(3, 5), example(2, 16), example(2, 15)] @ np.eye(len(personal.FEATURES)))
+    assert list(scores >= [thresholds[k] for k in (3, 3, 2, 2)]) == [True, False, True, False]
+
+
 def test_texts_without_examples(documents):
     assert personal.find_personal_data(documents([])).isEmpty()
     found = personal.find_personal_data(documents([None, "no data", "jo@example.com"])).collect()

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.shared import with_columns_or_null, written
+from tillage.llm.shared import stored, with_columns_or_null, written
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: int, start: int, end: int>>"
@@ -54,11 +54,17 @@ NEARBY = 32
 FEATURES = ("kind", "digits", "groups", "longest", "shortest", "different", "check", "marks", "cue", "amount",
             "date", "joined", "part", "numbers_nearby")
 
-#: Examples of each label to learn from, at most; every fourth is kept aside for the thresholds.
-TRAINING_EXAMPLES = 20_000
+#: One in so many examples is kept aside for the thresholds; the trees learn from all others.
+ASIDE = 4
+#: Different examples a task holds while the trees are fitted.
+TASK_EXAMPLES = 100_000
+#: Scores are whole steps of this part of one, so that counts by score stay few however many examples there are.
+SCORE_STEPS = 1000
 #: Of the examples above a kind's threshold, at least this share must be personal data.
 PRECISION = 0.95
 TREES, DEPTH, SEED = 20, 4, 7
+#: More than any feature has values, so that trees may split between any two.
+BINS = 256
 
 
 def passes_luhn(digits: str) -> bool:
@@ -208,36 +214,46 @@ class BoostedTrees:
         return out
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Above 0 for rows that are more likely personal data than not."""
-        return sum(weight * self._apply(tree, rows) for weight, tree in self.trees)
+        """Above 0 for rows that are more likely personal data than not; in whole steps."""
+        return np.round(SCORE_STEPS * sum(weight * self._apply(tree, rows) for weight, tree in self.trees))
 
 
-def threshold(scores: np.ndarray, labels: np.ndarray) -> float:
+def threshold(scores: np.ndarray, examples: np.ndarray, personal: np.ndarray) -> float:
     """The lowest score from which on at least ``PRECISION`` of the examples, and
-    one imagined false one, are personal data; infinite if there is none."""
-    order = np.argsort(-scores, kind="stable")
-    right = np.cumsum(labels[order])
-    last = np.append(scores[order][1:] != scores[order][:-1], True)
-    good = np.flatnonzero(last & (right / (np.arange(len(labels)) + 2) >= PRECISION)) if len(labels) else []
+    one imagined false one, are personal data; infinite if there is none.  Each
+    score comes once, with its number of examples and of personal data among them."""
+    order = np.argsort(-scores)
+    good = np.flatnonzero(np.cumsum(personal[order]) / (np.cumsum(examples[order]) + 1) >= PRECISION)
     return float(scores[order][good[-1]]) if len(good) else np.inf
 
 
 def fitted(examples: DataFrame) -> tuple[BoostedTrees, list[float]] | None:
-    """Trees and one threshold per kind from rows with ``features`` and ``label``;
-    None if the examples are all of one label."""
+    """Trees and one threshold per kind from all rows with ``features``, ``label``
+    and ``drawn``, a random number; None if the examples are all of one label.
+
+    Equal examples are counted and weigh as many as they are."""
     drawn = F.xxhash64(F.col("features").cast("string"), "label", "drawn")
-    each = [examples.where(F.col("label") == label).orderBy(drawn, "features").limit(TRAINING_EXAMPLES) for label in (0.0, 1.0)]
-    bounded = each[0].union(each[1]).select("features", "label", (F.pmod(drawn, F.lit(4)) == 0).alias("aside")).toPandas()
-    learnt = bounded[~bounded["aside"]]
-    if learnt["label"].nunique() < 2:
+    counted = stored(examples.groupBy("features", "label", (F.pmod(drawn, F.lit(ASIDE)) == 0).alias("aside")).agg(
+        F.count(F.lit(1)).cast("double").alias("n")))
+    learnt = counted.where("not aside")
+    size, labels = learnt.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
+    if labels < 2:
         return None
-    rows = examples.sparkSession.createDataFrame(learnt[["features", "label"]], "features array<double>, label double")
-    model = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(
-        rows.coalesce(1).select(array_to_vector("features").alias("features"), "label"))
-    trees, aside = BoostedTrees(model), bounded[bounded["aside"]]
-    features = np.array(aside["features"].tolist(), float).reshape(-1, len(FEATURES))
-    scores, labels = trees.scores(features), aside["label"].to_numpy()
-    return trees, [threshold(scores[features[:, 0] == kind], labels[features[:, 0] == kind]) for kind in range(len(KINDS))]
+    # In a fixed order, sums and with them the trees are the same in every run.
+    rows = learnt.orderBy("features", "label").coalesce(size // TASK_EXAMPLES + 1)
+    model = GBTClassifier(labelCol="label", weightCol="n", maxIter=TREES, maxDepth=DEPTH, maxBins=BINS, seed=SEED).fit(
+        rows.select(array_to_vector("features").alias("features"), "label", "n"))
+    trees = BoostedTrees(model)
+
+    def judged(frames):
+        for frame in frames:
+            features = np.array(frame["features"].tolist(), float).reshape(-1, len(FEATURES))
+            yield frame.assign(kind=features[:, 0].astype(int), score=trees.scores(features))[["kind", "score", "label", "n"]]
+
+    by_score = counted.where("aside").mapInPandas(judged, "kind int, score double, label double, n double").groupBy(
+        "kind", "score").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("personal")).toPandas()
+    of_kinds = [by_score[by_score["kind"] == kind] for kind in range(len(KINDS))]
+    return trees, [threshold(*(own[c].to_numpy() for c in ("score", "n", "personal"))) for own in of_kinds]
 
 
 def labelled_examples(findings: DataFrame) -> DataFrame:
