@@ -34,6 +34,18 @@ def test_encoder_gives_the_ids_of_whole_texts(tokenizer_file, odd_texts):
     assert ids.tolist() == [i for x in expected for i in x]
 
 
+def test_frequent_words_are_encoded_once(tokenizer_file):
+    encoder, plain, learnt = TextEncoder(tokenizer_file, remembered=60), TextEncoder(tokenizer_file), []
+    learn = encoder._learn
+    encoder._learn = lambda new: learnt.extend(new) or learn(new)
+    for i in range(40):
+        texts = pa.array(["every batch has these words " + " ".join(words(i, 20)), None, f"and {i}."])
+        for own, expected in zip(encoder.encode(texts, 1), plain.encode(texts, 1)):
+            assert own.tolist() == expected.tolist()
+        assert len(encoder.slots) <= 60
+    assert all(learnt.count(word) == 1 for word in "every batch has these words and".split())
+
+
 def test_token_files_hold_all_documents_in_order(spark, documents, odd_texts, tokenizer_file):
     path = work_folder(spark, "test-token-files")
     token_files.write_token_files(documents(odd_texts), path, tokenizer_file, 1)

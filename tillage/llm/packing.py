@@ -24,6 +24,9 @@ from tillage.llm.tokens import text_chunks, text_encoder
 WINDOW_SEQUENCES = 64
 #: Numbers a task holds at once while it works out window borders (some 8 MB an array).
 BORDER_CELLS = 1_000_000
+#: Text bytes encoded at once, and words each worker remembers: the larger, the fewer words are looked up and encoded anew.
+CHUNK_BYTES = 2_000_000
+REMEMBERED_WORDS = 400_000
 
 
 def dealt(totals: np.ndarray, shares: np.ndarray, upto: np.ndarray) -> np.ndarray:
@@ -83,9 +86,9 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = 2
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder, part, queued = text_encoder(tokenizer_file), TaskContext.get().partitionId(), {}
+        encoder, part, queued = text_encoder(tokenizer_file, REMEMBERED_WORDS), TaskContext.get().partitionId(), {}
         for batch in batches:
-            for first, texts in text_chunks(batch.column("text")):
+            for first, texts in text_chunks(batch.column("text"), CHUNK_BYTES):
                 sources = batch.column("source").slice(first, len(texts)).to_pylist()
                 ids, counts = encoder.encode(texts, end_id)
                 data, ends, places = ids.astype("<u4").tobytes(), np.cumsum(counts).tolist(), []

@@ -11,6 +11,7 @@ import functools
 import json
 import re
 from array import array
+from itertools import compress, repeat
 
 import numpy as np
 
@@ -25,7 +26,7 @@ PLAIN_WORD = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 PLAIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 LATIN_LETTERS = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
-#: Distinct words a task remembers before it starts afresh; bounds memory, not results.
+#: Distinct words a task remembers before it keeps only frequent ones; bounds memory, not results.
 REMEMBERED_WORDS = 150_000
 
 #: Where the one id after each text stands among the remembered words.
@@ -46,6 +47,7 @@ class TextEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.split_piece = self.tokenizer.model.tokenize
         self.remembered = remembered
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.as_bytes = str.maketrans({x: byte_level.pre_tokenize_str(x)[0][0] for x in LATIN_LETTERS})
@@ -55,20 +57,31 @@ class TextEncoder:
                         and splits[0].get("pattern") == {"Regex": BY_WORD_SPLIT}
                         and [s["type"] for s in splits] == ["Split", "ByteLevel"] and rules["model"]["type"] == "BPE")
         self.by_word &= all("<" in t["content"] for t in rules["added_tokens"])
-        self._forget()
-
-    def _forget(self) -> None:
         self.slots: dict[str | None, int] = {None: END_SLOT}
         self.pieces: dict[str, bytes] = {}
         self.pool = np.zeros(1, np.uint32)
         self.starts = np.zeros(1, np.int32)
         self.sizes = np.ones(1, np.int32)
+        self.uses = np.ones(1, np.int32)
+
+    def _forget(self) -> None:
+        """Keep words that came up in several batches, the most frequent ones and
+        half of what may be remembered at most."""
+        half = min(len(self.uses), max(1, self.remembered // 2))
+        kept = self.uses > max(1, np.partition(self.uses, -half)[-half])
+        kept[END_SLOT] = True
+        self.slots = {word: i for i, word in enumerate(compress(self.slots, kept.tolist()))}
+        self.pieces = {}
+        sizes = self.sizes[kept]
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        self.pool = self.pool[np.repeat(self.starts[kept] - starts, sizes) + np.arange(sizes.sum(), dtype=np.int32)]
+        self.starts, self.sizes, self.uses = starts, sizes, np.ones(len(sizes), np.int32)
 
     def _piece_ids(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
             letters = piece if piece.isascii() else piece.translate(self.as_bytes)
-            ids = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            ids = self.pieces[piece] = array("I", [t.id for t in self.split_piece(letters)]).tobytes()
         return ids
 
     def _word_ids(self, word: str) -> bytes:
@@ -86,6 +99,7 @@ class TextEncoder:
         ends = len(self.pool) + np.cumsum(sizes, dtype=np.int32)
         self.starts = np.concatenate([self.starts, ends - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
         self.pool = np.concatenate([self.pool, np.frombuffer(b"".join(new), np.uint32)])
 
     def encode(self, texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,14 +115,17 @@ class TextEncoder:
         split = pc.ascii_split_whitespace(texts)
         ends = split.offsets.to_numpy()[1:].astype(np.int64) - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        unknown = [w for w in distinct if w not in self.slots]
-        if len(self.slots) + len(unknown) > self.remembered:
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int32, len(distinct))
+        new = np.flatnonzero(slots < 0)
+        if len(self.slots) + len(new) > self.remembered:
             self._forget()
-            unknown = distinct
-        if unknown:
-            self._learn(unknown)
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int32, len(distinct))
+            slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int32, len(distinct))
+            new = np.flatnonzero(slots < 0)
+        slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
+        if len(new):
+            self._learn([distinct[i] for i in new.tolist()])
+        self.uses[slots] += 1
         slots = np.insert(slots[coded.indices.to_numpy()], ends, END_SLOT)
         sizes = self.sizes[slots]
         upto = np.cumsum(sizes, dtype=np.int32)
