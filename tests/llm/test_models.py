@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,12 @@ def test_suffix_tree_scores(documents, odd_texts):
     assert suffix_tree.score(documents(texts).limit(0), trains).count() == 0
 
 
+def test_keys_that_only_later_bits_tell_apart_are_sorted():
+    for keys in ([], [5], [3, 2, 3, 1, 2, 0], [2**64 - 1, 7, 2**63, 2**63 + 1, 2**63, 7]):
+        keys = np.array(keys, np.uint64)
+        assert keys[suffix_tree.in_order(keys)].tolist() == sorted(keys.tolist())
+
+
 def test_secrets_are_found_and_struck_out(documents, odd_texts):
     # All keys here are made up for the test.
     keys = [f"{i * 7919:04x}9c1e5f2a7b3d4860{i * 104729:06x}e1d2c3b4a5f6" for i in range(1, 31)]

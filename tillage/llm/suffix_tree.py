@@ -35,13 +35,25 @@ LEAST_GAIN = 8
 GAIN_STEPS = 8
 #: The token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
+#: Asks a range for the number of its tokens in training texts, and of different ones among them.
+SIZES = 3
 MESSAGE = "range int, block int, kind int, keys binary, numbers binary"
 
 
+def in_order(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys in ascending order.  Sorting their first bits with the
+    place behind them is faster; keys that only later bits tell apart are sorted whole."""
+    bits = np.uint64(len(keys).bit_length())
+    order = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)) & ((np.uint64(1) << bits) - np.uint64(1))
+    order = order.astype(np.int64)
+    found = keys[order]
+    return np.argsort(keys) if (found[1:] < found[:-1]).any() else order
+
+
 class Block:
     """The tokens of a block's texts, and its n-grams up to each token."""
 
-    def __init__(self, texts: pd.Series, trains: pd.Series, context_words: int = 2):
+    def __init__(self, texts: pd.Series, trains: pd.Series):
         import pyarrow as pa
 
         words, ends = word_hashes(pa.array(texts, pa.string(), from_pandas=True))
@@ -54,7 +66,7 @@ class Block:
         self.has = [at >= n for n in range(3)]
         self.found: dict[int, tuple] = {}
         self.grams = [self.tokens]
-        for _ in range(context_words):
+        for _ in range(2):
             joined = np.zeros_like(self.tokens)
             joined[1:] = self.grams[-1][:-1] * np.uint64(BASE) + self.tokens[1:]
             joined ^= joined >> np.uint64(31)
@@ -66,7 +78,7 @@ class Block:
         of them stands at each token that has one."""
         if n not in self.found:
             grams, self.grams[n] = self.grams[n][self.has[n]], None
-            order = np.argsort(grams)
+            order = in_order(grams)
             grams = grams[order]
             first = np.diff(grams, prepend=~grams[:1]) != 0
             which = np.empty(len(grams), np.int32)
@@ -120,12 +132,17 @@ def totals(answer_of):
     """The task that adds up the numbers of equal keys and answers every block
     with ``answer_of`` their sums."""
     def add_up(sent: pd.DataFrame) -> pd.DataFrame:
-        answers = []
+        answers, sizes = [], np.zeros(2, np.int64)
         for kind, rows in sent.groupby("kind"):
+            if kind == SIZES:
+                answers.append(rows.assign(numbers=packed(sizes)))
+                continue
             keys = [np.cumsum(unpacked(k, key_type(kind)), dtype=key_type(kind)) for k in rows["keys"]]
             numbers = [unpacked(x, np.int32).reshape(-1, len(k)) for x, k in zip(rows["numbers"], keys)]
             distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
             sums = [np.bincount(which, np.concatenate(column), len(distinct)) for column in zip(*numbers)]
+            if kind == 0:
+                sizes = np.array([sums[0].sum(), np.count_nonzero(sums[0])], np.int64)
             cuts = np.cumsum([len(k) for k in keys])[:-1]
             found = answer_of(*sums).astype(np.int32)[which]
             answers.append(rows.assign(keys=b"", numbers=[packed(x) for x in np.split(found, cuts)]))
@@ -139,24 +156,10 @@ def answer(rows: pd.DataFrame, kind: int) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int32), *[unpacked(x, np.int32) for x in own["numbers"]]])
 
 
-def vocabulary(documents: DataFrame, ranges: int) -> tuple[int, int]:
+def training_sizes(rows: pd.DataFrame) -> tuple[int, int]:
     """Number of tokens in training texts, and of different ones among them."""
-    def counted(batches):
-        for batch in batches:
-            block = Block(batch["text"], batch["trains"], context_words=0)
-            words, which = block.distinct(0)
-            numbers = np.bincount(which, block.trains, len(words))
-            yield pd.DataFrame(messages(0, 0, words[numbers > 0], [numbers[numbers > 0]], ranges),
-                               columns=["range", "block", "kind", "keys", "numbers"])
-
-    def sizes(sent: pd.DataFrame) -> pd.DataFrame:
-        words = np.unique(np.concatenate([np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in sent["keys"]]))
-        tokens = sum(int(unpacked(x, np.int32).sum()) for x in sent["numbers"])
-        return pd.DataFrame({"tokens": [tokens], "types": [len(words)]})
-
-    found = documents.select("text", "trains").mapInPandas(counted, MESSAGE).groupBy("range").applyInPandas(
-        sizes, "tokens bigint, types bigint").agg(F.sum("tokens"), F.sum("types")).first()
-    return int(found[0] or 0), int(found[1] or 0)
+    found = [unpacked(x, np.int64) for x in rows.loc[rows["kind"] == SIZES, "numbers"]]
+    return tuple(np.sum(found, axis=0).tolist())
 
 
 def score(documents: DataFrame, trains: Column) -> DataFrame:
@@ -174,23 +177,23 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
                                 text="string", _trains="boolean").withColumnRenamed("_trains", "trains")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES + 1)
-    n_tokens, n_types = vocabulary(rows, blocks)
 
     def probabilities(block: Block, counts: pd.DataFrame, left_out: int) -> tuple[list, list, list]:
         """At each token: the single-word probability and that of each context
         length on its own; how often each n-gram and each context was seen."""
         seen = [block.spread(n, block.distinct(n)[1], answer(counts, n)).astype(float) for n in range(3)]
-        root = (seen[0] + 1) / (n_tokens + n_types + 1)
+        root = (seen[0] + 1) / (sum(training_sizes(counts)) + 1)
         before = [np.concatenate([[0.0], s[:-1]]) * block.has[n + 1] for n, s in enumerate(seen[:2])]
         own = [np.maximum(seen[n + 1] - left_out, 0) / np.maximum(before[n] - left_out, 1) for n in range(2)]
         return [root, *own], seen, before
 
     def counts_of(rows: pd.DataFrame) -> pd.DataFrame:
-        block, sent = Block(rows["text"], rows["trains"]), []
+        block, number = Block(rows["text"], rows["trains"]), int(rows["block"].iat[0])
+        sent = [(i, number, SIZES, b"", b"") for i in range(blocks)]
         for n in range(3):
             keys, which = block.distinct(n)
             numbers = np.bincount(which, block.trains[block.has[n]], len(keys))
-            sent += messages(int(rows["block"].iat[0]), n, keys, [numbers], blocks)
+            sent += messages(number, n, keys, [numbers], blocks)
         return pd.DataFrame(sent, columns=["range", "block", "kind", "keys", "numbers"])
 
     def contexts(block: Block, before: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -230,7 +233,7 @@ def score(documents: DataFrame, trains: Column) -> DataFrame:
         docs = len(rows)
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "n_tokens": block.counts,
-            "n_known": np.bincount(block.doc, seen[0] > 0, docs).astype(np.int64), "train_tokens": n_tokens,
+            "n_known": np.bincount(block.doc, seen[0] > 0, docs).astype(np.int64), "train_tokens": training_sizes(counts)[0],
             "base_score": np.bincount(block.doc, np.log10(root), docs),
             "score": np.bincount(block.doc, np.log10(chance), docs)})
 
