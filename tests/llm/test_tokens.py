@@ -46,6 +46,16 @@ def test_frequent_words_are_encoded_once(tokenizer_file):
     assert all(learnt.count(word) == 1 for word in "every batch has these words and".split())
 
 
+def test_words_with_the_same_letters_are_encoded_once(tokenizer_file):
+    encoder, learnt = TextEncoder(tokenizer_file), []
+    learn = encoder._learn
+    encoder._learn = lambda new: learnt.extend(new) or learn(new)
+    texts = ["Éclair (ÉCLAIR) éclair, Sun's sun. <SUN>", "SUN éclair. it's"]
+    for text in texts:
+        assert encoder.encode(pa.array([text]), 1)[0].tolist() == direct_ids(tokenizer_file, [text])[0]
+    assert sorted(learnt) == sorted(["éclair", "(", ")", ",", "sun", "'s", ".", "<SUN>", "it"])
+
+
 def test_token_files_hold_all_documents_in_order(spark, documents, odd_texts, tokenizer_file):
     path = work_folder(spark, "test-token-files")
     token_files.write_token_files(documents(odd_texts), path, tokenizer_file, 1)

@@ -14,6 +14,8 @@ import numpy as np
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20),
            (2, 30), (1, 60))
 PAYLOAD = np.uint64((1 << 60) - 1)
+#: Values per word by selector.
+HELD = np.array([1, 0] + [count for count, _ in LAYOUTS], np.int32)
 
 
 def selectors(values: np.ndarray) -> np.ndarray:
@@ -38,26 +40,39 @@ def selectors(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def word_starts(steps: np.ndarray) -> np.ndarray:
+    """The places reached from the first one when each says how many to go on.
+
+    Only every sixteenth is walked to; array operations find those between."""
+    n = len(steps)
+    after = np.append(np.minimum(np.arange(n, dtype=np.int32) + steps, n), n)
+    far = after
+    for _ in range(4):
+        far = far[far]
+    walked, i, leap = [], 0, memoryview(far)
+    while i < n:
+        walked.append(i)
+        i = leap[i]
+    places = np.empty((len(walked), 16), np.int64)
+    places[:, 0] = walked
+    for k in range(1, 16):
+        places[:, k] = after[places[:, k - 1]]
+    return places[places < n]
+
+
 def encode(values: np.ndarray) -> np.ndarray:
     """The values, in order, as little-endian 64-bit words."""
     values = np.ascontiguousarray(values, dtype="<u8")
     selector = selectors(values)
-    steps = np.array([1, 0] + [count for count, _ in LAYOUTS], np.uint8)[selector].tolist()
-    starts, i = [], 0
-    while i < len(steps):
-        starts.append(i)
-        i += steps[i]
-    starts = np.array(starts, np.int64)
+    starts = word_starts(HELD[selector])
     selector = selector[starts]
     words = selector.astype(np.uint64) << np.uint64(60)
     padded = np.concatenate([values, np.zeros(60, np.uint64)])
     for code, (count, bits) in enumerate(LAYOUTS, 2):
         rows = np.flatnonzero(selector == code)
         if len(rows):
-            first, held = starts[rows], words[rows]
-            for k in range(count):
-                held |= padded[first + k] << np.uint64(bits * k)
-            words[rows] = held
+            places = np.arange(count)[:, None]
+            words[rows] |= np.bitwise_or.reduce(padded[starts[rows] + places] << (places * bits).astype(np.uint64), axis=0)
     return np.concatenate([words, values[starts[selector == 0]]]).astype("<u8")
 
 
@@ -65,7 +80,7 @@ def decode(words: np.ndarray, n: int) -> np.ndarray:
     """The first ``n`` values of a block of words."""
     words = np.asarray(words, dtype="<u8")
     selector = (words >> np.uint64(60)).astype(np.int64)
-    counts = np.array([1, 0] + [c for c, _ in LAYOUTS])[selector]
+    counts = HELD[selector]
     used = int(np.searchsorted(np.cumsum(counts), n)) + 1 if n else 0
     body, selector, counts = words[:used], selector[:used], counts[:used]
     starts = np.cumsum(counts) - counts

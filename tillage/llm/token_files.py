@@ -16,9 +16,9 @@ from tillage.llm import simple8b
 from tillage.llm.shared import join_small, running_start, stored, with_columns_or_null
 from tillage.llm.tokens import text_chunks, text_encoder
 
-#: Bytes of text encoded at once and words remembered: some 200 MB per task,
-#: for fewer and larger runs of the word coding.
-CHUNK_BYTES = 4_000_000
+#: Bytes of text encoded at once and words remembered: some 250 MB per task, so
+#: that few words are looked up and encoded anew.
+CHUNK_BYTES = 8_500_000
 REMEMBERED_WORDS = 800_000
 
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, counts array<bigint>, n_ids bigint, words binary"
@@ -77,15 +77,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
         for batch in batches:
             for row in batch.to_pylist():
-                ids = simple8b.decode(np.frombuffer(row["words"], "<u8"), row["n_ids"]).astype("<u4").tobytes()
+                ids = simple8b.decode(np.frombuffer(row["words"], "<u8"), row["n_ids"]).astype("<u4")
                 ends = np.cumsum(row["counts"])
                 starts = ends - row["counts"]
+                borders = pa.array(4 * np.append(0, ends), pa.int32())
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([row["part"]] * len(ends), pa.int32()),
                     "block": pa.array([row["block"]] * len(ends), pa.int32()),
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "own_start": pa.array(starts),
                     "n_tokens": pa.array(row["counts"], pa.int64()),
-                    "ids": pa.array([ids[4 * a:4 * b] for a, b in zip(starts, ends)], pa.binary())})
+                    "ids": pa.Array.from_buffers(pa.binary(), len(ends), [None, borders.buffers()[1], pa.py_buffer(ids)])})
 
     files = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     bases = stored(running_start(files.select("part", "block", "n_ids"), "n_ids", within="block"))
